@@ -6,6 +6,7 @@ cluster, so a rerun on another machine finds them.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from amity import config
@@ -57,9 +58,18 @@ def publish_view(df: DataFrame, name: str, global_view: bool = False) -> DataFra
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` by a reliable checkpoint in the shared checkpoint folder."""
+    """Cut the lineage of ``df`` by a reliable checkpoint in the shared checkpoint folder.
+
+    The rows are cached while the checkpoint is written, so the plan runs
+    once rather than once to count and again to write; the cache is dropped
+    as soon as the checkpoint files exist.
+    """
     config.checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def _default_buckets(spark: SparkSession) -> int:
