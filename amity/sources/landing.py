@@ -68,16 +68,20 @@ def kept(lines: DataFrame, feed: str) -> DataFrame:
     return classify(lines.where(F.col("feed") == feed)).where(F.col("reason").isNull())
 
 
+def parse_adjacency_lines(lines: DataFrame) -> DataFrame:
+    """``(user_id, friends)`` per kept adjacency line; unreadable friend tokens skipped."""
+    parts = _adjacency_fields(F.col("line"))
+    tokens = F.filter(F.transform(F.split(field(parts, 2), ",", -1), strict_long), lambda x: x.isNotNull())
+    return lines.select(strict_long(field(parts, 1)).alias("user_id"), tokens.alias("friends"))
+
+
 def parse_adjacency(lines: DataFrame) -> DataFrame:
-    """``(user_id, friend_id)`` links of kept adjacency lines; unreadable tokens skipped.
+    """``(user_id, friend_id)`` links of kept adjacency lines.
 
     A line that yields no readable friend still yields its owner, with a
     null friend, so that the owner is not lost.
     """
-    parts = _adjacency_fields(F.col("line"))
-    tokens = F.filter(F.transform(F.split(field(parts, 2), ",", -1), strict_long), lambda x: x.isNotNull())
-    return lines.select(strict_long(field(parts, 1)).alias("user_id"),
-                        F.explode_outer(tokens).alias("friend_id"))
+    return parse_adjacency_lines(lines).select("user_id", F.explode_outer("friends").alias("friend_id"))
 
 
 def friend_sets_from_links(links: DataFrame) -> DataFrame:
@@ -112,7 +116,7 @@ def parse_listings(lines: DataFrame) -> DataFrame:
 
 
 PARSERS = {
-    "adjacency": parse_adjacency,
+    "adjacency": parse_adjacency_lines,
     "profiles": parse_profiles,
     "reviews": parse_reviews,
     "listings": parse_listings,
