@@ -8,7 +8,7 @@ when that is unset, a folder inside the warehouse.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import SparkSession
 
@@ -82,5 +82,6 @@ def table_name(name: str) -> str:
     return TABLE_PREFIX + name
 
 
-def run_id() -> str:
-    return uuid.uuid4().hex[:12]
+def source_table_name(name: str, source: str) -> str:
+    """Catalog name of a table that accumulates one source across runs (an upsert target)."""
+    return f"{TABLE_PREFIX}{name}_{hashlib.sha1(source.encode()).hexdigest()[:12]}"

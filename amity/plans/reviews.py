@@ -418,9 +418,11 @@ REVIEW_UPSERT_SQL = "SELECT review_id, user_id, business_id, rating FROM review_
 def review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the reviews into a table with one row per review_id, inserting only new ids.
 
-    Rerunning, or resuming after a stop, neither loses nor doubles rows.
+    The target table belongs to the source folder, so each source keeps its
+    own.  Rerunning, or resuming after a stop, neither loses nor doubles rows.
     """
-    return append_new_keys(_reviews(spark, data_dir), config.table_name("reviews"), "review_id")
+    table = config.source_table_name("reviews", data_dir)
+    return append_new_keys(_reviews(spark, data_dir), table, "review_id")
 
 
 TOP_BUSINESS_REPORT_SQL = TOP_BUSINESSES_SQL.replace(
