@@ -67,10 +67,12 @@ def friend_pairs(links: DataFrame) -> DataFrame:
     """``(user1, user2)``, user1 < user2: the unordered pairs of friends.
 
     A link and its reverse meet in one group keyed by the ordered pair, so
-    one aggregation finds the reciprocal links without a self-join.
+    one aggregation finds the reciprocal links without a self-join.  A
+    self-link is alone in its group (links are distinct), so it never counts
+    as two directions; leaving it unfiltered keeps this plan's input
+    identical to the other uses of ``links``, so Spark reuses one shuffle.
     """
     return (links
-            .where(F.col("user_id") != F.col("friend_id"))
             .groupBy(F.least("user_id", "friend_id").alias("user1"),
                      F.greatest("user_id", "friend_id").alias("user2"))
             .agg(F.count(F.lit(1)).alias("directions"))

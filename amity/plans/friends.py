@@ -18,7 +18,7 @@ from amity.functions.text import list_text
 from amity.operators import friends as fr
 from amity.operators import profiles as pr
 from amity.operators.ranking import global_rank, top_k
-from amity.sinks.tables import publish_view, replace_table
+from amity.sinks.tables import materialize, publish_view, replace_table
 from amity.sinks.text import write_lines
 from amity.sources.tables import member_links, member_profiles
 
@@ -44,7 +44,13 @@ fdeg AS (
 
 
 def _links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fr.listed_links(member_links(spark, data_dir))
+    """The listed sets, written once to the checkpoint folder.
+
+    Pair finding, degrees and both sides of the shared-friend join all read
+    these links; materialising them once replaces four explode-and-shuffle
+    passes over ``member_links`` with one pass and four column scans.
+    """
+    return materialize(fr.listed_links(member_links(spark, data_dir)))
 
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +112,8 @@ ORDER BY t.mutual_count DESC, t.user1, t.user2
 
 def _top_pairs(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
     order = [F.desc("mutual_count"), F.asc("user1"), F.asc("user2")]
-    top = top_k(_counts(spark, data_dir), order, k)
+    # The k pairs are kept (k rows), so the count is computed once for both uses below.
+    top = materialize(top_k(_counts(spark, data_dir), order, k))
     # Only the 2k profile ids of the top pairs are looked up: the profiles are
     # semi-joined to the k pairs (a side bounded by k) before choosing a row.
     ids = top.select(F.explode(F.array("user1", "user2")).alias("user_id"))
@@ -245,7 +252,7 @@ WHERE l.user_id <> l.friend_id
 def one_way_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links listed in one direction only, and whether the listed id owns a row."""
     ml = member_links(spark, data_dir)
-    links = fr.listed_links(ml)
+    links = _links(spark, data_dir)
     reverse = links.select(F.col("friend_id").alias("user_id"), F.col("user_id").alias("friend_id"))
     owners = fr.members(ml).select(F.col("user_id").alias("friend_id"), F.lit(True).alias("friend_has_row"))
     return (links.where(F.col("user_id") != F.col("friend_id"))
@@ -266,9 +273,10 @@ GROUP BY p.user1, p.user2
 
 def multiset_mutual_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mutual counts that keep repeated list entries: sum over ids of the smaller repeat count."""
-    ml = member_links(spark, data_dir)
-    pairs = fr.friend_pairs(fr.listed_links(ml))
-    return fr.multiset_mutual_counts(pairs, fr.link_multiplicities(ml))
+    multiplicities = materialize(fr.link_multiplicities(member_links(spark, data_dir)))
+    # One row per (member, id): the listed links are its first two columns.
+    pairs = fr.friend_pairs(multiplicities.select("user_id", "friend_id"))
+    return fr.multiset_mutual_counts(pairs, multiplicities)
 
 
 MUTUAL_FRIEND_REPORT_SQL = GRAPH_SQL + """
@@ -349,7 +357,7 @@ def _link_flags(links: DataFrame) -> DataFrame:
 def member_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per member: ids listed, mutual friendships, and links not listed back."""
     ml = member_links(spark, data_dir)
-    flags = _link_flags(fr.listed_links(ml))
+    flags = _link_flags(_links(spark, data_dir))
     not_self = F.col("friend_id") != F.col("user_id")
     per_member = flags.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("listed_count"),
