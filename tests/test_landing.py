@@ -93,3 +93,18 @@ def test_round_trip_of_typed_tables(spark, root, tmp_path):
     lines.coalesce(1).write.parquet(f"{folder}/landing_lines.parquet")
     assert sorted(rows_of(landing.load_reviews(spark, folder))) == sorted(rows_of(reviews))
     assert sorted(rows_of(landing.load_listings(spark, folder)), key=repr) == sorted(rows_of(listings), key=repr)
+
+
+def test_text_file_loaders(spark, tmp_path):
+    from amity.sources import text
+
+    path = tmp_path / "adjacency.txt"
+    path.write_text("1\t2,3,\n2\t1,3\n4\t\n3\t1\t2\nx\t1\n")
+    sets, rejected = text.load_adjacency_text(spark, str(path))
+    assert sorted(rows_of(sets)) == [(1, (2, 3)), (2, (1, 3))]
+    assert sorted(r[3] for r in rows_of(rejected)) == ["bad_id", "field_count", "field_count"]
+    path = tmp_path / "business.txt"
+    path.write_text("b1::1 Oak StPalo Alto, CA 94301::List(Food, Bars)\n::x::y\n")
+    listings, rejected = text.load_listings_text(spark, str(path))
+    assert rows_of(listings) == [("b1", "1 Oak StPalo Alto, CA 94301", "List(Food, Bars)")]
+    assert [r[3] for r in rows_of(rejected)] == ["field_count"]
