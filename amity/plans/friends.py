@@ -437,7 +437,7 @@ def mutual_friends_of_member(spark: SparkSession, data_dir: str, member: int = 1
     member's own rows, the rows listing it and its friends' rows are read
     into the joins.
     """
-    links = _links(spark, data_dir)
+    links = fr.listed_links(member_links(spark, data_dir))
     own = links.where(F.col("user_id") == member).select("friend_id")
     listing_back = links.where(F.col("friend_id") == member).select(F.col("user_id").alias("friend_id"))
     friends = own.join(listing_back, "friend_id", "left_semi").where(F.col("friend_id") != member)
