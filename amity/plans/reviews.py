@@ -15,7 +15,7 @@ from amity.functions.text import rating_text, text_or_null
 from amity.operators import listings as ls
 from amity.operators import reviews as rv
 from amity.operators.ranking import top_k, top_k_per_group
-from amity.sinks.tables import append_new_keys, publish_view, replace_table
+from amity.sinks.tables import append_new_keys, materialize, publish_view, replace_table
 from amity.sinks.text import write_lines
 from amity.sources.tables import business_listings, review_records
 
@@ -47,8 +47,9 @@ ORDER BY t.business_id
 
 
 def _top_business_rows(spark, data_dir, k):
-    top = rv.top_reviewed(rv.distinct_reviewers(_reviews(spark, data_dir)), k)
-    # The k kept ids are the bounded side: the listings are filtered by them.
+    # The k kept rows are materialised, so the distinct count runs once for both uses;
+    # they are also the bounded side: the listings are filtered by them.
+    top = materialize(rv.top_reviewed(rv.distinct_reviewers(_reviews(spark, data_dir)), k))
     details = ls.distinct_listings(_listings(spark, data_dir).join(F.broadcast(top.select("business_id")),
                                                                    "business_id", "left_semi"))
     return details.join(F.broadcast(top), "business_id").select(
@@ -141,7 +142,10 @@ def area_user_ratings(spark: SparkSession, data_dir: str, pattern: str = ls.PALO
     ids = ls.area_business_ids(_listings(spark, data_dir), pattern)
     reviews = _reviews(spark, data_dir)
     rated = reviews.join(ids, "business_id", "left_semi").select("user_id", "rating")
-    unreviewed = ids.join(reviews.select("business_id"), "business_id", "left_anti").select(
+    # Reviewed ids are de-duplicated (partially, inside each task) before the
+    # anti-join, so a business holding many reviews sends one row per task.
+    reviewed = reviews.select("business_id").distinct()
+    unreviewed = ids.join(reviewed, "business_id", "left_anti").select(
         F.lit(None).cast("string").alias("user_id"), F.lit(None).cast("double").alias("rating"))
     result = rated.unionByName(unreviewed).distinct()
     return publish_view(result, config.table_name("area_user_ratings"), global_view=True)
