@@ -183,3 +183,19 @@ def char_overlap(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
         score = score + F.least(f"c{d}_1", f"c{d}_2")
     return (pairs.join(p1, "user1").join(p2, "user2")
             .select("user1", "user2", score.cast("bigint").alias("char_overlap")))
+
+
+def pair_overlap(links: DataFrame, metric: str = "ids") -> DataFrame:
+    """Every friend pair scored by the overlap of its two friend lists.
+
+    ``metric="ids"`` counts the shared ids (``mutual_count``; pairs sharing
+    none are left out, as in ``mutual_counts``); ``metric="chars"`` counts
+    the characters the two printed lists share (``char_overlap``; every
+    friend pair is kept).
+    """
+    pairs = friend_pairs(links)
+    if metric == "ids":
+        return mutual_counts(pairs, links)
+    if metric == "chars":
+        return char_overlap(pairs, list_char_profiles(links))
+    raise ValueError(f"unknown overlap metric: {metric!r}")

@@ -154,33 +154,36 @@ def pagerank(nodes: DataFrame, adjacency: DataFrame, damping: float = 0.85, tole
 def core_numbers(nodes: DataFrame, adjacency: DataFrame) -> DataFrame:
     """``(user_id, core)``: the k-core number of every member.
 
-    Starts from the degree and repeatedly replaces each member's value by
-    the h-index of its friends' values (the largest h such that h friends
-    hold at least h), which decreases to the core number (Lü et al., Nature
-    Communications 2016).  Friends' values are first clipped to the member's
-    own and counted per distinct value, so a hub's work per round is bounded
-    by the number of distinct degrees, not by its number of friends.
+    Starts from the degree and repeatedly replaces a member's value by the
+    h-index of its friends' values (the largest h such that h friends hold
+    at least h), which decreases to the core number (Lü et al., Nature
+    Communications 2016).  Only members with a friend whose value changed
+    in the last round are recomputed.  Friends' values are clipped to the
+    member's own and tallied per distinct value, so a hub's work per round
+    is bounded by the number of distinct degrees, not by its friend count.
     """
     adjacency = materialize(adjacency)
     degrees = adjacency.groupBy("user_id").agg(F.count(F.lit(1)).alias("core"))
     cores = materialize(nodes.join(degrees, "user_id", "left")
                         .select("user_id", F.coalesce("core", F.lit(0)).cast("bigint").alias("core")))
+    changed = cores.select("user_id")
     while True:
-        own = cores.withColumnRenamed("core", "own")
+        touched = (adjacency.join(changed.select(F.col("user_id").alias("friend_id")), "friend_id", "left_semi")
+                   .select("user_id").distinct())
+        own = cores.join(touched, "user_id", "left_semi").withColumnRenamed("core", "own")
         theirs = cores.select(F.col("user_id").alias("friend_id"), F.col("core").alias("theirs"))
-        clipped = (adjacency.join(theirs, "friend_id").join(own, "user_id")
+        clipped = (adjacency.join(own, "user_id").join(theirs, "friend_id")
                    .select("user_id", F.least("theirs", "own").alias("value")))
         tally = clipped.groupBy("user_id", "value").agg(F.count(F.lit(1)).alias("n"))
         w = Window.partitionBy("user_id").orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, 0)
         h = (tally.withColumn("at_least", F.sum("n").over(w))
              .groupBy("user_id").agg(F.max(F.least("value", "at_least")).alias("h")))
-        updated = materialize(cores.join(h, "user_id", "left")
-                              .select("user_id", F.coalesce("h", F.lit(0)).cast("bigint").alias("core"),
-                                      F.col("core").alias("previous")))
-        changed = updated.where(F.col("core") != F.col("previous"))
-        cores = updated.drop("previous")
+        changed = materialize(h.join(own, "user_id").where(F.col("h") < F.col("own"))
+                              .select("user_id", F.col("h").cast("bigint").alias("core")))
         if _converged(changed):
             break
+        cores = materialize(cores.join(changed.withColumnRenamed("core", "new_core"), "user_id", "left")
+                            .select("user_id", F.coalesce("new_core", "core").alias("core")))
     return cores
 
 

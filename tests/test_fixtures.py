@@ -197,3 +197,15 @@ def test_review_upsert_is_idempotent(spark, review_dir):
     again = sorted(rows_of(reviews.review_upsert(spark, review_dir)))
     assert first == again
     assert len(first) == 11
+
+
+def test_pair_overlap_metrics(spark, graph_dir):
+    from amity.operators import friends as fr
+    from amity.sources.tables import member_links
+
+    links = fr.listed_links(member_links(spark, graph_dir))
+    assert sorted(rows_of(fr.pair_overlap(links, "ids"))) == sorted(rows_of(friends.mutual_friend_counts(spark, graph_dir)))
+    assert sorted(rows_of(fr.pair_overlap(links, "chars"))) == sorted(
+        rows_of(friends.mutual_friend_char_overlap(spark, graph_dir)))
+    with pytest.raises(ValueError):
+        fr.pair_overlap(links, "words")
