@@ -30,14 +30,22 @@ def distinct_reviewers(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("business_id").agg(F.countDistinct("user_id").alias("reviewer_count"))
 
 
-def approx_reviewers(reviews: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """``(business_id, reviewers_estimate)`` from a HyperLogLog++ sketch per business.
-
-    The sketch has a fixed size set by ``rsd`` whatever the number of
-    reviewers, so memory per business stays bounded on any table.
+def reviewer_sketch_estimate(user_id: Column, lg_k: int) -> Column:
+    """Estimated distinct reviewers from a mergeable HLL sketch with 2**lg_k buckets.
+
+    The sketch is fed a 64-bit hash of the id rather than the text, so the
+    empty-string reviewer counts like any other.  Small groups stay in the
+    sketch's exact list mode; large ones have a relative standard error of
+    about 1.04 / sqrt(2**lg_k).  Its size is fixed by ``lg_k`` however many
+    reviewers a business has, and partial sketches merge before the shuffle.
     """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(user_id), lg_k)).cast("double")
+
+
+def approx_reviewers(reviews: DataFrame, lg_k: int = 14) -> DataFrame:
+    """``(business_id, reviewers_estimate)`` per business (about 0.8% error at lg_k=14)."""
     return reviews.groupBy("business_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("reviewers_estimate"))
+        reviewer_sketch_estimate(F.col("user_id"), lg_k).alias("reviewers_estimate"))
 
 
 def rating_combinations(reviews: DataFrame) -> DataFrame:

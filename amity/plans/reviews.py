@@ -406,14 +406,14 @@ APPROX_REVIEWER_TOTAL_SQL = None
 
 
 def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct reviewers per business from a fixed-size sketch (2% standard error)."""
-    return rv.approx_reviewers(_reviews(spark, data_dir), rsd=0.02)
+    """Estimated distinct reviewers per business from a fixed-size sketch (about 0.8% error)."""
+    return rv.approx_reviewers(_reviews(spark, data_dir), lg_k=14)
 
 
 def approx_reviewer_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct reviewers in the whole table (0.5% standard error)."""
+    """Estimated distinct reviewers in the whole table (about 0.4% error)."""
     return _reviews(spark, data_dir).agg(
-        F.approx_count_distinct("user_id", 0.005).cast("double").alias("reviewers_estimate"))
+        rv.reviewer_sketch_estimate(F.col("user_id"), 16).alias("reviewers_estimate"))
 
 
 REVIEW_UPSERT_SQL = "SELECT review_id, user_id, business_id, rating FROM review_records QUALIFY row_number() OVER (PARTITION BY review_id) = 1"

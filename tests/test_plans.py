@@ -96,3 +96,17 @@ def test_recommendations_skip_reviewed_businesses(spark, root):
     assert recs.join(seen, ["user_id", "business_id"]).count() == 0
     per_user = recs.groupBy("user_id").count().agg({"count": "max"}).first()[0]
     assert per_user <= 5
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_counts_within_bounds(spark, root, folder):
+    from pyspark.sql import functions as F
+
+    data = f"{root}/{folder}"
+    joined = reviews.approx_distinct_reviewers(spark, data).join(reviews.distinct_reviewers(spark, data), "business_id")
+    worst = joined.agg(F.max(F.abs(F.col("reviewers_estimate") - F.col("reviewer_count")) / F.col("reviewer_count"))).first()[0]
+    assert joined.count() == reviews.distinct_reviewers(spark, data).count()
+    assert worst <= 0.1
+    total = reviews.approx_reviewer_total(spark, data).first()[0]
+    exact = review_records(spark, data).select("user_id").distinct().count()
+    assert abs(total - exact) <= 0.02 * exact
