@@ -511,3 +511,29 @@ def top_pairs_report(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
     stored = replace_table(rows, config.table_name("top_pairs_report"))
     write_lines(stored.select("rank", "line"), config.output_dir(spark, "top_pairs_report"), order_by=["rank"])
     return stored.orderBy("rank")
+
+
+FRIEND_PAIR_SIMILARITY_SQL = GRAPH_SQL + """,
+deg AS (SELECT user_id, count(*) AS listed FROM links GROUP BY user_id)
+SELECT p.user1, p.user2, coalesce(c.mutual_count, 0) AS mutual_count,
+       coalesce(c.mutual_count, 0) / (a.listed + b.listed - coalesce(c.mutual_count, 0)) AS jaccard
+FROM pairs p LEFT JOIN counts c ON c.user1 = p.user1 AND c.user2 = p.user2
+JOIN deg a ON a.user_id = p.user1 JOIN deg b ON b.user_id = p.user2
+"""
+
+
+def friend_pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jaccard similarity of the two listed sets of every friend pair.
+
+    |F(u) ∩ F(v)| / |F(u) ∪ F(v)|, from the mutual count and the two list
+    sizes, so no list is ever materialised; pairs sharing nothing score 0.
+    """
+    links = _links(spark, data_dir)
+    pairs = fr.friend_pairs(links)
+    counts = fr.with_zero_counts(pairs, fr.mutual_counts(pairs, links))
+    sizes = fr.listed_degrees(links)
+    s1 = sizes.select(F.col("user_id").alias("user1"), F.col("degree").alias("listed1"))
+    s2 = sizes.select(F.col("user_id").alias("user2"), F.col("degree").alias("listed2"))
+    union = F.col("listed1") + F.col("listed2") - F.col("mutual_count")
+    return (counts.join(s1, "user1").join(s2, "user2")
+            .select("user1", "user2", "mutual_count", (F.col("mutual_count") / union).alias("jaccard")))

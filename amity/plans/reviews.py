@@ -461,3 +461,30 @@ def area_rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_lines(rows.select("business_id", "user_id", "rating", "line"),
                        config.output_dir(spark, "area_rating_report"),
                        order_by=["business_id", "user_id", "rating"])
+
+
+AREA_RATING_SPREAD_SQL = f"""
+WITH uniq AS (SELECT * FROM review_records QUALIFY row_number() OVER (PARTITION BY review_id) = 1)
+SELECT business_id, count(DISTINCT user_id) AS reviewers,
+       count(*) FILTER (WHERE rating IN (1, 2, 3, 4, 5)) AS valid_reviews,
+       avg(rating) FILTER (WHERE rating IN (1, 2, 3, 4, 5)) AS mean_rating,
+       count(*) FILTER (WHERE rating = 5) / nullif(count(*) FILTER (WHERE rating IN (1, 2, 3, 4, 5)), 0) AS five_star_share
+FROM uniq WHERE business_id IN (SELECT business_id FROM business_listings WHERE {AREA_MATCH})
+GROUP BY business_id
+"""
+
+
+def area_rating_spread(spark: SparkSession, data_dir: str, pattern: str = ls.PALO_ALTO) -> DataFrame:
+    """Per area business: distinct reviewers, valid reviews, mean valid rating and five-star share.
+
+    Reviews are the distinct review ids; the share is over valid ratings
+    (1 to 5) and null when a business has none.
+    """
+    ids = ls.area_business_ids(_listings(spark, data_dir), pattern)
+    reviews = rv.unique_reviews(_reviews(spark, data_dir).join(ids, "business_id", "left_semi"))
+    valid = F.when(rv.valid_rating(F.col("rating")), F.col("rating"))
+    return reviews.groupBy("business_id").agg(
+        F.countDistinct("user_id").alias("reviewers"),
+        F.count(valid).alias("valid_reviews"),
+        F.avg(valid).alias("mean_rating"),
+        (F.count(F.when(F.col("rating") == 5.0, 1)) / F.nullif(F.count(valid), F.lit(0))).alias("five_star_share"))
