@@ -118,8 +118,9 @@ def _top_pairs(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
     # semi-joined to the k pairs (a side bounded by k) before choosing a row.
     ids = top.select(F.explode(F.array("user1", "user2")).alias("user_id"))
     chosen = pr.best_profile(member_profiles(spark, data_dir).join(F.broadcast(ids), "user_id", "left_semi"))
-    return (top.join(pr.side(chosen, "user1", "1"), "user1", "left")
-            .join(pr.side(chosen, "user2", "2"), "user2", "left"))
+    # At most 2k chosen profiles: a side whose size the parameter bounds.
+    return (top.join(F.broadcast(pr.side(chosen, "user1", "1")), "user1", "left")
+            .join(F.broadcast(pr.side(chosen, "user2", "2")), "user2", "left"))
 
 
 def top_mutual_pairs(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
