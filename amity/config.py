@@ -37,6 +37,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, extra:
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
+    # Remove a job's checkpoint files once nothing refers to them any more.
+    conf["spark.cleaner.referenceTracking.cleanCheckpoints"] = "true"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

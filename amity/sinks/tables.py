@@ -48,6 +48,29 @@ def append_new_keys(df: DataFrame, name: str, key: str, buckets: int | None = No
     return spark.table(name)
 
 
+def upsert_sets(sets: DataFrame, name: str, key: str, values: str, buckets: int | None = None) -> DataFrame:
+    """Merge ``(key, values array)`` rows into table ``name``: each key's stored set grows by the new one.
+
+    The merged content (stored sets united with the incoming ones, one row
+    per key) is first written to the checkpoint folder, then replaces the
+    table.  Merging the same input again changes nothing, and a run stopped
+    while replacing is repaired by running it again, since the incoming
+    rows alone rebuild every set they touch.
+    """
+    from pyspark.sql import functions as F
+
+    spark = sets.sparkSession
+    n = buckets or _default_buckets(spark)
+    merged = sets.select(key, values)
+    if spark.catalog.tableExists(name):
+        merged = merged.unionByName(spark.table(name).select(key, values))
+    merged = materialize(
+        merged.select(key, F.explode_outer(values).alias("_v"))
+        .groupBy(key).agg(F.array_sort(F.collect_set("_v")).alias(values)))
+    merged.write.mode("overwrite").format("parquet").bucketBy(n, key).sortBy(key).saveAsTable(name)
+    return spark.table(name)
+
+
 def publish_view(df: DataFrame, name: str, global_view: bool = False) -> DataFrame:
     """Register ``df`` under ``name`` for SQL; a global view is seen by every session."""
     if global_view:

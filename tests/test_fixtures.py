@@ -209,3 +209,11 @@ def test_pair_overlap_metrics(spark, graph_dir):
         rows_of(friends.mutual_friend_char_overlap(spark, graph_dir)))
     with pytest.raises(ValueError):
         fr.pair_overlap(links, "words")
+
+
+def test_merge_friend_lists_upsert_is_stable(spark, graph_dir):
+    first = sorted(rows_of(friends.merge_friend_lists(spark, graph_dir)))
+    again = sorted(rows_of(friends.merge_friend_lists(spark, graph_dir)))
+    assert first == again
+    assert [u for u, _ in first] == [1, 2, 3, 4, 5, 10]
+    assert dict(first)[4] == (1,)
