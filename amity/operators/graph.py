@@ -74,28 +74,63 @@ def _converged(changed: DataFrame) -> bool:
     return changed.limit(1).count() == 0
 
 
-def connected_components(nodes: DataFrame, adjacency: DataFrame) -> DataFrame:
+def _smaller_neighbour_min(edges: DataFrame) -> DataFrame:
+    """``(node, m)``: for every node with a smaller neighbour, the smallest one."""
+    return edges.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Attach every neighbour larger than a node to the smallest id of that node's neighbourhood.
+
+    Each edge ``(hi, lo)`` becomes ``(hi, m(lo))`` where m(lo) is the
+    smallest of lo and its neighbours; a neighbourhood's minimum is always
+    one of its smaller neighbours, so m comes from ``_smaller_neighbour_min``.
+    """
+    m = _smaller_neighbour_min(edges).withColumnRenamed("node", "lo")
+    return edges.join(m, "lo", "left").select("hi", F.coalesce("m", "lo").alias("lo")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Attach every node and its smaller neighbours to the smallest of those neighbours.
+
+    For a node u with smaller neighbours N and m = min(N): each v in N other
+    than m gets the edge ``(v, m)`` and u gets ``(u, m)``.
+    """
+    m = _smaller_neighbour_min(edges)
+    moved = (edges.join(m.withColumnRenamed("node", "hi"), "hi")
+             .where(F.col("lo") != F.col("m"))
+             .select(F.col("lo").alias("hi"), F.col("m").alias("lo")))
+    anchored = m.select(F.col("node").alias("hi"), F.col("m").alias("lo"))
+    return moved.unionByName(anchored).distinct()
+
+
+def connected_components(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """``(user_id, component_id)``: the smallest member id of each member's component.
 
-    Minimum-label propagation: each round only the members whose label
-    dropped in the previous round send it to their friends, and a member
-    keeps the smallest label it has seen.
+    Alternating large-star and small-star rounds (Kiveris et al., "Connected
+    Components in MapReduce and Beyond", SoCC 2014) rewire the edges, each
+    kept once as ``(hi, lo)`` with hi > lo, until every component is a star
+    around its smallest id; then a member's component is its smallest
+    neighbour (or itself).  The number of rounds is O(log² n) whatever the
+    graph's diameter, where propagating labels along edges needs as many
+    rounds as the longest path.
+
+    Every step is a group-by minimum (partially aggregated, so a hub's
+    edges spread over tasks) and a join of edges to one row per node.  Near
+    the end most edges of a large component share one ``lo`` key; that is
+    a skewed key against a unique one, which adaptive execution splits.
+    Rounds stop when a round leaves the edge set unchanged.
     """
-    adjacency = materialize(adjacency)
-    labels = materialize(nodes.select("user_id", F.col("user_id").alias("label")))
-    frontier = labels
+    edges = materialize(pairs.select(F.col("user2").alias("hi"), F.col("user1").alias("lo")))
     while True:
-        offers = (frontier.join(adjacency, "user_id")
-                  .groupBy(F.col("friend_id").alias("user_id")).agg(F.min("label").alias("offer")))
-        improved = materialize(offers.join(labels, "user_id")
-                               .where(F.col("offer") < F.col("label"))
-                               .select("user_id", F.col("offer").alias("label")))
-        if _converged(improved):
+        rewired = materialize(_small_star(materialize(_large_star(edges))))
+        unchanged = _converged(rewired.join(edges, ["hi", "lo"], "left_anti")) and rewired.count() == edges.count()
+        edges = rewired
+        if unchanged:
             break
-        labels = materialize(labels.join(improved.withColumnRenamed("label", "new_label"), "user_id", "left")
-                             .select("user_id", F.coalesce("new_label", "label").alias("label")))
-        frontier = improved
-    return labels.withColumnRenamed("label", "component_id")
+    centre = _smaller_neighbour_min(edges).withColumnRenamed("node", "user_id")
+    return (nodes.join(centre, "user_id", "left")
+            .select("user_id", F.coalesce("m", "user_id").alias("component_id")))
 
 
 def hop_distances(nodes: DataFrame, adjacency: DataFrame, source: int) -> DataFrame:

@@ -207,3 +207,61 @@ def test_communities_separate_two_cliques(spark, tmp_path):
     assert len({labels[u] for u in clique_a}) == 1
     assert len({labels[u] for u in clique_b}) == 1
     assert labels[1] != labels[11]
+
+
+def test_components_of_long_chains_take_few_rounds(spark, tmp_path, monkeypatch):
+    """A 400-member path with shuffled ids, a 60-member cycle, a pair and a loner:
+    labels must still be the smallest id of each group, in far fewer rounds
+    than the path is long."""
+    from amity.operators import graph as graph_ops
+
+    rng = random.Random(5)
+    ids = list(range(1000, 1460))
+    rng.shuffle(ids)
+    path, cycle = ids[:400], ids[400:460]
+    edges = [(path[i], path[i + 1]) for i in range(len(path) - 1)]
+    edges += [(cycle[i], cycle[(i + 1) % len(cycle)]) for i in range(len(cycle))]
+    edges += [(7, 9)]
+    lists = {}
+    for u, v in edges:
+        lists.setdefault(u, []).append(v)
+        lists.setdefault(v, []).append(u)
+    rows = [(u, vs) for u, vs in lists.items()] + [(42, [])]
+    folder = write_tables(str(tmp_path), member_links=rows)
+
+    rounds = []
+    real = graph_ops._converged
+    monkeypatch.setattr(graph_ops, "_converged", lambda df: rounds.append(1) or real(df))
+    got = dict(rows_of(graph.connected_components(spark, folder)))
+    want = {u: min(path) for u in path}
+    want.update({u: min(cycle) for u in cycle})
+    want.update({7: 7, 9: 7, 42: 42})
+    assert got == want
+    assert len(rounds) <= 20
+
+
+@pytest.mark.parametrize("seed", [11, 12])
+def test_components_of_sparse_random_graphs(spark, tmp_path, seed):
+    """Made-up sparse graphs: many trees and small groups with scattered ids."""
+    rng = random.Random(seed)
+    nodes = rng.sample(range(10_000), 300)
+    adj = {u: set() for u in nodes}
+    for _ in range(260):
+        u, v = rng.sample(nodes, 2)
+        adj[u].add(v)
+        adj[v].add(u)
+    rows = [(u, sorted(vs)) for u, vs in adj.items()]
+    folder = write_tables(str(tmp_path), member_links=rows)
+    want = {}
+    for start in nodes:
+        if start in want:
+            continue
+        seen, queue = {start}, deque([start])
+        while queue:
+            x = queue.popleft()
+            for y in adj[x] - seen:
+                seen.add(y)
+                queue.append(y)
+        for x in seen:
+            want[x] = min(seen)
+    assert dict(rows_of(graph.connected_components(spark, folder))) == want
