@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from amity.operators import friends as fr
-from amity.sinks.tables import materialize
+from amity.sinks.tables import RoundState, materialize
 
 
 def triangle_corners(pairs: DataFrame) -> DataFrame:
@@ -149,13 +149,21 @@ def hop_distances(nodes: DataFrame, adjacency: DataFrame, source: int) -> DataFr
     return visited
 
 
+def _count_true(df: DataFrame, flag: str) -> int:
+    """Rows of ``df`` whose ``flag`` is true, by a full pass (so every partition is computed)."""
+    return df.agg(F.count(F.when(F.col(flag), 1))).first()[0]
+
+
 def pagerank(nodes: DataFrame, adjacency: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
     """``(user_id, rank)``: PageRank with dangling members spreading their rank evenly.
 
     r(v) = (1-d)/N + d * (sum over friends u of r(u)/deg(u) + dangling/N).
     Rounds stop when no rank moves by more than ``tolerance`` relative to its
     value; since one round contracts the error by ``damping``, the result is
-    then within about tolerance * d / (1 - d) of the fixed point.
+    then within about tolerance * d / (1 - d) of the fixed point.  Each
+    round is one join and one aggregate over the edges; the round's ranks
+    are kept by ``RoundState`` and its change and dangling mass come back to
+    the driver as one row.
     """
     adjacency = materialize(adjacency)
     degrees = adjacency.groupBy("user_id").agg(F.count(F.lit(1)).alias("degree"))
@@ -164,15 +172,16 @@ def pagerank(nodes: DataFrame, adjacency: DataFrame, damping: float = 0.85, tole
     n = graph.count()
     if n == 0:
         return graph.select("user_id", F.lit(0.0).alias("rank"))
-    ranks = materialize(graph.select("user_id", "degree", F.lit(1.0 / n).alias("rank")))
-    dangling = ranks.where(F.col("degree") == 0).agg(F.sum("rank")).first()[0] or 0.0
+    ranks = graph.select("user_id", "degree", F.lit(1.0 / n).alias("rank"))
+    dangling = graph.where(F.col("degree") == 0).count() / n
+    state = RoundState()
     while True:
         shares = (ranks.where(F.col("degree") > 0)
                   .select("user_id", (F.col("rank") / F.col("degree")).alias("share"))
                   .join(adjacency, "user_id")
                   .groupBy(F.col("friend_id").alias("user_id")).agg(F.sum("share").alias("incoming")))
         base = (1.0 - damping) / n + damping * dangling / n
-        updated = materialize(
+        updated = state.keep(
             ranks.join(shares, "user_id", "left")
             .select("user_id", "degree",
                     (F.lit(base) + damping * F.coalesce("incoming", F.lit(0.0))).alias("rank"),
@@ -180,10 +189,11 @@ def pagerank(nodes: DataFrame, adjacency: DataFrame, damping: float = 0.85, tole
         change, dangling = updated.agg(
             F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("previous")),
             F.coalesce(F.sum(F.when(F.col("degree") == 0, F.col("rank"))), F.lit(0.0))).first()
+        state.computed()
         ranks = updated.drop("previous")
         if change is None or change <= tolerance:
             break
-    return ranks.select("user_id", "rank")
+    return state.finish(ranks.select("user_id", "rank"))
 
 
 def core_numbers(nodes: DataFrame, adjacency: DataFrame) -> DataFrame:
@@ -196,16 +206,19 @@ def core_numbers(nodes: DataFrame, adjacency: DataFrame) -> DataFrame:
     in the last round are recomputed.  Friends' values are clipped to the
     member's own and tallied per distinct value, so a hub's work per round
     is bounded by the number of distinct degrees, not by its friend count.
+    Each round produces one state table ``(user_id, core, changed)``, kept
+    by ``RoundState``.
     """
     adjacency = materialize(adjacency)
     degrees = adjacency.groupBy("user_id").agg(F.count(F.lit(1)).alias("core"))
     cores = materialize(nodes.join(degrees, "user_id", "left")
-                        .select("user_id", F.coalesce("core", F.lit(0)).cast("bigint").alias("core")))
-    changed = cores.select("user_id")
+                        .select("user_id", F.coalesce("core", F.lit(0)).cast("bigint").alias("core"),
+                                F.lit(True).alias("changed")))
+    state = RoundState()
     while True:
-        touched = (adjacency.join(changed.select(F.col("user_id").alias("friend_id")), "friend_id", "left_semi")
-                   .select("user_id").distinct())
-        own = cores.join(touched, "user_id", "left_semi").withColumnRenamed("core", "own")
+        changed = cores.where(F.col("changed")).select(F.col("user_id").alias("friend_id"))
+        touched = adjacency.join(changed, "friend_id", "left_semi").select("user_id").distinct()
+        own = cores.join(touched, "user_id", "left_semi").select("user_id", F.col("core").alias("own"))
         theirs = cores.select(F.col("user_id").alias("friend_id"), F.col("core").alias("theirs"))
         clipped = (adjacency.join(own, "user_id").join(theirs, "friend_id")
                    .select("user_id", F.least("theirs", "own").alias("value")))
@@ -213,13 +226,14 @@ def core_numbers(nodes: DataFrame, adjacency: DataFrame) -> DataFrame:
         w = Window.partitionBy("user_id").orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, 0)
         h = (tally.withColumn("at_least", F.sum("n").over(w))
              .groupBy("user_id").agg(F.max(F.least("value", "at_least")).alias("h")))
-        changed = materialize(h.join(own, "user_id").where(F.col("h") < F.col("own"))
-                              .select("user_id", F.col("h").cast("bigint").alias("core")))
-        if _converged(changed):
+        cores = state.keep(cores.join(h, "user_id", "left").select(
+            "user_id", F.least("core", F.coalesce("h", "core")).cast("bigint").alias("core"),
+            F.coalesce(F.col("h") < F.col("core"), F.lit(False)).alias("changed")))
+        done = _count_true(cores, "changed") == 0
+        state.computed()
+        if done:
             break
-        cores = materialize(cores.join(changed.withColumnRenamed("core", "new_core"), "user_id", "left")
-                            .select("user_id", F.coalesce("new_core", "core").alias("core")))
-    return cores
+    return state.finish(cores.select("user_id", "core"))
 
 
 def label_propagation(nodes: DataFrame, adjacency: DataFrame, max_rounds: int = 10) -> DataFrame:

@@ -97,3 +97,45 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def _default_buckets(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+class RoundState:
+    """Keeps the state of an iterative job from one round to the next.
+
+    Each round's state is cached, so the next round reads it from executor
+    memory (or local disk) instead of recomputing it, and every ``every``
+    rounds it is written as a reliable checkpoint in the shared checkpoint
+    folder, which cuts the lineage.  A lost executor therefore recomputes
+    at most ``every`` rounds, and the plan never grows with the number of
+    rounds.  The previous round's cache is dropped once the new state has
+    been computed (the caller's convergence test computes it).
+    """
+
+    def __init__(self, every: int = 4):
+        self.every = every
+        self.rounds = 0
+        self._cached: list[DataFrame] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        self.rounds += 1
+        if self.rounds % self.every == 0:
+            state = materialize(df)
+            self._release(keep_last=0)
+            return state
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._cached.append(cached)
+        return cached
+
+    def computed(self) -> None:
+        """Call after an action on the latest state: older caches are no longer read."""
+        self._release(keep_last=1)
+
+    def finish(self, df: DataFrame) -> DataFrame:
+        """The final state, written as a reliable checkpoint; every round's cache is dropped."""
+        result = materialize(df)
+        self._release(keep_last=0)
+        return result
+
+    def _release(self, keep_last: int) -> None:
+        while len(self._cached) > keep_last:
+            self._cached.pop(0).unpersist()

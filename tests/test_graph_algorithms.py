@@ -265,3 +265,23 @@ def test_components_of_sparse_random_graphs(spark, tmp_path, seed):
         for x in seen:
             want[x] = min(seen)
     assert dict(rows_of(graph.connected_components(spark, folder))) == want
+
+
+def test_member_influence_report(spark, case):
+    folder, (members, listed, adj) = case
+    report = graph.member_influence_report(spark, folder)
+    assert report.columns == ["user_id", "friend_count", "triangles", "clustering", "core_number", "pagerank", "rank"]
+    rows = {r[0]: r for r in rows_of(report)}
+    assert set(rows) == members
+    cores = dict(rows_of(graph.member_core_number(spark, folder)))
+    ranks = dict(rows_of(graph.member_pagerank(spark, folder)))
+    for u in members:
+        friends = adj[u]
+        triangles = sum(1 for v in friends for w in friends if v < w and w in adj[v])
+        _, f, t, c, k, pr, _ = rows[u]
+        assert (f, t, k) == (len(friends), triangles, cores[u])
+        assert c == (pytest.approx(t / (f * (f - 1) / 2), abs=1e-6) if f >= 2 else None)
+        assert pr == pytest.approx(ranks[u], abs=1e-6)
+    exact = report.collect()
+    ordered = sorted(exact, key=lambda r: (-r["pagerank"], -r["core_number"], r["user_id"]))
+    assert [r["rank"] for r in ordered] == list(range(1, len(members) + 1))
