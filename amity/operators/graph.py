@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from amity.operators import friends as fr
+from amity.operators.ranking import ranked_within, top_k_per_group
 from amity.sinks.tables import RoundState, materialize
 
 
@@ -55,19 +56,77 @@ def local_clustering(pairs: DataFrame) -> DataFrame:
                     (F.coalesce(F.col("triangles"), F.lit(0)) / (f * (f - 1) / 2)).alias("clustering")))
 
 
-def friend_of_friend_counts(adjacency: DataFrame, listed: DataFrame) -> DataFrame:
-    """``(user_id, candidate_id, common_count)`` over two-step friend paths.
-
-    A candidate is a member not listed by the user (nor the user itself)
-    reached through at least one common friend.  Paths through one common
-    friend are counted with partial aggregation on (user, candidate).
+def friend_recommendations(adjacency: DataFrame, listed: DataFrame, k: int = 10,
+                           heavy_degree: int = 1000) -> DataFrame:
+    """``(user_id, candidate_id, common_count, rank)``: per member, the k best people it does not list.
+
+    A candidate is a member v other than u, not listed by u, sharing at
+    least one friend w with u; ``common_count`` is the number of such w, and
+    candidates are ranked by it (descending), then by id.  The result is
+    exact without ever pairing up all the friends of one member.
+
+    Friends with at most ``heavy_degree`` friends are *light*: the two-step
+    paths through them are listed and counted, at most ``heavy_degree``
+    paths per edge.  Friends with more are *heavy*.  A candidate that shares
+    only heavy friends with u has ``common_count`` = the number of u's heavy
+    friends it is a friend of, which depends only on u's set of heavy
+    friends (its *pattern*), not on u.  So each pattern's reach is ranked
+    once, and u reads only the first ``k + 1 + |F(u)| + (u's light
+    candidates)`` entries of its pattern's ranking: enough to be left with
+    its k best after dropping itself, the ids it lists and the candidates
+    already counted through light friends (which carry their heavy friends
+    in their count).  A pattern holds at most the number of heavy members,
+    which is at most twice the number of friendships over ``heavy_degree``.
     """
-    first = adjacency.select(F.col("user_id"), F.col("friend_id").alias("via"))
-    second = adjacency.select(F.col("user_id").alias("via"), F.col("friend_id").alias("candidate_id"))
-    paths = first.join(second, "via").where(F.col("user_id") != F.col("candidate_id"))
-    counts = paths.groupBy("user_id", "candidate_id").agg(F.count(F.lit(1)).alias("common_count"))
+    degrees = adjacency.groupBy("user_id").agg(F.count(F.lit(1)).alias("via_degree"))
+    steps = materialize(adjacency.join(degrees.withColumnRenamed("user_id", "friend_id"), "friend_id"))
+    light_steps = steps.where(F.col("via_degree") <= heavy_degree).select("user_id", F.col("friend_id").alias("via"))
+    hubs_of = steps.where(F.col("via_degree") > heavy_degree).select("user_id", F.col("friend_id").alias("hub"))
+    reach = adjacency.select(F.col("user_id").alias("via"), F.col("friend_id").alias("candidate_id"))
+    hub_reach = reach.withColumnRenamed("via", "hub")
+
     known = listed.select("user_id", F.col("friend_id").alias("candidate_id"))
-    return counts.join(known, ["user_id", "candidate_id"], "left_anti")
+    order = [F.desc("common_count"), F.asc("candidate_id")]
+    light = (light_steps.join(reach, "via").where(F.col("user_id") != F.col("candidate_id"))
+             .groupBy("user_id", "candidate_id").agg(F.count(F.lit(1)).alias("light_count")))
+    if hubs_of.limit(1).count() == 0:
+        # No heavy member: every path was listed, so the light counts are the counts.
+        counted = light.select("user_id", "candidate_id", F.col("light_count").cast("bigint").alias("common_count"))
+        return top_k_per_group(counted.join(known, ["user_id", "candidate_id"], "left_anti"), ["user_id"], order,
+                               k).select("user_id", "candidate_id", "common_count", "rank")
+
+    # Candidates reached through light friends, with their full count.
+    light = materialize(light)
+    via_hubs = (light.select("user_id", "candidate_id").join(hubs_of, "user_id")
+                .join(hub_reach, ["hub", "candidate_id"], "left_semi")
+                .groupBy("user_id", "candidate_id").agg(F.count(F.lit(1)).alias("hub_count")))
+    counted = (light.join(via_hubs, ["user_id", "candidate_id"], "left")
+               .select("user_id", "candidate_id",
+                       (F.col("light_count") + F.coalesce("hub_count", F.lit(0))).cast("bigint").alias("common_count")))
+
+    # Candidates reached only through heavy friends: ranked once per pattern.
+    listed_n = listed.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_listed"))
+    light_n = light.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_light"))
+    needs = materialize(
+        hubs_of.groupBy("user_id").agg(F.array_sort(F.collect_list("hub")).alias("pattern"))
+        .join(listed_n, "user_id", "left").join(light_n, "user_id", "left")
+        .select("user_id", "pattern",
+                (F.lit(k + 1) + F.coalesce("n_listed", F.lit(0)) + F.coalesce("n_light", F.lit(0))).alias("need")))
+    patterns = needs.groupBy("pattern").agg(F.max("need").alias("need"))
+    pattern_reach = (patterns.select("pattern", F.explode("pattern").alias("hub")).join(hub_reach, "hub")
+                     .groupBy("pattern", "candidate_id").agg(F.count(F.lit(1)).alias("hub_count")))
+    ranked = ranked_within(pattern_reach, "pattern", [F.desc("hub_count"), F.asc("candidate_id")])
+    ranked = ranked.join(patterns, "pattern").where(F.col("pos") <= F.col("need")).drop("need")
+    wanted = needs.select("user_id", "pattern", F.explode(F.sequence(F.lit(1), F.col("need"))).alias("pos"))
+    hub_only = (wanted.join(ranked, ["pattern", "pos"])
+                .select("user_id", "candidate_id", F.col("hub_count").cast("bigint").alias("common_count"))
+                .join(light.select("user_id", "candidate_id"), ["user_id", "candidate_id"], "left_anti"))
+
+    candidates = (counted.unionByName(hub_only)
+                  .where(F.col("user_id") != F.col("candidate_id"))
+                  .join(known, ["user_id", "candidate_id"], "left_anti"))
+    return top_k_per_group(candidates, ["user_id"], order, k).select(
+        "user_id", "candidate_id", "common_count", "rank")
 
 
 def _converged(changed: DataFrame) -> bool:

@@ -181,8 +181,7 @@ def test_pagerank(spark, case):
         assert got[u] == pytest.approx(rank[u], rel=1e-3)
 
 
-def test_friend_recommendations(spark, case):
-    folder, (members, listed, adj) = case
+def brute_recommendations(members, listed, adj, k=10):
     expected = []
     for u in members:
         counts = {}
@@ -190,9 +189,42 @@ def test_friend_recommendations(spark, case):
             for v in adj[w]:
                 if v != u and v not in listed[u]:
                     counts[v] = counts.get(v, 0) + 1
-        best = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+        best = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
         expected += [(u, v, c, i + 1) for i, (v, c) in enumerate(best)]
-    assert sorted(rows_of(graph.friend_recommendations(spark, folder))) == sorted(expected)
+    return expected
+
+
+@pytest.mark.parametrize("heavy_degree", [1000, 12, 3])
+def test_friend_recommendations(spark, case, heavy_degree):
+    folder, (members, listed, adj) = case
+    got = graph.friend_recommendations(spark, folder, heavy_degree=heavy_degree)
+    assert sorted(rows_of(got)) == sorted(brute_recommendations(members, listed, adj))
+
+
+@pytest.mark.parametrize("k", [1, 4])
+def test_friend_recommendations_around_hubs(spark, tmp_path, k):
+    """Made-up graph: three hubs sharing most members, members with one, two or
+    three hubs, listed non-friends, one-way links and many tied counts."""
+    rng = random.Random(9)
+    hubs = [0, 1, 2]
+    edges = set()
+    for v in range(3, 80):
+        for h in hubs:
+            if rng.random() < 0.6:
+                edges |= {(h, v), (v, h)}
+    for _ in range(90):
+        u, v = rng.sample(range(3, 80), 2)
+        edges.add((u, v))
+        if rng.random() < 0.8:
+            edges.add((v, u))
+    lists = {u: [] for u in range(80)}
+    for u, v in edges:
+        lists[u].append(v)
+    rows = [(u, vs) for u, vs in lists.items()]
+    folder = write_tables(str(tmp_path), member_links=rows)
+    members, listed, adj = brute(rows)
+    got = graph.friend_recommendations(spark, folder, k=k, heavy_degree=8)
+    assert sorted(rows_of(got)) == sorted(brute_recommendations(members, listed, adj, k))
 
 
 def test_communities_separate_two_cliques(spark, tmp_path):
