@@ -12,6 +12,12 @@ RETURN aggregate(array_distinct(split(x, '')), 0L,
                  (n, c) -> n + least(length(x) - length(replace(x, c, '')), length(y) - length(replace(y, c, ''))))
 """
 
+# How often one character occurs in a string.
+CHAR_COUNT = """
+CREATE OR REPLACE TEMPORARY FUNCTION char_count(x STRING, c STRING) RETURNS BIGINT
+RETURN CAST(length(x) - length(replace(x, c, '')) AS BIGINT)
+"""
+
 # Number of ids two friend lists share, each id counted once.
 MUTUAL_COUNT = """
 CREATE OR REPLACE TEMPORARY FUNCTION mutual_count(a ARRAY<BIGINT>, b ARRAY<BIGINT>) RETURNS BIGINT
@@ -26,6 +32,6 @@ RETURN concat('List(', array_join(transform(array_sort(a), x -> CAST(x AS STRING
 
 
 def register_functions(spark: SparkSession) -> None:
-    """Register ``char_overlap``, ``mutual_count`` and ``list_text`` for this session."""
-    for statement in (CHAR_OVERLAP, MUTUAL_COUNT, LIST_TEXT):
+    """Register ``char_overlap``, ``char_count``, ``mutual_count`` and ``list_text`` for this session."""
+    for statement in (CHAR_OVERLAP, CHAR_COUNT, MUTUAL_COUNT, LIST_TEXT):
         spark.sql(statement)
