@@ -56,6 +56,14 @@ def local_clustering(pairs: DataFrame) -> DataFrame:
                     (F.coalesce(F.col("triangles"), F.lit(0)) / (f * (f - 1) / 2)).alias("clustering")))
 
 
+_POSITION_BLOCK = 1024
+
+
+def _block(position: F.Column) -> F.Column:
+    """Block number of a 1-based position, in blocks of ``_POSITION_BLOCK``."""
+    return F.floor((position - 1) / _POSITION_BLOCK).cast("bigint")
+
+
 def friend_recommendations(adjacency: DataFrame, listed: DataFrame, k: int = 10,
                            heavy_degree: int = 1000) -> DataFrame:
     """``(user_id, candidate_id, common_count, rank)``: per member, the k best people it does not list.
@@ -116,9 +124,13 @@ def friend_recommendations(adjacency: DataFrame, listed: DataFrame, k: int = 10,
     pattern_reach = (patterns.select("pattern", F.explode("pattern").alias("hub")).join(hub_reach, "hub")
                      .groupBy("pattern", "candidate_id").agg(F.count(F.lit(1)).alias("hub_count")))
     ranked = ranked_within(pattern_reach, "pattern", [F.desc("hub_count"), F.asc("candidate_id")])
-    ranked = ranked.join(patterns, "pattern").where(F.col("pos") <= F.col("need")).drop("need")
-    wanted = needs.select("user_id", "pattern", F.explode(F.sequence(F.lit(1), F.col("need"))).alias("pos"))
-    hub_only = (wanted.join(ranked, ["pattern", "pos"])
+    ranked = (ranked.join(patterns, "pattern").where(F.col("pos") <= F.col("need"))
+              .select("pattern", "candidate_id", "hub_count", "pos", _block(F.col("pos")).alias("block")))
+    # A member asks for the blocks of positions it needs, so no row carries
+    # an array as long as a hub's list.
+    wanted = needs.select("user_id", "pattern", "need",
+                          F.explode(F.sequence(F.lit(0), _block(F.col("need")))).alias("block"))
+    hub_only = (wanted.join(ranked, ["pattern", "block"]).where(F.col("pos") <= F.col("need"))
                 .select("user_id", "candidate_id", F.col("hub_count").cast("bigint").alias("common_count"))
                 .join(light.select("user_id", "candidate_id"), ["user_id", "candidate_id"], "left_anti"))
 

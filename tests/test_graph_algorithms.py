@@ -201,10 +201,13 @@ def test_friend_recommendations(spark, case, heavy_degree):
     assert sorted(rows_of(got)) == sorted(brute_recommendations(members, listed, adj))
 
 
-@pytest.mark.parametrize("k", [1, 4])
-def test_friend_recommendations_around_hubs(spark, tmp_path, k):
+@pytest.mark.parametrize("k,block", [(1, 1024), (4, 1024), (4, 2)])
+def test_friend_recommendations_around_hubs(spark, tmp_path, monkeypatch, k, block):
     """Made-up graph: three hubs sharing most members, members with one, two or
     three hubs, listed non-friends, one-way links and many tied counts."""
+    from amity.operators import graph as graph_ops
+
+    monkeypatch.setattr(graph_ops, "_POSITION_BLOCK", block)
     rng = random.Random(9)
     hubs = [0, 1, 2]
     edges = set()
