@@ -104,6 +104,36 @@ def orient_pairs(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
                     F.when(pivot_first, F.col("user2")).otherwise(F.col("user1")).alias("other")))
 
 
+def oriented_pairs(links: DataFrame) -> DataFrame:
+    """``(user1, user2, pivot, other)``: the friend pairs, each with its lower-(degree, id) end as pivot.
+
+    Each link carries its owner's degree |F(u)| into the aggregation that
+    finds the pairs, so one group sees both ends' degrees and the pivot is
+    chosen there, without joining the degrees to the pairs twice.
+    """
+    tagged = links.join(listed_degrees(links), "user_id")
+    forward = F.col("user_id") < F.col("friend_id")
+    backward = F.col("user_id") > F.col("friend_id")
+    pairs = (tagged
+             .groupBy(F.least("user_id", "friend_id").alias("user1"),
+                      F.greatest("user_id", "friend_id").alias("user2"))
+             .agg(F.count(F.lit(1)).alias("directions"),
+                  F.max(F.when(forward, F.col("degree"))).alias("degree1"),
+                  F.max(F.when(backward, F.col("degree"))).alias("degree2"))
+             .where(F.col("directions") == 2))
+    pivot_first = F.col("degree1") <= F.col("degree2")
+    return pairs.select("user1", "user2",
+                        F.when(pivot_first, F.col("user1")).otherwise(F.col("user2")).alias("pivot"),
+                        F.when(pivot_first, F.col("user2")).otherwise(F.col("user1")).alias("other"))
+
+
+def count_shared(oriented: DataFrame, links: DataFrame) -> DataFrame:
+    """``(user1, user2, mutual_count)`` for oriented pairs sharing at least one listed id."""
+    return (shared_neighbours(oriented, links)
+            .groupBy("user1", "user2")
+            .agg(F.count(F.lit(1)).alias("mutual_count")))
+
+
 def shared_neighbours(oriented: DataFrame, adjacency: DataFrame, weights: str | None = None) -> DataFrame:
     """``(user1, user2, friend_id[, w_pivot, w_other])``: ids adjacent to both ends of a pair.
 
@@ -125,15 +155,11 @@ def shared_neighbours(oriented: DataFrame, adjacency: DataFrame, weights: str |
 
 def mutual_counts(pairs: DataFrame, links: DataFrame) -> DataFrame:
     """``(user1, user2, mutual_count)`` = |F(user1) ∩ F(user2)|, pairs with none omitted."""
-    oriented = orient_pairs(pairs, listed_degrees(links))
-    return (shared_neighbours(oriented, links)
-            .groupBy("user1", "user2")
-            .agg(F.count(F.lit(1)).alias("mutual_count")))
+    return count_shared(orient_pairs(pairs, listed_degrees(links)), links)
 
 
-def mutual_lists(pairs: DataFrame, links: DataFrame) -> DataFrame:
-    """``(user1, user2, mutual_friends)``: the shared ids themselves, ascending."""
-    oriented = orient_pairs(pairs, listed_degrees(links))
+def mutual_lists(oriented: DataFrame, links: DataFrame) -> DataFrame:
+    """``(user1, user2, mutual_friends)``: for oriented pairs, the shared ids themselves, ascending."""
     return (shared_neighbours(oriented, links)
             .groupBy("user1", "user2")
             .agg(F.array_sort(F.collect_list("friend_id")).alias("mutual_friends")))
@@ -193,9 +219,8 @@ def pair_overlap(links: DataFrame, metric: str = "ids") -> DataFrame:
     the characters the two printed lists share (``char_overlap``; every
     friend pair is kept).
     """
-    pairs = friend_pairs(links)
     if metric == "ids":
-        return mutual_counts(pairs, links)
+        return count_shared(oriented_pairs(links), links)
     if metric == "chars":
-        return char_overlap(pairs, list_char_profiles(links))
+        return char_overlap(friend_pairs(links), list_char_profiles(links))
     raise ValueError(f"unknown overlap metric: {metric!r}")

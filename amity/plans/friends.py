@@ -55,7 +55,7 @@ def _links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
     links = _links(spark, data_dir)
-    return fr.mutual_counts(fr.friend_pairs(links), links)
+    return fr.count_shared(fr.oriented_pairs(links), links)
 
 
 MUTUAL_FRIEND_COUNTS_SQL = GRAPH_SQL + "SELECT user1, user2, mutual_count FROM counts"
@@ -232,7 +232,7 @@ GROUP BY p.user1, p.user2
 def mutual_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each friend pair, the shared ids themselves (ascending); pairs sharing none are left out."""
     links = _links(spark, data_dir)
-    return fr.mutual_lists(fr.friend_pairs(links), links)
+    return fr.mutual_lists(fr.oriented_pairs(links), links)
 
 
 RECIPROCAL_PAIRS_SQL = GRAPH_SQL + "SELECT user1, user2 FROM pairs"
@@ -329,8 +329,8 @@ GROUP BY 1
 def mutual_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many friend pairs share each number of mutual friends, 0 included."""
     links = _links(spark, data_dir)
-    pairs = fr.friend_pairs(links)
-    counts = fr.with_zero_counts(pairs, fr.mutual_counts(pairs, links))
+    oriented = fr.oriented_pairs(links)
+    counts = fr.with_zero_counts(oriented.select("user1", "user2"), fr.count_shared(oriented, links))
     return counts.groupBy("mutual_count").agg(F.count(F.lit(1)).alias("pair_count"))
 
 
@@ -531,8 +531,8 @@ def friend_pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes, so no list is ever materialised; pairs sharing nothing score 0.
     """
     links = _links(spark, data_dir)
-    pairs = fr.friend_pairs(links)
-    counts = fr.with_zero_counts(pairs, fr.mutual_counts(pairs, links))
+    oriented = fr.oriented_pairs(links)
+    counts = fr.with_zero_counts(oriented.select("user1", "user2"), fr.count_shared(oriented, links))
     sizes = fr.listed_degrees(links)
     s1 = sizes.select(F.col("user_id").alias("user1"), F.col("degree").alias("listed1"))
     s2 = sizes.select(F.col("user_id").alias("user2"), F.col("degree").alias("listed2"))
