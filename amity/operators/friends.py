@@ -165,10 +165,9 @@ def mutual_lists(oriented: DataFrame, links: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_list("friend_id")).alias("mutual_friends")))
 
 
-def multiset_mutual_counts(pairs: DataFrame, multiplicities: DataFrame) -> DataFrame:
-    """``(user1, user2, mutual_count)``: sum over ids of the smaller number of repeats."""
-    degrees = multiplicities.groupBy("user_id").agg(F.count(F.lit(1)).alias("degree"))
-    oriented = orient_pairs(pairs, degrees)
+def multiset_mutual_counts(multiplicities: DataFrame) -> DataFrame:
+    """``(user1, user2, mutual_count)``: per friend pair, the sum over ids of the smaller number of repeats."""
+    oriented = oriented_pairs(multiplicities.select("user_id", "friend_id"))
     return (shared_neighbours(oriented, multiplicities, weights="times")
             .groupBy("user1", "user2")
             .agg(F.sum(F.least("w_pivot", "w_other")).cast("bigint").alias("mutual_count")))

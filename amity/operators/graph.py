@@ -27,8 +27,7 @@ def triangle_corners(pairs: DataFrame) -> DataFrame:
     sum over edges of the smaller degree.
     """
     adjacency = fr.friend_adjacency(pairs)
-    degrees = fr.friend_degrees(pairs).withColumnRenamed("friend_count", "degree")
-    return fr.shared_neighbours(fr.orient_pairs(pairs, degrees), adjacency)
+    return fr.shared_neighbours(fr.oriented_pairs(adjacency), adjacency)
 
 
 def member_triangles(pairs: DataFrame) -> DataFrame:

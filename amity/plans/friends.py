@@ -277,8 +277,7 @@ def multiset_mutual_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mutual counts that keep repeated list entries: sum over ids of the smaller repeat count."""
     multiplicities = materialize(fr.link_multiplicities(member_links(spark, data_dir)))
     # One row per (member, id): the listed links are its first two columns.
-    pairs = fr.friend_pairs(multiplicities.select("user_id", "friend_id"))
-    return fr.multiset_mutual_counts(pairs, multiplicities)
+    return fr.multiset_mutual_counts(multiplicities)
 
 
 MUTUAL_FRIEND_REPORT_SQL = GRAPH_SQL + """
