@@ -116,3 +116,29 @@ def test_declared_schemas_cover_the_tables(root):
     for name, schema in (("member_links", MEMBER_LINKS), ("review_records", REVIEW_RECORDS),
                          ("landing_lines", LANDING_LINES)):
         assert pq.read_schema(f"{root}/sf0.001/{name}.parquet").names == schema.names
+
+
+@pytest.mark.parametrize("compact_every", [0, 1])
+def test_keyed_results_read_through_snapshots(spark, root, tmp_path, compact_every):
+    """Snapshots taken between runs leave the current values unchanged."""
+    import os
+
+    data = f"{root}/odd"
+    stream, drop = staged(tmp_path, f"{data}/review_records.parquet", parts=5)
+    key = io.job_key(spark, f"reviewer_counts_compact_{compact_every}", stream)
+    expected = sorted(rows_of(reviews.distinct_reviewers(spark, data)))
+    for batch in ([0, 1], [2], [3, 4], []):
+        drop(batch)
+        got = rows_of(jobs.reviewer_counts_stream(spark, stream, key, max_files_per_trigger=1,
+                                                  compact_every=compact_every))
+    assert sorted(got) == expected
+    snapshots = io.output_location(spark, key) + "_snapshots"
+    assert os.path.isdir(snapshots)
+    (tmp_path / "links").mkdir()
+    links_stream, drop_links = staged(tmp_path / "links", f"{data}/member_links.parquet", parts=3)
+    links_key = io.job_key(spark, f"friend_merge_compact_{compact_every}", links_stream)
+    for batch in ([0], [1, 2]):
+        drop_links(batch)
+        merged = rows_of(jobs.friend_list_merge_stream(spark, links_stream, links_key, max_files_per_trigger=1,
+                                                       compact_every=compact_every))
+    assert sorted(merged) == sorted(rows_of(friends.merge_friend_lists(spark, data)))
