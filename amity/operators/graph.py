@@ -63,46 +63,50 @@ def _block(position: F.Column) -> F.Column:
     return F.floor((position - 1) / _POSITION_BLOCK).cast("bigint")
 
 
-def friend_recommendations(adjacency: DataFrame, listed: DataFrame, k: int = 10,
+def common_neighbour_top_k(first: DataFrame, second: DataFrame, exclude: DataFrame | None, k: int,
                            heavy_degree: int = 1000) -> DataFrame:
-    """``(user_id, candidate_id, common_count, rank)``: per member, the k best people it does not list.
-
-    A candidate is a member v other than u, not listed by u, sharing at
-    least one friend w with u; ``common_count`` is the number of such w, and
-    candidates are ranked by it (descending), then by id.  The result is
-    exact without ever pairing up all the friends of one member.
-
-    Friends with at most ``heavy_degree`` friends are *light*: the two-step
-    paths through them are listed and counted, at most ``heavy_degree``
-    paths per edge.  Friends with more are *heavy*.  A candidate that shares
-    only heavy friends with u has ``common_count`` = the number of u's heavy
-    friends it is a friend of, which depends only on u's set of heavy
-    friends (its *pattern*), not on u.  So each pattern's reach is ranked
-    once, and u reads only the first ``k + 1 + |F(u)| + (u's light
-    candidates)`` entries of its pattern's ranking: enough to be left with
-    its k best after dropping itself, the ids it lists and the candidates
-    already counted through light friends (which carry their heavy friends
-    in their count).  A pattern holds at most the number of heavy members,
-    which is at most twice the number of friendships over ``heavy_degree``.
+    """``(user_id, candidate_id, common_count, rank)``: per node, its k best two-step candidates.
+
+    ``first`` holds ``(user_id, via)`` steps and ``second`` holds ``(via,
+    candidate_id)`` steps.  A candidate of u is any v other than u reached
+    by some via, and not in ``exclude`` ``(user_id, candidate_id)``;
+    ``common_count`` is the number of vias u and v share.  Candidates are
+    ranked by it (descending), then by id.  The result is exact without
+    ever pairing up all the neighbours of one via.
+
+    Vias with at most ``heavy_degree`` second steps are *light*: the paths
+    through them are listed and counted, at most ``heavy_degree`` paths per
+    first step.  Vias with more are *heavy*.  A candidate reached only
+    through heavy vias has ``common_count`` = the number of u's heavy vias
+    that reach it, which depends only on u's set of heavy vias (its
+    *pattern*), not on u.  So each pattern's reach is ranked once, and u
+    reads only the first ``k + 1 + |excluded for u| + (u's light
+    candidates)`` positions of its pattern's ranking: enough to be left
+    with its k best after dropping itself, its exclusions and the
+    candidates already counted through light vias (which carry their heavy
+    vias in their count).  A pattern holds at most the number of heavy vias,
+    which is at most the number of second steps over ``heavy_degree``.
     """
-    degrees = adjacency.groupBy("user_id").agg(F.count(F.lit(1)).alias("via_degree"))
-    steps = materialize(adjacency.join(degrees.withColumnRenamed("user_id", "friend_id"), "friend_id"))
-    light_steps = steps.where(F.col("via_degree") <= heavy_degree).select("user_id", F.col("friend_id").alias("via"))
-    hubs_of = steps.where(F.col("via_degree") > heavy_degree).select("user_id", F.col("friend_id").alias("hub"))
-    reach = adjacency.select(F.col("user_id").alias("via"), F.col("friend_id").alias("candidate_id"))
-    hub_reach = reach.withColumnRenamed("via", "hub")
-
-    known = listed.select("user_id", F.col("friend_id").alias("candidate_id"))
+    degrees = second.groupBy("via").agg(F.count(F.lit(1)).alias("via_degree"))
+    steps = materialize(first.join(degrees, "via"))
+    light_steps = steps.where(F.col("via_degree") <= heavy_degree).select("user_id", "via")
+    hubs_of = steps.where(F.col("via_degree") > heavy_degree).select("user_id", F.col("via").alias("hub"))
+    hub_reach = second.withColumnRenamed("via", "hub")
     order = [F.desc("common_count"), F.asc("candidate_id")]
-    light = (light_steps.join(reach, "via").where(F.col("user_id") != F.col("candidate_id"))
+
+    def allowed(df: DataFrame) -> DataFrame:
+        kept = df.where(F.col("user_id") != F.col("candidate_id"))
+        return kept if exclude is None else kept.join(exclude, ["user_id", "candidate_id"], "left_anti")
+
+    light = (light_steps.join(second, "via").where(F.col("user_id") != F.col("candidate_id"))
              .groupBy("user_id", "candidate_id").agg(F.count(F.lit(1)).alias("light_count")))
     if hubs_of.limit(1).count() == 0:
-        # No heavy member: every path was listed, so the light counts are the counts.
+        # No heavy via: every path was listed, so the light counts are the counts.
         counted = light.select("user_id", "candidate_id", F.col("light_count").cast("bigint").alias("common_count"))
-        return top_k_per_group(counted.join(known, ["user_id", "candidate_id"], "left_anti"), ["user_id"], order,
-                               k).select("user_id", "candidate_id", "common_count", "rank")
+        return top_k_per_group(allowed(counted), ["user_id"], order, k).select(
+            "user_id", "candidate_id", "common_count", "rank")
 
-    # Candidates reached through light friends, with their full count.
+    # Candidates reached through light vias, with their full count.
     light = materialize(light)
     via_hubs = (light.select("user_id", "candidate_id").join(hubs_of, "user_id")
                 .join(hub_reach, ["hub", "candidate_id"], "left_semi")
@@ -111,35 +115,49 @@ def friend_recommendations(adjacency: DataFrame, listed: DataFrame, k: int = 10,
                .select("user_id", "candidate_id",
                        (F.col("light_count") + F.coalesce("hub_count", F.lit(0))).cast("bigint").alias("common_count")))
 
-    # Candidates reached only through heavy friends: ranked once per pattern.
-    listed_n = listed.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_listed"))
+    # Candidates reached only through heavy vias: ranked once per pattern.
     light_n = light.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_light"))
-    needs = materialize(
-        hubs_of.groupBy("user_id").agg(F.array_sort(F.collect_list("hub")).alias("pattern"))
-        .join(listed_n, "user_id", "left").join(light_n, "user_id", "left")
-        .select("user_id", "pattern",
-                (F.lit(k + 1) + F.coalesce("n_listed", F.lit(0)) + F.coalesce("n_light", F.lit(0))).alias("need")))
+    need = F.lit(k + 1) + F.coalesce("n_light", F.lit(0))
+    patterns_of = (hubs_of.groupBy("user_id").agg(F.array_sort(F.collect_list("hub")).alias("pattern"))
+                   .join(light_n, "user_id", "left"))
+    if exclude is not None:
+        excluded_n = exclude.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_excluded"))
+        patterns_of = patterns_of.join(excluded_n, "user_id", "left")
+        need = need + F.coalesce("n_excluded", F.lit(0))
+    needs = materialize(patterns_of.select("user_id", "pattern", need.alias("need")))
     patterns = needs.groupBy("pattern").agg(F.max("need").alias("need"))
     pattern_reach = (patterns.select("pattern", F.explode("pattern").alias("hub")).join(hub_reach, "hub")
                      .groupBy("pattern", "candidate_id").agg(F.count(F.lit(1)).alias("hub_count")))
     ranked = ranked_within(pattern_reach, "pattern", [F.desc("hub_count"), F.asc("candidate_id")])
     ranked = (ranked.join(patterns, "pattern").where(F.col("pos") <= F.col("need"))
               .select("pattern", "candidate_id", "hub_count", "pos", _block(F.col("pos")).alias("block")))
-    # A member asks for the blocks of positions it needs, so no row carries
-    # an array as long as a hub's list.
+    # A node asks for the blocks of positions it needs, so no row carries
+    # an array as long as a heavy via's reach.
     wanted = needs.select("user_id", "pattern", "need",
                           F.explode(F.sequence(F.lit(0), _block(F.col("need")))).alias("block"))
     hub_only = (wanted.join(ranked, ["pattern", "block"]).where(F.col("pos") <= F.col("need"))
                 .select("user_id", "candidate_id", F.col("hub_count").cast("bigint").alias("common_count"))
                 .join(light.select("user_id", "candidate_id"), ["user_id", "candidate_id"], "left_anti"))
 
-    candidates = (counted.unionByName(hub_only)
-                  .where(F.col("user_id") != F.col("candidate_id"))
-                  .join(known, ["user_id", "candidate_id"], "left_anti"))
-    return top_k_per_group(candidates, ["user_id"], order, k).select(
+    return top_k_per_group(allowed(counted.unionByName(hub_only)), ["user_id"], order, k).select(
         "user_id", "candidate_id", "common_count", "rank")
 
 
+def friend_recommendations(adjacency: DataFrame, listed: DataFrame, k: int = 10,
+                           heavy_degree: int = 1000) -> DataFrame:
+    """``(user_id, candidate_id, common_count, rank)``: per member, the k best people it does not list.
+
+    A candidate is a member v other than u, not listed by u, sharing at
+    least one friend w with u; ``common_count`` is the number of such w.
+    Two-step paths through friends with more than ``heavy_degree`` friends
+    are never listed one by one (see ``common_neighbour_top_k``).
+    """
+    first = adjacency.select("user_id", F.col("friend_id").alias("via"))
+    second = adjacency.select(F.col("user_id").alias("via"), F.col("friend_id").alias("candidate_id"))
+    exclude = listed.select("user_id", F.col("friend_id").alias("candidate_id"))
+    return common_neighbour_top_k(first, second, exclude, k, heavy_degree)
+
+
 def _converged(changed: DataFrame) -> bool:
     return changed.limit(1).count() == 0
 

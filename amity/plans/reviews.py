@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from amity import config
 from amity.functions.text import rating_text, text_or_null
+from amity.operators import graph as gr
 from amity.operators import listings as ls
 from amity.operators import reviews as rv
 from amity.operators.ranking import top_k, top_k_per_group
@@ -488,3 +489,35 @@ def area_rating_spread(spark: SparkSession, data_dir: str, pattern: str = ls.PAL
         F.count(valid).alias("valid_reviews"),
         F.avg(valid).alias("mean_rating"),
         (F.count(F.when(F.col("rating") == 5.0, 1)) / F.nullif(F.count(valid), F.lit(0))).alias("five_star_share"))
+
+
+BUSINESSES_ALSO_REVIEWED_SQL = """
+WITH br AS (SELECT DISTINCT business_id, user_id FROM review_records WHERE user_id <> ''),
+shared AS (
+  SELECT a.business_id, b.business_id AS other_business_id, count(*) AS shared_reviewers
+  FROM br a JOIN br b ON b.user_id = a.user_id AND b.business_id <> a.business_id
+  GROUP BY 1, 2)
+SELECT business_id, other_business_id, shared_reviewers, rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY shared_reviewers DESC, other_business_id) AS rank
+  FROM shared) t
+WHERE rank <= 10
+"""
+
+
+def businesses_also_reviewed(spark: SparkSession, data_dir: str, k: int = 10, heavy_degree: int = 1000) -> DataFrame:
+    """Per business, the k other businesses sharing the most distinct reviewers.
+
+    The "reviewers of this business also reviewed" list: ``shared_reviewers``
+    counts the distinct known reviewers (the empty reviewer token is an
+    unknown reviewer and is left out) of both businesses; ties break by the
+    other business id.  Reviewers of more than ``heavy_degree`` businesses
+    are never expanded into all pairs of their businesses; the exact counts
+    come from ``common_neighbour_top_k``.
+    """
+    pairs = materialize(_reviews(spark, data_dir).where(F.col("user_id") != "")
+                        .select("business_id", "user_id").distinct())
+    first = pairs.select(F.col("business_id").alias("user_id"), F.col("user_id").alias("via"))
+    second = pairs.select(F.col("user_id").alias("via"), F.col("business_id").alias("candidate_id"))
+    top = gr.common_neighbour_top_k(first, second, None, k, heavy_degree)
+    return top.select(F.col("user_id").alias("business_id"), F.col("candidate_id").alias("other_business_id"),
+                      F.col("common_count").alias("shared_reviewers"), "rank")

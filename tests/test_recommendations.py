@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from amity.operators import ratings as rt
-from amity.plans import models
+from amity.plans import models, reviews
 from amity.sources.tables import review_records
 from tests.helpers import write_tables
 
@@ -54,3 +54,36 @@ def test_heavy_reviewers_grouped_by_review_count(spark, tmp_path):
     reviews = review_records(spark, folder)
     got = rt.als_recommendations(rt.valid_reviews(reviews), reviews, k=4, light_limit=4).collect()
     _check(got, businesses, rows, 4)
+
+
+def _brute_also_reviewed(rows, k):
+    reviewers = {}
+    for _, u, b, _ in rows:
+        if u != "":
+            reviewers.setdefault(b, set()).add(u)
+    out = []
+    for b, mine in reviewers.items():
+        shared = {c: len(mine & theirs) for c, theirs in reviewers.items() if c != b and mine & theirs}
+        best = sorted(shared.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
+        out += [(b, c, n, i + 1) for i, (c, n) in enumerate(best)]
+    return sorted(out)
+
+
+def test_businesses_also_reviewed(spark, tmp_path):
+    # Made-up reviews: one reviewer of almost every business, a few busy reviewers,
+    # an empty reviewer token, ids starting with '-' and '_', and re-delivered copies.
+    rng = random.Random(8)
+    businesses = [f"b{i:02d}" for i in range(30)] + ["-x1", "_x2"]
+    rows, n = [], 0
+    for u in range(25):
+        count = 30 if u == 0 else (12 if u < 4 else rng.randrange(1, 6))
+        for b in rng.sample(businesses, count):
+            n += 1
+            rows.append((f"r{n}", f"u{u}", b, float(rng.randrange(1, 6))))
+    rows += [(f"r{n + i}", "", b, 3.0) for i, b in enumerate(businesses[:10], start=1)]
+    rows += rows[:7]
+    folder = write_tables(str(tmp_path), review_records=rows)
+    for heavy_degree, k in ((1000, 10), (10, 3), (4, 5)):
+        got = reviews.businesses_also_reviewed(spark, folder, k=k, heavy_degree=heavy_degree)
+        assert got.columns == ["business_id", "other_business_id", "shared_reviewers", "rank"]
+        assert sorted(tuple(r) for r in got.collect()) == _brute_also_reviewed(rows, k)
