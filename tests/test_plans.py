@@ -22,6 +22,9 @@ FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "Broadcas
     graph.member_triangles, graph.local_clustering, graph.friend_recommendations,
     reviews.area_ratings, reviews.area_user_ratings, reviews.business_review_volume,
     reviews.category_business_counts, reviews.top_businesses_per_category, reviews.review_quality_issues,
+    reviews.businesses_also_reviewed,
+    lambda spark, data: graph.friend_recommendations(spark, data, heavy_degree=3),
+    lambda spark, data: reviews.businesses_also_reviewed(spark, data, heavy_degree=3),
 ])
 def test_no_python_or_cartesian_operators(spark, root, job):
     text = plan_text(job(spark, f"{root}/sf0.001"))
