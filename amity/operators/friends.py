@@ -202,12 +202,38 @@ def char_overlap(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     cols = ["ids", "minus"] + [f"c{d}" for d in DIGITS]
     p1 = profiles.select(F.col("user_id").alias("user1"), *[F.col(c).alias(c + "_1") for c in cols])
     p2 = profiles.select(F.col("user_id").alias("user2"), *[F.col(c).alias(c + "_2") for c in cols])
+    return (pairs.join(p1, "user1").join(p2, "user2")
+            .select("user1", "user2", _char_score().cast("bigint").alias("char_overlap")))
+
+
+def pair_char_overlap(links: DataFrame) -> DataFrame:
+    """``(user1, user2, char_overlap)`` for every friend pair, straight from the links.
+
+    Each link carries its owner's character counts into the aggregation
+    that finds the pairs, so one group sees both ends' counts and the score
+    is computed there, without joining the counts to the pairs twice.
+    """
+    cols = ["ids", "minus"] + [f"c{d}" for d in DIGITS]
+    tagged = links.join(list_char_profiles(links), "user_id")
+    forward = F.col("user_id") < F.col("friend_id")
+    backward = F.col("user_id") > F.col("friend_id")
+    ends = [F.max(F.when(forward, F.col(c))).alias(c + "_1") for c in cols]
+    ends += [F.max(F.when(backward, F.col(c))).alias(c + "_2") for c in cols]
+    pairs = (tagged
+             .groupBy(F.least("user_id", "friend_id").alias("user1"),
+                      F.greatest("user_id", "friend_id").alias("user2"))
+             .agg(F.count(F.lit(1)).alias("directions"), *ends)
+             .where(F.col("directions") == 2))
+    return pairs.select("user1", "user2", _char_score().cast("bigint").alias("char_overlap"))
+
+
+def _char_score():
+    """The shared-character score from ``<count>_1`` and ``<count>_2`` columns of both lists."""
     separators = F.least(F.greatest(F.col("ids_1") - 1, F.lit(0)), F.greatest(F.col("ids_2") - 1, F.lit(0)))
     score = F.lit(6) + 2 * separators + F.least("minus_1", "minus_2")
     for d in DIGITS:
         score = score + F.least(f"c{d}_1", f"c{d}_2")
-    return (pairs.join(p1, "user1").join(p2, "user2")
-            .select("user1", "user2", score.cast("bigint").alias("char_overlap")))
+    return score
 
 
 def pair_overlap(links: DataFrame, metric: str = "ids") -> DataFrame:
@@ -221,5 +247,5 @@ def pair_overlap(links: DataFrame, metric: str = "ids") -> DataFrame:
     if metric == "ids":
         return count_shared(oriented_pairs(links), links)
     if metric == "chars":
-        return char_overlap(friend_pairs(links), list_char_profiles(links))
+        return pair_char_overlap(links)
     raise ValueError(f"unknown overlap metric: {metric!r}")

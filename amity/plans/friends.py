@@ -82,8 +82,7 @@ FROM pairs p JOIN texts a ON a.user_id = p.user1 JOIN texts b ON b.user_id = p.u
 
 
 def char_overlap_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    links = _links(spark, data_dir)
-    return fr.char_overlap(fr.friend_pairs(links), fr.list_char_profiles(links))
+    return fr.pair_char_overlap(_links(spark, data_dir))
 
 
 def mutual_friend_char_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
