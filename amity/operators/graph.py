@@ -222,24 +222,37 @@ def connected_components(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def hop_distances(nodes: DataFrame, adjacency: DataFrame, source: int) -> DataFrame:
-    """``(user_id, hops)``: breadth-first distance from ``source`` to every reachable member."""
+    """``(user_id, hops)``: breadth-first distance from ``source`` to every reachable member.
+
+    Each round expands the members found in the previous round (those whose
+    ``hops`` equals the depth) and adds the friends not yet visited; the
+    visited table is kept by ``RoundState``.
+    """
     adjacency = materialize(adjacency)
     visited = materialize(nodes.where(F.col("user_id") == source).select("user_id", F.lit(0).cast("bigint").alias("hops")))
-    frontier = visited
+    if visited.count() == 0:
+        return visited
+    state = RoundState()
     depth = 0
-    while not _converged(frontier):
-        depth += 1
+    while True:
+        frontier = visited.where(F.col("hops") == depth).select("user_id")
         reached = (frontier.join(adjacency, "user_id").select(F.col("friend_id").alias("user_id")).distinct()
                    .join(visited, "user_id", "left_anti")
-                   .withColumn("hops", F.lit(depth).cast("bigint")))
-        frontier = materialize(reached)
-        visited = materialize(visited.unionByName(frontier))
-    return visited
+                   .withColumn("hops", F.lit(depth + 1).cast("bigint")))
+        visited = state.keep(visited.unionByName(reached))
+        found = _count_true(visited, F.col("hops") == depth + 1)
+        state.computed()
+        depth += 1
+        if found == 0:
+            break
+    return state.finish(visited)
 
 
-def _count_true(df: DataFrame, flag: str) -> int:
-    """Rows of ``df`` whose ``flag`` is true, by a full pass (so every partition is computed)."""
-    return df.agg(F.count(F.when(F.col(flag), 1))).first()[0]
+def _count_true(df: DataFrame, flag) -> int:
+    """Rows of ``df`` whose ``flag`` (a column name or a condition) is true, by a full pass
+    (so every partition of a cached state is computed)."""
+    condition = F.col(flag) if isinstance(flag, str) else flag
+    return df.agg(F.count(F.when(condition, 1))).first()[0]
 
 
 def pagerank(nodes: DataFrame, adjacency: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
@@ -330,19 +343,22 @@ def label_propagation(nodes: DataFrame, adjacency: DataFrame, max_rounds: int =
     Every member starts with its own id; each round it takes the label most
     frequent among its friends, the smallest on ties.  Rounds stop when no
     label changes, or after ``max_rounds``.  Labels are tallied per
-    (member, label) with partial aggregation, so hubs spread over tasks.
+    (member, label) with partial aggregation, so hubs spread over tasks;
+    the labels are kept between rounds by ``RoundState``.
     """
     adjacency = materialize(adjacency)
     labels = materialize(nodes.select("user_id", F.col("user_id").alias("label")))
+    state = RoundState()
     for _ in range(max_rounds):
         heard = (adjacency.join(labels.select(F.col("user_id").alias("friend_id"), "label"), "friend_id")
                  .groupBy("user_id", "label").agg(F.count(F.lit(1)).alias("n")))
         best = heard.groupBy("user_id").agg(F.max(F.struct(F.col("n"), (-F.col("label")).alias("neg"))).alias("b"))
-        updated = materialize(labels.join(best, "user_id", "left")
-                              .select("user_id", F.coalesce(-F.col("b.neg"), F.col("label")).alias("label"),
-                                      F.col("label").alias("previous")))
-        changed = updated.where(F.col("label") != F.col("previous"))
+        updated = state.keep(labels.join(best, "user_id", "left")
+                             .select("user_id", F.coalesce(-F.col("b.neg"), F.col("label")).alias("label"),
+                                     F.col("label").alias("previous")))
+        changed = _count_true(updated, F.col("label") != F.col("previous"))
+        state.computed()
         labels = updated.drop("previous")
-        if _converged(changed):
+        if changed == 0:
             break
-    return labels.withColumnRenamed("label", "community_id")
+    return state.finish(labels.withColumnRenamed("label", "community_id"))
