@@ -224,28 +224,21 @@ def connected_components(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
 def hop_distances(nodes: DataFrame, adjacency: DataFrame, source: int) -> DataFrame:
     """``(user_id, hops)``: breadth-first distance from ``source`` to every reachable member.
 
-    Each round expands the members found in the previous round (those whose
-    ``hops`` equals the depth) and adds the friends not yet visited; the
-    visited table is kept by ``RoundState``.
+    The rounds number the source's eccentricity, which is small in friend
+    graphs, so each round's frontier and visited set are checkpointed.
     """
     adjacency = materialize(adjacency)
     visited = materialize(nodes.where(F.col("user_id") == source).select("user_id", F.lit(0).cast("bigint").alias("hops")))
-    if visited.count() == 0:
-        return visited
-    state = RoundState()
+    frontier = visited
     depth = 0
-    while True:
-        frontier = visited.where(F.col("hops") == depth).select("user_id")
+    while not _converged(frontier):
+        depth += 1
         reached = (frontier.join(adjacency, "user_id").select(F.col("friend_id").alias("user_id")).distinct()
                    .join(visited, "user_id", "left_anti")
-                   .withColumn("hops", F.lit(depth + 1).cast("bigint")))
-        visited = state.keep(visited.unionByName(reached))
-        found = _count_true(visited, F.col("hops") == depth + 1)
-        state.computed()
-        depth += 1
-        if found == 0:
-            break
-    return state.finish(visited)
+                   .withColumn("hops", F.lit(depth).cast("bigint")))
+        frontier = materialize(reached)
+        visited = materialize(visited.unionByName(frontier))
+    return visited
 
 
 def _count_true(df: DataFrame, flag) -> int:
