@@ -311,7 +311,8 @@ def core_numbers(nodes: DataFrame, adjacency: DataFrame) -> DataFrame:
     state = RoundState()
     while True:
         changed = cores.where(F.col("changed")).select(F.col("user_id").alias("friend_id"))
-        touched = adjacency.join(changed, "friend_id", "left_semi").select("user_id").distinct()
+        # A semi-join keeps each member once, however many of its friends changed.
+        touched = adjacency.join(changed, "friend_id", "left_semi").select("user_id")
         own = cores.join(touched, "user_id", "left_semi").select("user_id", F.col("core").alias("own"))
         theirs = cores.select(F.col("user_id").alias("friend_id"), F.col("core").alias("theirs"))
         clipped = (adjacency.join(own, "user_id").join(theirs, "friend_id")
