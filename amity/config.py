@@ -23,9 +23,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
-    # Coalesce shuffle partitions to the advisory size rather than keeping
-    # as many as there are cores, so small partitions do not multiply tasks.
-    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.session.timeZone": "UTC",
     # Streaming state (seen review ids, per-member sets) can outgrow executor
     # memory; RocksDB keeps it on local disk with the checkpoint as its backup.
