@@ -88,38 +88,46 @@ def common_neighbour_top_k(first: DataFrame, second: DataFrame, exclude: DataFra
     which is at most the number of second steps over ``heavy_degree``.
     """
     degrees = second.groupBy("via").agg(F.count(F.lit(1)).alias("via_degree"))
-    steps = materialize(first.join(degrees, "via"))
-    light_steps = steps.where(F.col("via_degree") <= heavy_degree).select("user_id", "via")
-    hubs_of = steps.where(F.col("via_degree") > heavy_degree).select("user_id", F.col("via").alias("hub"))
-    hub_reach = second.withColumnRenamed("via", "hub")
     order = [F.desc("common_count"), F.asc("candidate_id")]
 
     def allowed(df: DataFrame) -> DataFrame:
         kept = df.where(F.col("user_id") != F.col("candidate_id"))
         return kept if exclude is None else kept.join(exclude, ["user_id", "candidate_id"], "left_anti")
 
-    light = (light_steps.join(second, "via").where(F.col("user_id") != F.col("candidate_id"))
-             .groupBy("user_id", "candidate_id").agg(F.count(F.lit(1)).alias("light_count")))
-    if hubs_of.limit(1).count() == 0:
-        # No heavy via: every path was listed, so the light counts are the counts.
-        counted = light.select("user_id", "candidate_id", F.col("light_count").cast("bigint").alias("common_count"))
+    def paths(steps: DataFrame) -> DataFrame:
+        return (steps.join(second, "via").where(F.col("user_id") != F.col("candidate_id"))
+                .groupBy("user_id", "candidate_id").agg(F.count(F.lit(1)).alias("light_count")))
+
+    if degrees.where(F.col("via_degree") > heavy_degree).limit(1).count() == 0:
+        # No heavy via: every path is listed, so the path counts are the counts.
+        counted = paths(first).select("user_id", "candidate_id",
+                                      F.col("light_count").cast("bigint").alias("common_count"))
         return top_k_per_group(allowed(counted), ["user_id"], order, k).select(
             "user_id", "candidate_id", "common_count", "rank")
 
-    # Candidates reached through light vias, with their full count.
-    light = materialize(light)
-    via_hubs = (light.select("user_id", "candidate_id").join(hubs_of, "user_id")
-                .join(hub_reach, ["hub", "candidate_id"], "left_semi")
-                .groupBy("user_id", "candidate_id").agg(F.count(F.lit(1)).alias("hub_count")))
-    counted = (light.join(via_hubs, ["user_id", "candidate_id"], "left")
-               .select("user_id", "candidate_id",
-                       (F.col("light_count") + F.coalesce("hub_count", F.lit(0))).cast("bigint").alias("common_count")))
+    steps = materialize(first.join(degrees, "via"))
+    light_steps = steps.where(F.col("via_degree") <= heavy_degree).select("user_id", "via")
+    hubs_of = steps.where(F.col("via_degree") > heavy_degree).select("user_id", F.col("via").alias("hub"))
+    hub_reach = second.withColumnRenamed("via", "hub")
+
+    # Each node's pattern, and for each candidate the heavy vias reaching it;
+    # both arrays hold at most the number of heavy vias.
+    patterns_of = materialize(hubs_of.groupBy("user_id").agg(F.array_sort(F.collect_list("hub")).alias("pattern")))
+    heavy_vias = degrees.where(F.col("via_degree") > heavy_degree).select(F.col("via").alias("hub"))
+    reached_by = (hub_reach.join(heavy_vias, "hub", "left_semi")
+                  .groupBy("candidate_id").agg(F.collect_list("hub").alias("reached_by")))
+
+    # Candidates reached through light vias, with their full count: the heavy
+    # vias they share with the node are those of its pattern that reach them.
+    light = materialize(paths(light_steps))
+    shared_heavy = F.coalesce(F.size(F.array_intersect("pattern", "reached_by")), F.lit(0))
+    counted = (light.join(patterns_of, "user_id", "left").join(reached_by, "candidate_id", "left")
+               .select("user_id", "candidate_id", (F.col("light_count") + shared_heavy).cast("bigint").alias("common_count")))
 
     # Candidates reached only through heavy vias: ranked once per pattern.
     light_n = light.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_light"))
     need = F.lit(k + 1) + F.coalesce("n_light", F.lit(0))
-    patterns_of = (hubs_of.groupBy("user_id").agg(F.array_sort(F.collect_list("hub")).alias("pattern"))
-                   .join(light_n, "user_id", "left"))
+    patterns_of = patterns_of.join(light_n, "user_id", "left")
     if exclude is not None:
         excluded_n = exclude.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_excluded"))
         patterns_of = patterns_of.join(excluded_n, "user_id", "left")
