@@ -3,10 +3,17 @@
 The graph is an edge list ``(user_id, friend_id)`` holding both directions
 of every friend pair, plus the member list (members without friends are
 isolated nodes).  Iterative algorithms run one shuffle-joined step per
-round and cut the lineage every round with a reliable checkpoint in the
-cluster's checkpoint folder, so a lost executor recomputes at most one
-round and the plan does not grow with the number of rounds.  Each round's
+round.  Their state is cut from its lineage by reliable checkpoints in the
+cluster's checkpoint folder: every round for the short ones (BFS, connected
+groups), every few rounds with the rounds in between cached
+(``RoundState``) for the long ones (PageRank, k-cores, label
+propagation).  Either way a lost executor recomputes a bounded number of
+rounds and the plan does not grow with the number of rounds.  Each round's
 convergence test is a single aggregate returned to the driver.
+
+The two-step top-k operator (``common_neighbour_top_k``) lists paths only
+through vias of bounded degree and handles the heavier ones once per
+pattern of heavy vias, so it never pairs up all the neighbours of a hub.
 """
 
 from __future__ import annotations
