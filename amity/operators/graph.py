@@ -207,6 +207,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(anchored).distinct()
 
 
+def _edge_digest(edges: DataFrame) -> tuple:
+    """Number and combined hash of a set of edges: equal for equal sets, and one row to the driver."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo"))).first())
+
+
 def connected_components(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """``(user_id, component_id)``: the smallest member id of each member's component.
 
@@ -224,13 +229,11 @@ def connected_components(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     a skewed key against a unique one, which adaptive execution splits.
     Rounds stop when a round leaves the edge set unchanged.
     """
-    edges = materialize(pairs.select(F.col("user2").alias("hi"), F.col("user1").alias("lo")))
-    while True:
-        rewired = materialize(_small_star(materialize(_large_star(edges))))
-        unchanged = _converged(rewired.join(edges, ["hi", "lo"], "left_anti")) and rewired.count() == edges.count()
-        edges = rewired
-        if unchanged:
-            break
+    edges = materialize(pairs.select(F.col("user2").alias("hi"), F.col("user1").alias("lo")).distinct())
+    before = None
+    while before != (now := _edge_digest(edges)):
+        before = now
+        edges = materialize(_small_star(_large_star(edges)))
     centre = _smaller_neighbour_min(edges).withColumnRenamed("node", "user_id")
     return (nodes.join(centre, "user_id", "left")
             .select("user_id", F.coalesce("m", "user_id").alias("component_id")))
