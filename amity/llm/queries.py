@@ -2,15 +2,56 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from amity.llm.shingle_join import jaccard_groups
+from amity import config
+from amity.llm import decontamination, mixing, sharding, shingle_join, token_files
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def _new_folder(spark: SparkSession, name: str) -> str:
+    """A folder for this run's files on the cluster's shared storage."""
+    return f"{config.checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(doc_id, size, source_size, target, taken)``: words that a mix of 1.5 times the corpus takes of each document."""
+    docs = _table(spark, data_dir, "documents")
+    plan = mixing.mix_plan(docs, mixing.cyclic_weights(docs, (3, 1, 2)), share=1.5, repeats=2)
+    return plan.select("doc_id", "size", "source_size", "target", mixing.words_taken().alias("taken"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 8 shards of near-equal bytes.
+
+    ``grown_shard`` is null: where a document goes with one more shard depends
+    on the sizes of all slots then.
+    """
+    places = sharding.shard_places(_table(spark, data_dir, "documents"), 8, _new_folder(spark, "slot-map"))
+    return places.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(doc_id, start, n_tokens, ids_crc32)`` of every document, read back from its token files."""
+    folder = _new_folder(spark, "tokens")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_tokens(_table(spark, data_dir, "documents"), tokenizer, 2, folder)
+    return token_files.token_digests(token_files.read_tokens(spark, folder))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(doc_id, item_id, edits, match_end)``: documents that hold a benchmark passage."""
+    return decontamination.contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near copies: 3-word shingles, Jaccard similarity of 0.9 or more."""
-    return jaccard_groups(_table(spark, data_dir, "documents"), width=3, percent=90)
+    return shingle_join.jaccard_groups(_table(spark, data_dir, "documents"), width=3, percent=90)
