@@ -109,13 +109,15 @@ class Passages:
         posting = np.repeat(low - (np.cumsum(hits) - hits), hits) + np.arange(total)
         owner = self.owner[posting]
         band = (np.repeat(at, hits) - self.place[posting]) // (self.edits[owner] + 1)
+        place = self.place[posting]
         # A band spans two steps, so each gram counts in its own band and the one before.
-        keys = np.concatenate([band, band - 1]) + (np.concatenate([owner, owner]) << 40) + (1 << 39)
-        keys, counts = np.unique(keys, return_counts=True)
-        owner = keys >> 40
-        for k in np.flatnonzero(counts >= self.needed[owner]):
-            own = int(owner[k])
-            yield own, int((keys[k] & ((1 << 40) - 1)) - (1 << 39)) * int(self.edits[own] + 1)
+        marks = (owner << 40) + (1 << 39) + band
+        keys, counts = np.unique(np.concatenate([marks, marks - 1]), return_counts=True)
+        for key in keys[counts >= self.needed[keys >> 40]]:
+            own = int(key >> 40)
+            # A gram that the text repeats counts once.
+            if len(np.unique(place[(marks == key) | (marks == key + 1)])) >= self.needed[own]:
+                yield own, int((key & ((1 << 40) - 1)) - (1 << 39)) * int(self.edits[own] + 1)
 
     def find(self, data: np.ndarray) -> dict[int, tuple[int, int]]:
         """Per item in the text: fewest edits of one of its windows, and the end of that match."""
