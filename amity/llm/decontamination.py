@@ -172,3 +172,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.1,
 
         found = found.union(docs.select("doc_id", "text").mapInArrow(search, schema))
     return found
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.1, window: int = 200,
+                  block_bytes: int = 4_000_000) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark passage, with all their columns."""
+    at, schema = docs.columns.index("text"), docs.schema
+    for block in _blocks(benchmark, block_bytes):
+        index = docs.sparkSession.sparkContext.broadcast(Passages(block, edit_rate, window))
+
+        def keep(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array([not index.value.find(data) for data in byte_views(batch.column(at))], pa.bool_()))
+
+        docs = docs.mapInArrow(keep, schema)
+    return docs

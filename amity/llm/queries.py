@@ -5,11 +5,22 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amity import config
-from amity.llm import decontamination, mixing, sharding, shingle_join, token_files
+from amity.llm import (
+    decontamination,
+    language_model,
+    main_text,
+    mixing,
+    quality,
+    sharding,
+    shingle_join,
+    token_files,
+    url_filter,
+    vector_links,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,6 +32,21 @@ def _new_folder(spark: SparkSession, name: str) -> str:
     return f"{config.checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def _remainder(divisor: int) -> Column:
+    """The checksum of ``doc_id`` as text, modulo ``divisor``: a fixed random fold of the documents."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(page_id, url, text, n_chars)``: the main text of every page."""
+    return main_text.extracted(_table(spark, data_dir, "pages"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(vec_id, n_links, component_id, kept)``: vectors of one label with a cosine of 0.93 or more."""
+    return vector_links.vector_groups(_table(spark, data_dir, "embeddings"), least=0.93)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(doc_id, size, source_size, target, taken)``: words that a mix of 1.5 times the corpus takes of each document."""
     docs = _table(spark, data_dir, "documents")
@@ -39,6 +65,30 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(doc_id, held_out, score, predicted)``: the quality of every document, learnt from four fifths of the labels."""
+    docs, labels = _table(spark, data_dir, "documents").select("doc_id", "text"), _table(spark, data_dir, "labels")
+    machine = quality.fit_quality(docs, labels.where(_remainder(5) != 0))
+    return quality.scored(docs, machine).select(
+        "doc_id", (_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(page_id, host, path, rule, verdict, template, good_share)`` of every page's URL.
+
+    A page shows the document whose number its path names, so that document's
+    label tells whether the page is bad: of low quality, or toxic.
+    """
+    pages = _table(spark, data_dir, "pages").select("page_id", "url")
+    shown = F.regexp_extract(url_filter.path_of("url"), "([0-9]{1,18})", 1)
+    bad = ((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int")
+    labelled = pages.select("page_id", F.when(shown != "", shown).cast("bigint").alias("doc_id")).join(_table(spark, data_dir, "labels"), "doc_id").select("page_id", bad.alias("bad"))
+    return url_filter.judged(pages, labelled, URL_RULES)
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(doc_id, start, n_tokens, ids_crc32)`` of every document, read back from its token files."""
     folder = _new_folder(spark, "tokens")
@@ -55,3 +105,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near copies: 3-word shingles, Jaccard similarity of 0.9 or more."""
     return shingle_join.jaccard_groups(_table(spark, data_dir, "documents"), width=3, percent=90)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score)`` of every document, learnt from six sevenths."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    scores = language_model.language_scores(docs, docs.where(_remainder(7) != 2))
+    return scores.withColumn("held_out", _remainder(7) == 2)
