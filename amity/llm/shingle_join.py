@@ -1,19 +1,20 @@
-"""Exact Jaccard join of documents on word shingles, by pivots, regions and windows.
+"""Jaccard join of documents on word shingles, by pivots, regions and windows.
 
 Two documents link when the Jaccard similarity of their shingle sets reaches
 a threshold; the result labels every document with its group (the documents
 reachable by links).  The Jaccard distance is a metric, so a pivot's distances
 tell which documents can be close to each other.  The join runs in three
-steps, each exact:
+steps:
 
 1. Equal sets collapse to one class, however many copies there are.
 2. Nearly all unrelated documents are at distance 1 from each other and from
    every other document, where no document can serve as a pivot.  So the
-   first pivots are single shingles.  Every set is nearest to the shingles it
-   holds, and the order of all shingles (rare before common, then by hash)
-   breaks the tie.  The window for a distance of ``1 - t`` is the first
-   ``n - ceil(t n) + 1`` shingles of a set of n: two sets within that
-   distance share one of them, so they meet in one of these regions.  Each
+   first pivots are shingles.  Every set is nearest to the shingles it holds,
+   and a random order of all shingles breaks the tie.  Sets that have the same
+   nearest pivot in each of six orders share a region; sets at the threshold
+   do so with probability ``t ** 6``.  Enough such regions are drawn, 61 for
+   a similarity of 0.8 and 25 for 0.9, that a pair at the threshold misses all
+   of them once in 100 million times, and a closer pair hardly ever.  Each
    region links its members to its first class, which costs one row per
    member, and the connected regions are the candidate clusters.
 3. Within a cluster distances vary, and documents are the pivots: each
@@ -23,10 +24,6 @@ steps, each exact:
    recursively.  A cluster too large for one task is joined by many tasks,
    which compare all its members with batches of pivots.
 
-Which shingles are common is read off a table of hashed counts over all
-documents, of fixed size.  It affects only how large regions get, never which
-documents link.
-
 A missing or wordless text has no shingles and links with nothing.  A text
 shorter than a shingle is one shingle.  Rows that repeat a ``doc_id`` count as
 copies or near copies of each other by their texts.
@@ -45,58 +42,35 @@ from amity.llm.words import byte_views, mix, shingle_set, word_hashes
 from amity.operators.graph import connected_components
 from amity.sinks.tables import materialize
 
-_COUNT_BITS = 22
-_FLUSH = 1 << 20
-
+_ORDERS = 6
+_MISSED = 1e-8
 
-def _slots(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - _COUNT_BITS)).astype(np.int64)
 
-
-def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
-    """For each of 2**22 hash slots, the binary logarithm of how often its shingles stand out.
-
-    Every task counts the shingles of all its documents by slot and reports
-    the slots well above its average, so what is shuffled stays small and the
-    collected table never exceeds the fixed number of slots.
-    """
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, waiting, held = np.zeros(1 << _COUNT_BITS, np.int64), [], 0
-        for batch in batches:
-            for data in byte_views(batch.column(0)):
-                waiting.append(_slots(shingle_set(word_hashes(data), width)))
-                held += len(waiting[-1])
-                if held >= _FLUSH:
-                    total += np.bincount(np.concatenate(waiting), minlength=len(total))
-                    waiting, held = [], 0
-        if waiting:
-            total += np.bincount(np.concatenate(waiting), minlength=len(total))
-        mean = total.mean()
-        slots = np.flatnonzero(total > mean + 5 * np.sqrt(mean) + 3)
-        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], names=["slot", "n"])
-
-    table = np.zeros(1 << _COUNT_BITS, np.uint8)
-    counted = docs.select("text").mapInArrow(counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    rows = counted.toPandas()
-    table[rows["slot"].to_numpy(np.int64)] = np.log2(rows["n"].to_numpy(np.float64) + 1).astype(np.uint8)
-    return table
+def region_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """The regions of a set: for each, its nearest pivots in six random orders of all shingles."""
+    regions = int(np.ceil(np.log(_MISSED) / np.log(1 - (min(percent, 99) / 100) ** _ORDERS)))
+    # Half of each hash is enough to order a set, and twice as fast or more.
+    codes = (mix(np.arange(2 * regions * _ORDERS)) >> np.uint64(32)).astype(np.uint32).reshape(2, -1, 1)
+    halves = (shingles >> np.uint64(32)).astype(np.uint32)
+    first = np.full(regions * _ORDERS, np.iinfo(np.uint32).max)
+    for start in range(0, len(halves), 512):
+        part = halves[start:start + 512] ^ codes[0]
+        part *= codes[1] | np.uint32(1)
+        first = np.minimum(first, part.min(axis=1))
+    return mix(mix(first).reshape(regions, _ORDERS).sum(axis=1) + np.arange(regions, dtype=np.uint64))
 
 
 def _described(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``(doc_id, n_shingles, class, regions)``: a set's size, hash, and the shingles of its window."""
-    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, width))
-
+    """``(doc_id, n_shingles, class, regions)``: a set's size, its hash and its regions."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, classes, regions = [], [], []
             for data in byte_views(batch.column(1)):
                 shingles = shingle_set(word_hashes(data), width)
                 n = len(shingles)
-                window = n - (percent * n + 99) // 100 + 1 if n else 0
-                order = np.argsort(common.value[_slots(shingles)], kind="stable")[:window]
                 sizes.append(n)
                 classes.append(int(mix(mix(shingles).sum(keepdims=True) + np.uint64(n)).view(np.int64)[0]) if n else None)
-                regions.append(shingles[order].view(np.int64))
+                regions.append((region_keys(shingles, percent) if n else shingles).view(np.int64))
             bounds = np.cumsum([0] + [len(r) for r in regions]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
