@@ -24,6 +24,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Remove a job's checkpoint files once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (seen review ids, per-member sets) can outgrow executor
     # memory; RocksDB keeps it on local disk with the checkpoint as its backup.
     "spark.sql.streaming.stateStore.providerClass":
@@ -37,8 +39,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, extra:
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
-    # Remove a job's checkpoint files once nothing refers to them any more.
-    conf["spark.cleaner.referenceTracking.cleanCheckpoints"] = "true"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -72,9 +72,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def state_dir(spark: SparkSession, name: str) -> str:
-    """Folder for the durable state of one named job (streaming checkpoints)."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
-    return _join(base, "amity_state", name)
+    """Folder for the durable state of one named job (streaming checkpoints).
+
+    It depends on settings only, so a new session finds the state of the last
+    one: under ``spark.checkpoint.dir`` if that is set, else with the outputs.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    return _join(base, "amity_state", name) if base else output_dir(spark, _join("state", name))
+
+
+def tables_dir(spark: SparkSession, name: str) -> str:
+    """Folder for the files of one table, apart from the catalog's own folders."""
+    return _join(warehouse_dir(spark), "amity_tables", name)
 
 
 def output_dir(spark: SparkSession, name: str) -> str:

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 # White space trimmed around ids and ratings: space, tab, carriage return, line feed.
 ID_SPACE = "[ \\t\\r\\n]"
-INTEGER_PATTERN = "^-?[0-9]+$"
-DECIMAL_PATTERN = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_PATTERN = r"\A-?[0-9]+\z"
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def trim_space(col: Column) -> Column:
     """Remove surrounding spaces, tabs, carriage returns and line feeds."""
-    return F.regexp_replace(col, f"^{ID_SPACE}+|{ID_SPACE}+$", "")
+    return F.regexp_replace(col, rf"\A{ID_SPACE}+|{ID_SPACE}+\z", "")
 
 
 def strict_long(col: Column) -> Column:

@@ -349,28 +349,36 @@ def core_numbers(nodes: DataFrame, adjacency: DataFrame) -> DataFrame:
     return state.finish(cores.select("user_id", "core"))
 
 
-def label_propagation(nodes: DataFrame, adjacency: DataFrame, max_rounds: int = 10) -> DataFrame:
+def label_propagation(nodes: DataFrame, adjacency: DataFrame) -> DataFrame:
     """``(user_id, community_id)``: communities by label propagation (Raghavan et al. 2007).
 
-    Every member starts with its own id; each round it takes the label most
-    frequent among its friends, the smallest on ties.  Rounds stop when no
-    label changes, or after ``max_rounds``.  Labels are tallied per
-    (member, label) with partial aggregation, so hubs spread over tasks;
-    the labels are kept between rounds by ``RoundState``.
+    Every member starts with its own id.  In each round a member wants the
+    label most frequent among its friends if it is more frequent there than
+    its own.  Of friends who both want to change only the one that a hash of
+    the round favours may, so every change raises the number of friendships
+    within a community, and the rounds end by themselves when nobody wants to
+    change.  Labels are tallied per (member, label) with partial aggregation,
+    so hubs spread over tasks; the labels are kept between rounds by
+    ``RoundState``.
     """
     adjacency = materialize(adjacency)
     labels = materialize(nodes.select("user_id", F.col("user_id").alias("label")))
-    state = RoundState()
-    for _ in range(max_rounds):
+    state, round_ = RoundState(), 0
+    while True:
+        round_ += 1
         heard = (adjacency.join(labels.select(F.col("user_id").alias("friend_id"), "label"), "friend_id")
                  .groupBy("user_id", "label").agg(F.count(F.lit(1)).alias("n")))
-        best = heard.groupBy("user_id").agg(F.max(F.struct(F.col("n"), (-F.col("label")).alias("neg"))).alias("b"))
-        updated = state.keep(labels.join(best, "user_id", "left")
-                             .select("user_id", F.coalesce(-F.col("b.neg"), F.col("label")).alias("label"),
-                                     F.col("label").alias("previous")))
-        changed = _count_true(updated, F.col("label") != F.col("previous"))
+        best = (heard.join(labels.withColumnRenamed("label", "own"), "user_id").groupBy("user_id").agg(
+            F.max(F.struct("n", F.xxhash64("user_id", "label").alias("tie"), "label")).alias("b"),
+            F.max(F.when(F.col("label") == F.col("own"), F.col("n")).otherwise(0)).alias("own_n")))
+        eager = materialize(best.where(F.col("b.n") > F.col("own_n")).select(
+            "user_id", F.col("b.label").alias("wanted"), F.xxhash64(F.lit(round_), "user_id").alias("turn")))
+        if _converged(eager):
+            return state.finish(labels.withColumnRenamed("label", "community_id"))
+        rivals = (adjacency.join(eager.select("user_id", "turn"), "user_id")
+                  .join(eager.select(F.col("user_id").alias("friend_id"), F.col("turn").alias("theirs")), "friend_id")
+                  .where(F.col("theirs") > F.col("turn")).select("user_id").distinct())
+        changes = eager.join(rivals, "user_id", "left_anti").select("user_id", "wanted")
+        labels = state.keep(labels.join(changes, "user_id", "left").select("user_id", F.coalesce("wanted", "label").alias("label")))
+        _count_true(labels, F.lit(True))
         state.computed()
-        labels = updated.drop("previous")
-        if changed == 0:
-            break
-    return state.finish(labels.withColumnRenamed("label", "community_id"))

@@ -18,7 +18,7 @@ from amity.functions.text import list_text
 from amity.operators import friends as fr
 from amity.operators import profiles as pr
 from amity.operators.ranking import global_rank, top_k
-from amity.sinks.tables import materialize, publish_view, replace_table, upsert_sets
+from amity.sinks.tables import materialize, publish_view, replace_table
 from amity.sinks.text import write_lines
 from amity.sources.tables import member_links, member_profiles
 
@@ -209,15 +209,15 @@ FROM member_links GROUP BY user_id
 
 
 def merge_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One clean, ascending friend set per member, upserted into a table keyed by user_id.
+    """One clean, ascending friend set per member, as a table keyed by user_id.
 
     The table belongs to the source folder and is stored bucketed on
-    user_id.  Each run merges the folder's sets into it, so a rerun, or a
-    restart after a stop, ends with exactly one row per member holding the
-    union of everything merged.
+    user_id.  Every run merges all rows of the source and replaces the table
+    once the new one is complete, so a rerun, or a restart after a stop, ends
+    with exactly one row per member of the source.
     """
     table = config.source_table_name("friend_sets", data_dir)
-    return upsert_sets(fr.friend_sets(member_links(spark, data_dir)), table, "user_id", "friends")
+    return replace_table(fr.friend_sets(member_links(spark, data_dir)), table, bucket_by="user_id")
 
 
 MUTUAL_FRIEND_LISTS_SQL = GRAPH_SQL + """

@@ -443,7 +443,10 @@ def top_business_report(spark: SparkSession, data_dir: str, k: int = 10) -> Data
         F.concat(F.lit("("), F.col("business_id"), F.lit(","), text_or_null(F.col("address")), F.lit(" ,"),
                  text_or_null(F.col("categories")), F.lit(","), F.col("reviewer_count").cast("string"),
                  F.lit(")")).alias("line"))
-    return write_lines(rows, config.output_dir(spark, "top_business_report"), order_by=["business_id", "line"])
+    rows = materialize(rows)
+    write_lines(rows, config.output_dir(spark, "top_business_report"), order_by=["business_id", "line"])
+    # An address may hold a line feed, so the rows are returned as computed, not as read back.
+    return rows.select("line")
 
 
 AREA_RATING_REPORT_SQL = f"""

@@ -6,6 +6,8 @@ cluster, so a rerun on another machine finds them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,59 +17,44 @@ from amity import config
 def replace_table(df: DataFrame, name: str, bucket_by: str | None = None, buckets: int | None = None) -> DataFrame:
     """Write ``df`` as table ``name``, replacing any earlier copy, and return the table.
 
-    Replacing (rather than creating) makes a rerun after a stop succeed and
-    give the same table.  ``bucket_by`` stores the rows hashed on a key so
-    that later joins and aggregations on it skip the shuffle.
+    The rows go to a new folder of their own under a temporary name; only
+    when they are complete does ``name`` point to them.  A run that stops in
+    the middle leaves the old table readable, and files left by an earlier
+    session, which this session's catalog may not know, are never in the
+    way.  ``df`` may read the table it replaces.  ``bucket_by`` stores the
+    rows hashed on a key so that later joins and aggregations on it skip the
+    shuffle.
     """
     spark = df.sparkSession
-    writer = df.write.mode("overwrite").format("parquet")
+    version = uuid.uuid4().hex
+    writer = df.write.format("parquet").option("path", f"{config.tables_dir(spark, name)}/{version}")
     if bucket_by:
         writer = writer.bucketBy(buckets or _default_buckets(spark), bucket_by).sortBy(bucket_by)
-    writer.saveAsTable(name)
+    writer.saveAsTable(f"{name}_{version}")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {name}_{version} RENAME TO {name}")
     return spark.table(name)
 
 
-def append_new_keys(df: DataFrame, name: str, key: str, buckets: int | None = None) -> DataFrame:
+def append_new_keys(df: DataFrame, name: str, key: str) -> DataFrame:
     """Insert the rows of ``df`` whose ``key`` the table does not hold yet.
 
     The table holds one row per key.  Input repeats of a key collapse first;
     then an anti-join against the stored keys drops what an earlier run (or a
     stopped run, whose committed files are visible) already inserted, so
     merging the same input again changes nothing and a restart neither loses
-    nor doubles rows.  The table is bucketed on the key, so the stored side
-    of the anti-join is read without a shuffle.
+    nor doubles rows.  The table keeps one folder for good; a session whose
+    catalog lacks it registers the files found there first.
     """
     spark = df.sparkSession
-    n = buckets or _default_buckets(spark)
+    path = f"{config.tables_dir(spark, name)}/rows"
     incoming = df.dropDuplicates([key])
     if not spark.catalog.tableExists(name):
-        incoming.limit(0).write.mode("overwrite").format("parquet").bucketBy(n, key).saveAsTable(name)
-    stored = spark.table(name).select(key)
-    fresh = incoming.join(stored, key, "left_anti")
-    fresh.write.mode("append").format("parquet").bucketBy(n, key).saveAsTable(name)
-    return spark.table(name)
-
-
-def upsert_sets(sets: DataFrame, name: str, key: str, values: str, buckets: int | None = None) -> DataFrame:
-    """Merge ``(key, values array)`` rows into table ``name``: each key's stored set grows by the new one.
-
-    The merged content (stored sets united with the incoming ones, one row
-    per key) is first written to the checkpoint folder, then replaces the
-    table.  Merging the same input again changes nothing, and a run stopped
-    while replacing is repaired by running it again, since the incoming
-    rows alone rebuild every set they touch.
-    """
-    from pyspark.sql import functions as F
-
-    spark = sets.sparkSession
-    n = buckets or _default_buckets(spark)
-    merged = sets.select(key, values)
-    if spark.catalog.tableExists(name):
-        merged = merged.unionByName(spark.table(name).select(key, values))
-    merged = materialize(
-        merged.select(key, F.explode_outer(values).alias("_v"))
-        .groupBy(key).agg(F.array_sort(F.collect_set("_v")).alias(values)))
-    merged.write.mode("overwrite").format("parquet").bucketBy(n, key).sortBy(key).saveAsTable(name)
+        incoming.limit(0).write.mode("append").parquet(path)
+        spark.catalog.createTable(name, path=path, source="parquet", schema=incoming.schema)
+    fresh = incoming.join(spark.table(name).select(key), key, "left_anti").select(*spark.table(name).columns)
+    fresh.write.mode("append").insertInto(name)
+    spark.catalog.refreshTable(name)
     return spark.table(name)
 
 

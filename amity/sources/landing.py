@@ -33,7 +33,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _adjacency_fields(line: Column) -> Column:
-    return F.split(F.regexp_replace(line, "\t+$", ""), "\t", -1)
+    # A plain $ would also match before a final carriage return.
+    return F.split(F.regexp_replace(line, r"\t+\z", ""), "\t", -1)
 
 
 def rejection(feed: Column, line: Column) -> Column:

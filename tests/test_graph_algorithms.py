@@ -320,3 +320,17 @@ def test_member_influence_report(spark, case):
     exact = report.collect()
     ordered = sorted(exact, key=lambda r: (-r["pagerank"], -r["core_number"], r["user_id"]))
     assert [r["rank"] for r in ordered] == list(range(1, len(members) + 1))
+
+
+def test_communities_end_by_themselves(spark, tmp_path):
+    """A pair, a star and an even cycle: the first two are one community each, and the rounds end."""
+    edges = [(1, 2)] + [(10, leaf) for leaf in range(11, 17)] + [(20 + i, 20 + (i + 1) % 6) for i in range(6)]
+    lists = {}
+    for u, v in edges:
+        lists.setdefault(u, []).append(v)
+        lists.setdefault(v, []).append(u)
+    folder = write_tables(str(tmp_path), member_links=sorted(lists.items()))
+    labels = dict(rows_of(graph.friend_communities(spark, folder)))
+    assert labels[1] == labels[2]
+    assert len({labels[u] for u in range(10, 17)}) == 1
+    assert set(labels) == set(lists)
