@@ -352,17 +352,21 @@ def core_numbers(nodes: DataFrame, adjacency: DataFrame) -> DataFrame:
 def label_propagation(nodes: DataFrame, adjacency: DataFrame) -> DataFrame:
     """``(user_id, community_id)``: communities by label propagation (Raghavan et al. 2007).
 
-    Every member starts with its own id.  In each round a member wants the
-    label most frequent among its friends if it is more frequent there than
-    its own.  Of friends who both want to change only the one that a hash of
-    the round favours may, so every change raises the number of friendships
-    within a community, and the rounds end by themselves when nobody wants to
-    change.  Labels are tallied per (member, label) with partial aggregation,
+    Every member starts with the label of whoever has the smallest hash among
+    itself and its friends.  In each round a member wants the label most
+    frequent among its friends if it is more frequent there than its own, and
+    changes if what it gains exceeds twice the number of friends who want to
+    change as well and whom a hash of the round favours.  Two friends who
+    change together can spoil at most that much, so every round raises the
+    number of friendships within a community, and the rounds end by
+    themselves when nobody wants to change.  Labels are tallied per (member, label) with partial aggregation,
     so hubs spread over tasks; the labels are kept between rounds by
     ``RoundState``.
     """
     adjacency = materialize(adjacency)
-    labels = materialize(nodes.select("user_id", F.col("user_id").alias("label")))
+    first = adjacency.groupBy("user_id").agg(F.min(F.struct(F.xxhash64("friend_id").alias("h"), "friend_id")).alias("f"))
+    labels = materialize(nodes.join(first, "user_id", "left").select(
+        "user_id", F.when(F.col("f.h") < F.xxhash64("user_id"), F.col("f.friend_id")).otherwise(F.col("user_id")).alias("label")))
     state, round_ = RoundState(), 0
     while True:
         round_ += 1
@@ -372,13 +376,14 @@ def label_propagation(nodes: DataFrame, adjacency: DataFrame) -> DataFrame:
             F.max(F.struct("n", F.xxhash64("user_id", "label").alias("tie"), "label")).alias("b"),
             F.max(F.when(F.col("label") == F.col("own"), F.col("n")).otherwise(0)).alias("own_n")))
         eager = materialize(best.where(F.col("b.n") > F.col("own_n")).select(
-            "user_id", F.col("b.label").alias("wanted"), F.xxhash64(F.lit(round_), "user_id").alias("turn")))
+            "user_id", F.col("b.label").alias("wanted"), (F.col("b.n") - F.col("own_n")).alias("gain"), F.xxhash64(F.lit(round_), "user_id").alias("turn")))
         if _converged(eager):
             return state.finish(labels.withColumnRenamed("label", "community_id"))
         rivals = (adjacency.join(eager.select("user_id", "turn"), "user_id")
                   .join(eager.select(F.col("user_id").alias("friend_id"), F.col("turn").alias("theirs")), "friend_id")
-                  .where(F.col("theirs") > F.col("turn")).select("user_id").distinct())
-        changes = eager.join(rivals, "user_id", "left_anti").select("user_id", "wanted")
+                  .where(F.col("theirs") > F.col("turn")).groupBy("user_id").agg(F.count(F.lit(1)).alias("rivals")))
+        changes = (eager.join(rivals, "user_id", "left").where(F.col("gain") > 2 * F.coalesce("rivals", F.lit(0)))
+                   .select("user_id", "wanted"))
         labels = state.keep(labels.join(changes, "user_id", "left").select("user_id", F.coalesce("wanted", "label").alias("label")))
         _count_true(labels, F.lit(True))
         state.computed()
