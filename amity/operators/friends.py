@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amity.functions.text import DIGITS, char_count
+from amity.operators.joins import own_shuffle
 
 
 def members(member_links: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def oriented_pairs(links: DataFrame) -> DataFrame:
     finds the pairs, so one group sees both ends' degrees and the pivot is
     chosen there, without joining the degrees to the pairs twice.
     """
-    tagged = links.join(listed_degrees(links), "user_id")
+    tagged = links.join(own_shuffle(listed_degrees(links)), "user_id")
     forward = F.col("user_id") < F.col("friend_id")
     backward = F.col("user_id") > F.col("friend_id")
     pairs = (tagged
@@ -214,7 +215,7 @@ def pair_char_overlap(links: DataFrame) -> DataFrame:
     is computed there, without joining the counts to the pairs twice.
     """
     cols = ["ids", "minus"] + [f"c{d}" for d in DIGITS]
-    tagged = links.join(list_char_profiles(links), "user_id")
+    tagged = links.join(own_shuffle(list_char_profiles(links)), "user_id")
     forward = F.col("user_id") < F.col("friend_id")
     backward = F.col("user_id") > F.col("friend_id")
     ends = [F.max(F.when(forward, F.col(c))).alias(c + "_1") for c in cols]

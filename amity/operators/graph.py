@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from amity.operators import friends as fr
+from amity.operators.joins import own_shuffle
 from amity.operators.ranking import ranked_within, top_k_per_group
 from amity.sinks.tables import RoundState, materialize
 
@@ -112,7 +113,7 @@ def common_neighbour_top_k(first: DataFrame, second: DataFrame, exclude: DataFra
         return top_k_per_group(allowed(counted), ["user_id"], order, k).select(
             "user_id", "candidate_id", "common_count", "rank")
 
-    steps = materialize(first.join(degrees, "via"))
+    steps = materialize(first.join(own_shuffle(degrees), "via"))
     light_steps = steps.where(F.col("via_degree") <= heavy_degree).select("user_id", "via")
     hubs_of = steps.where(F.col("via_degree") > heavy_degree).select("user_id", F.col("via").alias("hub"))
     hub_reach = second.withColumnRenamed("via", "hub")
@@ -190,7 +191,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     one of its smaller neighbours, so m comes from ``_smaller_neighbour_min``.
     """
     m = _smaller_neighbour_min(edges).withColumnRenamed("node", "lo")
-    return edges.join(m, "lo", "left").select("hi", F.coalesce("m", "lo").alias("lo")).distinct()
+    return edges.join(own_shuffle(m), "lo", "left").select("hi", F.coalesce("m", "lo").alias("lo")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -200,7 +201,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     than m gets the edge ``(v, m)`` and u gets ``(u, m)``.
     """
     m = _smaller_neighbour_min(edges)
-    moved = (edges.join(m.withColumnRenamed("node", "hi"), "hi")
+    moved = (edges.join(own_shuffle(m.withColumnRenamed("node", "hi")), "hi")
              .where(F.col("lo") != F.col("m"))
              .select(F.col("lo").alias("hi"), F.col("m").alias("lo")))
     anchored = m.select(F.col("node").alias("hi"), F.col("m").alias("lo"))
@@ -225,8 +226,8 @@ def connected_components(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
 
     Every step is a group-by minimum (partially aggregated, so a hub's
     edges spread over tasks) and a join of edges to one row per node.  Near
-    the end most edges of a large component share one ``lo`` key; that is
-    a skewed key against a unique one, which adaptive execution splits.
+    the end most edges of a large component share one ``lo`` key; the
+    other side has a shuffle of its own, so adaptive execution splits it.
     Rounds stop when a round leaves the edge set unchanged.
     """
     edges = materialize(pairs.select(F.col("user2").alias("hi"), F.col("user1").alias("lo")).distinct())
@@ -288,8 +289,8 @@ def pagerank(nodes: DataFrame, adjacency: DataFrame, damping: float = 0.85, tole
     dangling = graph.where(F.col("degree") == 0).count() / n
     state = RoundState()
     while True:
-        shares = (ranks.where(F.col("degree") > 0)
-                  .select("user_id", (F.col("rank") / F.col("degree")).alias("share"))
+        shares = (own_shuffle(ranks.where(F.col("degree") > 0)
+                              .select("user_id", (F.col("rank") / F.col("degree")).alias("share")))
                   .join(adjacency, "user_id")
                   .groupBy(F.col("friend_id").alias("user_id")).agg(F.sum("share").alias("incoming")))
         base = (1.0 - damping) / n + damping * dangling / n
@@ -333,7 +334,7 @@ def core_numbers(nodes: DataFrame, adjacency: DataFrame) -> DataFrame:
         touched = adjacency.join(changed, "friend_id", "left_semi").select("user_id")
         own = cores.join(touched, "user_id", "left_semi").select("user_id", F.col("core").alias("own"))
         theirs = cores.select(F.col("user_id").alias("friend_id"), F.col("core").alias("theirs"))
-        clipped = (adjacency.join(own, "user_id").join(theirs, "friend_id")
+        clipped = (adjacency.join(own_shuffle(own), "user_id").join(own_shuffle(theirs), "friend_id")
                    .select("user_id", F.least("theirs", "own").alias("value")))
         tally = clipped.groupBy("user_id", "value").agg(F.count(F.lit(1)).alias("n"))
         w = Window.partitionBy("user_id").orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, 0)
@@ -370,7 +371,7 @@ def label_propagation(nodes: DataFrame, adjacency: DataFrame) -> DataFrame:
     state, round_ = RoundState(), 0
     while True:
         round_ += 1
-        heard = (adjacency.join(labels.select(F.col("user_id").alias("friend_id"), "label"), "friend_id")
+        heard = (adjacency.join(own_shuffle(labels.select(F.col("user_id").alias("friend_id"), "label")), "friend_id")
                  .groupBy("user_id", "label").agg(F.count(F.lit(1)).alias("n")))
         best = (heard.join(labels.withColumnRenamed("label", "own"), "user_id").groupBy("user_id").agg(
             F.max(F.struct("n", F.xxhash64("user_id", "label").alias("tie"), "label")).alias("b"),

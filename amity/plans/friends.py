@@ -17,6 +17,7 @@ from amity import config
 from amity.functions.text import list_text
 from amity.operators import friends as fr
 from amity.operators import profiles as pr
+from amity.operators.joins import own_shuffle
 from amity.operators.ranking import global_rank, top_k
 from amity.sinks.tables import materialize, publish_view, replace_table
 from amity.sinks.text import write_lines
@@ -255,7 +256,7 @@ def one_way_links(spark: SparkSession, data_dir: str) -> DataFrame:
     ml = member_links(spark, data_dir)
     links = _links(spark, data_dir)
     reverse = links.select(F.col("friend_id").alias("user_id"), F.col("user_id").alias("friend_id"))
-    owners = fr.members(ml).select(F.col("user_id").alias("friend_id"), F.lit(True).alias("friend_has_row"))
+    owners = own_shuffle(fr.members(ml).select(F.col("user_id").alias("friend_id"), F.lit(True).alias("friend_has_row")))
     return (links.where(F.col("user_id") != F.col("friend_id"))
             .join(reverse, ["user_id", "friend_id"], "left_anti")
             .join(owners, "friend_id", "left")
@@ -409,7 +410,7 @@ def friend_list_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("row_count"),
         F.count(F.when(F.col("friends").isNull(), 1)).alias("null_lists"),
         F.sum(F.coalesce(F.size(F.filter("friends", lambda x: x.isNotNull())), F.lit(0))).alias("entries"))
-    owners = fr.members(ml).select(F.col("user_id").alias("friend_id"), F.lit(True).alias("known"))
+    owners = own_shuffle(fr.members(ml).select(F.col("user_id").alias("friend_id"), F.lit(True).alias("known")))
     per_link = (fr.listed_links(ml).join(owners, "friend_id", "left")
                 .groupBy("user_id").agg(
                     F.count(F.lit(1)).alias("distinct_ids"),
@@ -433,15 +434,14 @@ WHERE p.user1 = 1 OR p.user2 = 1
 def mutual_friends_of_member(spark: SparkSession, data_dir: str, member: int = 1) -> DataFrame:
     """For one member, each of its friends with the number of ids both list (0 included).
 
-    The filters on the member id reach the Parquet scan, so only the
-    member's own rows, the rows listing it and its friends' rows are read
-    into the joins.
+    Rows are picked before their lists are taken apart: the member's own,
+    those that list it, and its friends'.
     """
-    links = fr.listed_links(member_links(spark, data_dir))
-    own = links.where(F.col("user_id") == member).select("friend_id")
-    listing_back = links.where(F.col("friend_id") == member).select(F.col("user_id").alias("friend_id"))
+    rows = member_links(spark, data_dir)
+    own = fr.listed_links(rows.where(F.col("user_id") == member)).select("friend_id")
+    listing_back = rows.where(F.array_contains("friends", member)).select(F.col("user_id").alias("friend_id")).distinct()
     friends = own.join(listing_back, "friend_id", "left_semi").where(F.col("friend_id") != member)
-    friend_rows = links.join(friends.select(F.col("friend_id").alias("user_id")), "user_id", "left_semi")
+    friend_rows = fr.listed_links(rows.join(friends.select(F.col("friend_id").alias("user_id")), "user_id", "left_semi"))
     shared = (friend_rows.join(own, "friend_id", "left_semi")
               .groupBy(F.col("user_id").alias("friend_id")).agg(F.count(F.lit(1)).alias("mutual_count")))
     return (friends.join(shared, "friend_id", "left")

@@ -15,6 +15,7 @@ from amity.functions.text import rating_text, text_or_null
 from amity.operators import graph as gr
 from amity.operators import listings as ls
 from amity.operators import reviews as rv
+from amity.operators.joins import own_shuffle
 from amity.operators.ranking import top_k, top_k_per_group
 from amity.sinks.tables import append_new_keys, materialize, publish_view, replace_table
 from amity.sinks.text import write_lines
@@ -223,7 +224,8 @@ GROUP BY business_id
 
 def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviewed businesses without any listing, with their review and reviewer counts."""
-    listed = _listings(spark, data_dir).select("business_id").distinct()
+    # Without a distinct the listings are shuffled for the join, so a hot business is split.
+    listed = _listings(spark, data_dir).select("business_id")
     orphans = _reviews(spark, data_dir).join(listed, "business_id", "left_anti")
     return orphans.groupBy("business_id").agg(
         F.countDistinct("review_id").alias("reviews"), F.countDistinct("user_id").alias("reviewers"))
@@ -390,7 +392,7 @@ def review_quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     Flagged reviews are written to a quarantine table and the rest to a
     clean review table; both are replaced on each run.
     """
-    listed = _listings(spark, data_dir).select("business_id").distinct().withColumn("listed", F.lit(True))
+    listed = own_shuffle(_listings(spark, data_dir).select("business_id").distinct().withColumn("listed", F.lit(True)))
     reviews = rv.unique_reviews(_reviews(spark, data_dir)).join(listed, "business_id", "left")
     issue = (F.when(F.col("rating").isNull(), "null_rating")
              .when(~rv.valid_rating(F.col("rating")), "bad_rating")
