@@ -35,7 +35,8 @@ from amity.sinks.tables import materialize
 
 _END = mix(np.array([1 << 40]))
 _DISCOUNT = 0.75
-_HELD = 2_000_000
+# Tokens that a task holds before it adds them up, or scores them together.
+_HELD, _SCORED = 2_000_000, 300_000
 
 
 class PackedSequence:
@@ -111,18 +112,23 @@ class Trie:
         self.codes = np.clip(np.round(-np.log10(np.minimum(probability, 1)) / self.STEP), 0, 255).astype(np.uint8)
         self.pairs = PackedSequence(values, width * width)
 
-    def score(self, numbers: np.ndarray) -> float:
-        """Log10 probability of a text's tokens; for words outside the trie without their own ``P(w)``."""
+    def score(self, numbers: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log10 probability of each text by single words and by the model.
+
+        The tokens of the texts follow each other, each text from its place
+        in ``starts``.  Words outside the trie lack their own ``P(w)``.
+        """
         outside = len(self.words)
         before = np.concatenate([[outside], numbers[:-1]])
-        single = np.append(self.single, 0.0)[numbers] if outside else np.zeros(len(numbers))
+        before[starts] = outside
+        single = np.append(self.single, 0.0)[numbers]
         scores = self.left[before] + single
         known = np.flatnonzero((before < outside) & (numbers < outside))
         if self.pairs.size and len(known):
             at = self.pairs.find(before[known] * (outside + 1) + numbers[known])
             hit = at >= 0
             scores[known[hit]] = -self.STEP * self.codes[at[hit]]
-        return float(scores.sum())
+        return np.add.reduceat(single, starts), np.add.reduceat(scores, starts)
 
 
 def _counted(docs: DataFrame, tokens_of, value: str) -> DataFrame:
@@ -193,21 +199,38 @@ def language_scores(docs: DataFrame, training: DataFrame, most_words: int = 500_
         trie.add_pairs(values[order], sizes[order])
     model = spark.sparkContext.broadcast(trie)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def described(ids: pa.Array, texts: list[np.ndarray]) -> pa.RecordBatch:
         trie = model.value
+        sizes = np.array([len(t) for t in texts])
+        starts, tokens = np.cumsum(sizes) - sizes, np.concatenate(texts)
+        numbers = trie.numbers(tokens)
+        inside = numbers < len(trie.words)
+        single, scores = trie.score(numbers, starts)
+        # The words outside the trie, once per text.
+        owner, word = np.repeat(np.arange(len(texts)), sizes)[~inside], tokens[~inside]
+        order = np.lexsort((word, owner))
+        owner, word = owner[order], word[order]
+        new = np.ones(len(word), bool)
+        new[1:] = (owner[1:] != owner[:-1]) | (word[1:] != word[:-1])
+        first = np.flatnonzero(new)
+        times = np.diff(np.append(first, len(word)))
+        bounds = pa.array(np.searchsorted(owner[first], np.arange(len(texts) + 1)).astype(np.int32))
+        return pa.RecordBatch.from_arrays(
+            [ids, pa.array(sizes), pa.array(np.add.reduceat(inside.astype(np.int64), starts)), pa.array(single), pa.array(scores),
+             pa.ListArray.from_arrays(bounds, pa.array(word[first].view(np.int64))), pa.ListArray.from_arrays(bounds, pa.array(times))],
+            names=["doc_id", "n_tokens", "n_known", "base_score", "score", "rare", "times"])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            waiting, held, at = [], 0, 0
             for data in byte_views(batch.column(1)):
-                tokens = np.concatenate([word_hashes(data), _END])
-                numbers = trie.numbers(tokens)
-                inside = numbers < len(trie.words)
-                rare, times = np.unique(tokens[~inside], return_counts=True)
-                rows.append((len(tokens), int(inside.sum()), float(trie.single[numbers[inside]].sum()), trie.score(numbers),
-                             rare.view(np.int64), times))
-            columns = list(zip(*rows)) if rows else [[]] * 6
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(list(c), k) for c, k in zip(columns, kinds))],
-                                             names=["doc_id", "n_tokens", "n_known", "base_score", "score", "rare", "times"])
+                waiting.append(np.concatenate([word_hashes(data), _END]))
+                held += len(waiting[-1])
+                if held >= _SCORED:
+                    yield described(batch.column(0).slice(at, len(waiting)), waiting)
+                    waiting, held, at = [], 0, at + len(waiting)
+            if waiting:
+                yield described(batch.column(0).slice(at), waiting)
 
     scored = materialize(docs.select("doc_id", "text").mapInArrow(
         score, "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>, times array<long>")
