@@ -22,7 +22,7 @@ steps:
    inequality, to every region whose pivot is at most ``2 (1 - t)`` farther.
    Documents far from all pivots form one more region.  Regions are joined
    recursively.  A cluster too large for one task is joined by many tasks,
-   which compare all its members with batches of pivots.
+   which compare the members of each region of step 2 with pivots among them.
 
 A missing or wordless text has no shingles and links with nothing.  A text
 shorter than a shingle is one shingle.  Rows that repeat a ``doc_id`` count as
@@ -40,6 +40,7 @@ from pyspark.sql import functions as F
 
 from amity.llm.words import byte_views, mix, shingle_set, word_hashes
 from amity.operators.graph import connected_components
+from amity.operators.joins import own_shuffle
 from amity.sinks.tables import materialize
 
 _ORDERS = 6
@@ -166,50 +167,56 @@ def _join_clusters(texts: DataFrame, width: int, percent: int) -> DataFrame:
     return texts.groupBy("cluster").applyInArrow(join, "class long, leader long")
 
 
-def _join_large_clusters(texts: DataFrame, width: int, percent: int, batch: int = 256) -> DataFrame:
-    """``(class, leader)`` for clusters of any size, compared with ``batch`` pivots per round by all tasks.
+def _shingle_sets(texts: DataFrame, width: int) -> DataFrame:
+    """``(class, shingles)``: the shingle set of every text."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(word_hashes(data), width).view(np.int64) for data in byte_views(batch["text"])]
+            yield pa.RecordBatch.from_arrays([batch["class"], pa.array(sets, pa.list_(pa.int64()))], names=["class", "shingles"])
+
+    return texts.select("class", "text").mapInArrow(describe, "class long, shingles array<long>")
 
-    Members outside the largest group of their cluster serve as pivots until
-    none is left.  A group of near copies ends after a few rounds, whatever
-    its size, since its members join the largest group without being pivots.
+
+def _join_large_clusters(texts: DataFrame, regions: DataFrame, width: int, percent: int) -> DataFrame:
+    """``(class, leader)`` for clusters of any size, joined region by region by all tasks.
+
+    ``regions`` has ``class`` and ``region``.  In each round every region
+    picks pivots among the members outside its largest group and compares
+    them with its members in other groups, until each member left outside has
+    been a pivot.  All regions go on at once and the pivots double each round,
+    so the rounds grow with the logarithm of the groups that meet in a region,
+    not with the cluster.  An eighth of the regions comes first: it joins most
+    near copies, which the other regions then need not compare again.
     """
-    spark = texts.sparkSession
-    texts = materialize(texts)
-    nodes = texts.select(F.col("class").alias("user_id"), "cluster")
-    links = done = None
-    while True:
-        groups = (nodes.withColumn("component_id", F.col("user_id")) if links is None else
-                  connected_components(nodes.select("user_id"), links).join(nodes, "user_id"))
-        groups = materialize(groups)
-        sizes = groups.groupBy("cluster", "component_id").agg(F.count(F.lit(1)).alias("n"))
-        largest = sizes.groupBy("cluster").agg(F.max(F.struct("n", "component_id")).alias("top"))
-        outside = groups.join(largest, "cluster").where(F.col("component_id") != F.col("top.component_id"))
-        if done is not None:
-            outside = outside.join(done, "user_id", "left_anti")
-        chosen = outside.orderBy(F.xxhash64("user_id")).limit(batch).select(F.col("user_id").alias("class"))
-        pivots = [(r["class"], r["cluster"], shingle_set(word_hashes(np.frombuffer(r["text"].encode(), np.uint8)), width))
-                  for r in texts.join(F.broadcast(chosen), "class").toLocalIterator()]
-        if not pivots:
-            return groups.select(F.col("user_id").alias("class"), F.col("component_id").alias("leader"))
-        shared = spark.sparkContext.broadcast(pivots)
-
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in batches:
-                found = []
-                for own, cluster, data in zip(rows["class"].to_pylist(), rows["cluster"].to_pylist(), byte_views(rows["text"])):
-                    shingles = shingle_set(word_hashes(data), width)
-                    for pivot, where, theirs in shared.value:
-                        if where == cluster and pivot != own:
-                            n = len(np.intersect1d(shingles, theirs, assume_unique=True))
-                            if linked(n, len(shingles), len(theirs), percent):
-                                found.append((min(own, pivot), max(own, pivot)))
-                yield pa.RecordBatch.from_arrays([pa.array([a for a, _ in found], pa.int64()),
-                                                  pa.array([b for _, b in found], pa.int64())], names=["user1", "user2"])
-
-        new = texts.select("class", "cluster", "text").mapInArrow(compare, "user1 long, user2 long").distinct()
-        links = materialize(new if links is None else links.union(new).distinct())
-        tested = spark.createDataFrame([(p[0],) for p in pivots], "user_id long")
-        done = materialize(tested if done is None else done.union(tested))
+    sets = materialize(_shingle_sets(texts, width))
+    groups = sets.select("class", F.col("class").alias("leader"))
+    regions = materialize(regions)
+    tested = regions.select("region", F.col("class").alias("pivot")).limit(0)
+    shared = F.size(F.array_intersect("shingles", "theirs"))
+    for part in (regions.where(F.pmod("region", F.lit(8)) == 0), regions):
+        pivots = 1
+        while True:
+            members = part.join(own_shuffle(groups), "class")
+            largest = (members.groupBy("region", "leader").agg(F.count(F.lit(1)).alias("n"))
+                       .groupBy("region").agg(F.max(F.struct("n", "leader"))["leader"].alias("largest")))
+            outside = (members.join(own_shuffle(largest), "region").where(F.col("leader") != F.col("largest"))
+                       .select("region", F.col("class").alias("pivot"), F.col("leader").alias("their_leader"))
+                       .join(tested, ["region", "pivot"], "left_anti"))
+            chosen = materialize(outside.groupBy("region", F.pmod(F.xxhash64("pivot"), F.lit(pivots))).agg(
+                F.min(F.struct("pivot", "their_leader")).alias("p")).select("region", "p.*"))
+            if not chosen.limit(1).count():
+                break
+            pairs = (members.join(own_shuffle(chosen), "region").where(F.col("leader") != F.col("their_leader"))
+                     .select("class", "leader", "pivot", "their_leader").distinct())
+            links = (pairs.join(sets, "class").join(sets.toDF("pivot", "theirs"), "pivot")
+                     .where(100 * shared >= percent * (F.size("shingles") + F.size("theirs") - shared))
+                     .select(F.least("leader", "their_leader").alias("user1"), F.greatest("leader", "their_leader").alias("user2")))
+            merged = connected_components(groups.select(F.col("leader").alias("user_id")).distinct(), links)
+            groups = materialize(groups.join(own_shuffle(merged), F.col("leader") == F.col("user_id"))
+                                 .select("class", F.col("component_id").alias("leader")))
+            tested = materialize(tested.union(chosen.select("region", "pivot")))
+            pivots *= 2
+    return groups
 
 
 def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, task_shingles: int = 2_000_000) -> DataFrame:
@@ -226,7 +233,8 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, task_shin
     entries = described.where("class IS NOT NULL").select("class", F.explode("regions").alias("region"))
     regions = (entries.groupBy("region").agg(F.min("class").alias("user1"), F.max("class").alias("last"))
                .where(F.col("user1") < F.col("last")).select("region", "user1"))
-    star = materialize(entries.join(materialize(regions), "region").where(F.col("class") != F.col("user1"))
+    regions = materialize(regions)
+    star = materialize(entries.join(regions, "region").where(F.col("class") != F.col("user1"))
                        .select("user1", F.col("class").alias("user2")).distinct())
     nodes = star.select(F.col("user1").alias("user_id")).union(star.select("user2")).distinct()
     clusters = materialize(connected_components(nodes, star).select(
@@ -239,7 +247,9 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, task_shin
     texts = (docs.select("doc_id", "text").join(own, "doc_id").select("class", "cluster", "text"))
     leaders = _join_clusters(texts.join(large, "cluster", "left_anti"), width, percent)
     if large.limit(1).count():
-        leaders = leaders.union(_join_large_clusters(texts.join(large, "cluster", "left_semi"), width, percent))
+        spread = clusters.join(large, "cluster", "left_semi").select("class")
+        met = entries.join(regions, "region").join(own_shuffle(spread), "class").select("class", "region").distinct()
+        leaders = leaders.union(_join_large_clusters(texts.join(large, "cluster", "left_semi"), met, width, percent))
     leaders = materialize(leaders)
     grouped = classes.join(leaders, "class", "left").withColumn("leader", F.coalesce("leader", "class"))
     smallest = grouped.groupBy("leader").agg(F.min("first_id").alias("component_id"))
