@@ -79,8 +79,7 @@ def common_neighbour_top_k(first: DataFrame, second: DataFrame, exclude: DataFra
     candidate_id)`` steps.  A candidate of u is any v other than u reached
     by some via, and not in ``exclude`` ``(user_id, candidate_id)``;
     ``common_count`` is the number of vias u and v share.  Candidates are
-    ranked by it (descending), then by id.  The result is exact without
-    ever pairing up all the neighbours of one via.
+    ranked by it (descending), then by id.  The result is exact.
 
     Vias with at most ``heavy_degree`` second steps are *light*: the paths
     through them are listed and counted, at most ``heavy_degree`` paths per
@@ -94,6 +93,12 @@ def common_neighbour_top_k(first: DataFrame, second: DataFrame, exclude: DataFra
     candidates already counted through light vias (which carry their heavy
     vias in their count).  A pattern holds at most the number of heavy vias,
     which is at most the number of second steps over ``heavy_degree``.
+
+    A candidate reached only through heavy vias shares at most the whole
+    pattern, so a node whose k-th best counted candidate shares more needs no
+    ranking of its pattern.  Patterns that no other node needs are not ranked.
+    With many different patterns left, ranking them costs as much as listing
+    the paths through heavy vias.
     """
     degrees = second.groupBy("via").agg(F.count(F.lit(1)).alias("via_degree"))
     order = [F.desc("common_count"), F.asc("candidate_id")]
@@ -132,6 +137,11 @@ def common_neighbour_top_k(first: DataFrame, second: DataFrame, exclude: DataFra
     counted = (light.join(patterns_of, "user_id", "left").join(reached_by, "candidate_id", "left")
                .select("user_id", "candidate_id", (F.col("light_count") + shared_heavy).cast("bigint").alias("common_count")))
 
+    best = materialize(top_k_per_group(allowed(counted), ["user_id"], order, k))
+    kth = best.where(F.col("rank") == k).select("user_id", F.col("common_count").alias("kth_count"))
+    patterns_of = (patterns_of.join(kth, "user_id", "left")
+                   .where(F.col("kth_count").isNull() | (F.col("kth_count") <= F.size("pattern"))).drop("kth_count"))
+
     # Candidates reached only through heavy vias: ranked once per pattern.
     light_n = light.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_light"))
     need = F.lit(k + 1) + F.coalesce("n_light", F.lit(0))
@@ -155,7 +165,7 @@ def common_neighbour_top_k(first: DataFrame, second: DataFrame, exclude: DataFra
                 .select("user_id", "candidate_id", F.col("hub_count").cast("bigint").alias("common_count"))
                 .join(light.select("user_id", "candidate_id"), ["user_id", "candidate_id"], "left_anti"))
 
-    return top_k_per_group(allowed(counted.unionByName(hub_only)), ["user_id"], order, k).select(
+    return top_k_per_group(best.drop("rank").unionByName(allowed(hub_only)), ["user_id"], order, k).select(
         "user_id", "candidate_id", "common_count", "rank")
 
 

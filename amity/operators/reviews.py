@@ -20,9 +20,13 @@ def valid_rating(col: Column) -> Column:
     return F.coalesce(col.isin(VALID_RATINGS), F.lit(False))
 
 
-def unique_reviews(reviews: DataFrame) -> DataFrame:
-    """One row per review_id (copies share all columns, so any copy will do)."""
-    return reviews.dropDuplicates(["review_id"])
+def unique_reviews(reviews: DataFrame, *columns: str) -> DataFrame:
+    """One row per review_id, with the given columns or all.
+
+    Copies share all columns, so distinct rows are distinct reviews.  Spark
+    finds those in a hash table, where picking one row per id would sort.
+    """
+    return (reviews.select("review_id", *columns) if columns else reviews).distinct()
 
 
 def distinct_reviewers(reviews: DataFrame) -> DataFrame:

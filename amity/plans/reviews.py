@@ -296,7 +296,7 @@ SELECT business_id, rating, count(*) AS reviews FROM uniq GROUP BY business_id,
 
 def business_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per business and rating value (null and invalid values kept), the number of reviews."""
-    return (rv.unique_reviews(_reviews(spark, data_dir))
+    return (rv.unique_reviews(_reviews(spark, data_dir), "business_id", "rating")
             .groupBy("business_id", "rating").agg(F.count(F.lit(1)).alias("reviews")))
 
 
@@ -310,7 +310,7 @@ FROM uniq GROUP BY business_id
 def business_rating_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reviewed business, the number of valid ratings and their mean."""
     valid = F.when(rv.valid_rating(F.col("rating")), F.col("rating"))
-    return (rv.unique_reviews(_reviews(spark, data_dir))
+    return (rv.unique_reviews(_reviews(spark, data_dir), "business_id", "rating")
             .groupBy("business_id")
             .agg(F.count(valid).alias("valid_reviews"), F.avg(valid).alias("mean_rating")))
 

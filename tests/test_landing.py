@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from amity.plans import landing
+from amity.sources import text
 from tests.helpers import rows_of, write_tables
 
 # Made-up raw lines, each with a defect of the kind the feeds deliver.
@@ -108,3 +109,14 @@ def test_text_file_loaders(spark, tmp_path):
     listings, rejected = text.load_listings_text(spark, str(path))
     assert rows_of(listings) == [("b1", "1 Oak StPalo Alto, CA 94301", "List(Food, Bars)")]
     assert [r[3] for r in rows_of(rejected)] == ["field_count"]
+
+
+@pytest.mark.parametrize("load,feed", [
+    (text.load_profiles_text, "profiles"), (text.load_reviews_text, "reviews"), (text.load_listings_text, "listings")])
+def test_text_files_load_like_delivered_lines(spark, scratch_dir, load, feed):
+    lines = [line for _, name, line in LINES if name == feed and "\n" not in line and "\r" not in line]
+    with open(f"{scratch_dir}/{feed}.txt", "w", encoding="utf-8", newline="") as file:
+        file.writelines(f"{line}\n" for line in lines)
+    rows, rejected = load(spark, f"{scratch_dir}/{feed}.txt")
+    assert rows.count() > 0 and rejected.count() > 0
+    assert rows.count() + rejected.count() == len(lines)

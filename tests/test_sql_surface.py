@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from amity.plans import friends, reviews
+from amity.sql import functions
 from amity.sql import statements as st
 from tests.helpers import rows_of, same_rows
 
@@ -31,3 +32,23 @@ def test_sort_by_orders_each_partition(spark, root):
     for part in df.rdd.glom().collect():
         counts = [row["rating_count"] for row in part]
         assert counts == sorted(counts, reverse=True)
+
+
+@pytest.mark.parametrize("call,expected", [
+    ("char_overlap('aab', 'abb')", 2),
+    ("char_overlap('List(1, 2)', 'List(2, 11)')", 10),
+    ("char_overlap('', 'abc')", 0),
+    ("char_overlap(NULL, 'abc')", None),
+    ("char_count('banana', 'a')", 3),
+    ("mutual_count(array(1L, 2L, 2L), array(2L, 3L, 2L))", 1),
+    ("mutual_count(array(1L), array(2L))", 0),
+    ("list_text(array(10L, 9L))", "List(9, 10)"),
+])
+def test_sql_functions(spark, call, expected):
+    functions.register_functions(spark)
+    assert spark.sql(f"SELECT {call}").first()[0] == expected
+
+
+def test_unique_reviews_need_no_sort(spark, root):
+    plan = reviews.business_rating_average(spark, f"{root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
