@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -40,13 +41,15 @@ _LAYOUT = {
 class Encoder:
     """Encodes texts with a tokenizer, keeping the ids of words seen before.
 
-    A byte-level tokenizer splits every text before a single space that
-    follows a non-space, so the ids of a text are those of its parts.  Texts
-    with a double space or the string of a special token, and all texts of
-    other tokenizers, are encoded whole.
+    A byte-level tokenizer splits every text before a single space, unless
+    white space of any kind comes before it and after it or the text's end,
+    so the ids of a text are those of its parts.  Texts with such a space, a
+    double space or the string of a special token, and all texts of other
+    tokenizers, are encoded whole.
     """
 
     KEPT, LONGEST = 1_000_000, 48
+    INSIDE_RUN = re.compile(r" (?<=\s )(?:\s|\Z)")
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -66,7 +69,7 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
-        whole = [not self.by_word or any(w in t for w in self.whole) for t in texts]
+        whole = [not self.by_word or any(w in t for w in self.whole) or bool(self.INSIDE_RUN.search(t)) for t in texts]
         # Every part but the first stands for itself with a space before it.
         parts = [[] if w else (" " + t if t else "").split(" ")[1:] for t, w in zip(texts, whole)]
         if len(self.words) > self.KEPT:

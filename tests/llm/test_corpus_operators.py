@@ -137,7 +137,8 @@ def test_word_by_word_encoding_equals_whole_texts():
     tokenizer = Tokenizer.from_file(path)
     with open(path, encoding="utf-8") as file:
         encoder = token_files.Encoder(file.read())
-    texts = ["", " ", "  ", " a", "a ", "a  b", "x\n y", "a \n b", "don't", "a  b", "<|endoftext|> a", "é\n\n ü\t x", "a" * 99 + " b"]
+    texts = ["", " ", "  ", " a", "a ", "a  b", "x\n y", "a \n b", "don't", "a  b", "<|endoftext|> a", "é\n\n ü\t x", "a" * 99 + " b",
+             "a \u00a0 \u00a0 b", "a\u00a0 b \u00a0c", "a \n \n b", "a\n ", "a\u3000 \tb"]
     expected = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == expected
 
