@@ -3,8 +3,8 @@
 Words and one end token per document are counted over all training texts.
 The model interpolates bigrams with single words by absolute discounting:
 ``P(w | h) = max(c(h w) - d, 0) / c(h) + left(h) P(w)`` with
-``P(w) = (c(w) + 1) / (N + V + 1)``, where ``left(h)`` is what the stored
-bigrams of h leave.
+``P(w) = (c(w) + 1) / (N + V + 1)``, where ``left(h)`` is what the bigrams
+of h leave: ``d`` times their number over ``c(h)``.
 
 The first level of the trie holds the frequent words.  The second holds the
 frequent bigrams: the words that follow h, each offset by h times the number
@@ -15,26 +15,31 @@ of its value inside its range.  The trie has a fixed capacity; the counts
 that a word and a bigram need to enter it follow from the counts of the whole
 corpus.
 
-The words outside the trie, most of the vocabulary but few of the tokens, are
-counted exactly as well: their counts are joined to the texts that hold them.
-So no count is lost, and what is sent to the tasks does not grow with the
-corpus.  A missing or empty text is a lone end token.
+All other words and bigrams are counted exactly as well and stored in tables
+that grow with the corpus.  What they add to a text's score is joined to the
+texts that hold them.  So no count is lost, and what is sent to the tasks does
+not grow with the corpus.  A missing or empty text is a lone end token.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from amity import config
 from amity.llm.words import byte_views, mix, word_hashes
+from amity.operators.joins import own_shuffle
 from amity.sinks.tables import materialize
 
 _END = mix(np.array([1 << 40]))
 _DISCOUNT = 0.75
+# Set in the codes of words and bigrams that are not numbered by the trie.
+_OUTSIDE = np.uint64(1 << 63)
 # Tokens that a task holds before it adds them up, or scores them together.
 _HELD, _SCORED = 2_000_000, 300_000
 
@@ -91,6 +96,7 @@ class Trie:
         self.scale = float(np.log10(total + distinct + 1))
         self.single = np.log10(self.counts + 1.0) - self.scale
         self.left = np.zeros(len(words) + 1, np.float32)
+        self.followers = np.zeros(len(words) + 1, np.int64)
         self.pairs = PackedSequence(np.empty(0, np.int64), 1)
         self.codes = np.empty(0, np.uint8)
 
@@ -101,48 +107,78 @@ class Trie:
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         return np.where(self.words[at] == hashes, at, len(self.words))
 
+    def codes_of(self, hashes: np.ndarray) -> np.ndarray:
+        """Each word's number in the first level, or a negative code made of its hash."""
+        numbers = self.numbers(hashes)
+        return np.where(numbers < len(self.words), numbers, (hashes | _OUTSIDE).view(np.int64))
+
+    def pair_codes(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """``first * width + second`` of two numbered words, else a negative code made of both codes."""
+        numbered = (first >= 0) & (second >= 0)
+        codes = first * (len(self.words) + 1) + second
+        a, b = first[~numbered].view(np.uint64), second[~numbered].view(np.uint64)
+        codes[~numbered] = (mix(mix(a) + b) | _OUTSIDE).view(np.int64)
+        return codes
+
+    def add_followers(self, followers: np.ndarray) -> None:
+        """Set what the bigrams of each word leave, from the number of different words that follow it."""
+        self.followers = np.append(followers, 0)
+        left = np.where(followers > 0, _DISCOUNT * followers / self.counts, 1.0)
+        self.left = np.append(np.log10(left), 0).astype(np.float32)
+
+    def gains(self, values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """What bigrams of numbered words add to ``log10 left(h) P(w)``."""
+        width = len(self.words) + 1
+        return np.log10(1 + (counts - _DISCOUNT) / (_DISCOUNT * self.followers[values // width] * 10 ** self.single[values % width]))
+
     def add_pairs(self, values: np.ndarray, counts: np.ndarray) -> None:
         """Fill the second level from increasing values ``first * width + second`` and their counts."""
         width = len(self.words) + 1
-        first, second = values // width, values % width
-        share = (counts - _DISCOUNT) / self.counts[first]
-        left = np.maximum(1 - np.bincount(first, share, width), 1e-6)
-        probability = share + left[first] * 10 ** self.single[second]
-        self.left = np.log10(left).astype(np.float32)
+        probability = 10 ** (self.left[values // width] + self.single[values % width] + self.gains(values, counts))
         self.codes = np.clip(np.round(-np.log10(np.minimum(probability, 1)) / self.STEP), 0, 255).astype(np.uint8)
         self.pairs = PackedSequence(values, width * width)
 
-    def score(self, numbers: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log10 probability of each text by single words and by the model.
+    def score(self, numbers: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Log10 probability of each text by single words and by the model, and the places of bigrams not found.
 
         The tokens of the texts follow each other, each text from its place
-        in ``starts``.  Words outside the trie lack their own ``P(w)``.
+        in ``starts``.  Words outside the trie lack their own ``P(w)`` and
+        ``left(h)``, bigrams outside it what they add to these.
         """
         outside = len(self.words)
         before = np.concatenate([[outside], numbers[:-1]])
         before[starts] = outside
         single = np.append(self.single, 0.0)[numbers]
         scores = self.left[before] + single
+        missed = np.ones(len(numbers), bool)
+        missed[starts] = False
         known = np.flatnonzero((before < outside) & (numbers < outside))
         if self.pairs.size and len(known):
             at = self.pairs.find(before[known] * (outside + 1) + numbers[known])
             hit = at >= 0
             scores[known[hit]] = -self.STEP * self.codes[at[hit]]
-        return np.add.reduceat(single, starts), np.add.reduceat(scores, starts)
+            missed[known[hit]] = False
+        return np.add.reduceat(single, starts), np.add.reduceat(scores, starts), np.flatnonzero(missed)
+
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to a new folder on the shared storage, packed more tightly than a checkpoint."""
+    folder = f"{config.checkpoint_dir(rows.sparkSession)}/language-model-{uuid.uuid4().hex}"
+    rows.write.option("compression", "zstd").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
-def _counted(docs: DataFrame, tokens_of, value: str) -> DataFrame:
-    """``(value, n)`` over all texts: tasks add up what they hold before it is shuffled."""
+
+def _tallied(docs: DataFrame, tally: Callable[[np.ndarray], list[np.ndarray]], columns: list[str]) -> DataFrame:
+    """The rows that ``tally`` makes of the tokens of many texts at a time, each text closed by an end token."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, held = [], 0
 
         def flush() -> pa.RecordBatch:
-            values, counts = np.unique(np.concatenate(waiting), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], names=[value, "n"])
+            return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in tally(np.concatenate(waiting))], names=columns)
 
         for batch in batches:
             for data in byte_views(batch.column(0)):
-                waiting.append(tokens_of(np.concatenate([word_hashes(data), _END])))
+                waiting.append(np.concatenate([word_hashes(data), _END]))
                 held += len(waiting[-1])
                 if held >= _HELD:
                     yield flush()
@@ -150,7 +186,7 @@ def _counted(docs: DataFrame, tokens_of, value: str) -> DataFrame:
         if waiting:
             yield flush()
 
-    return docs.select("text").mapInArrow(count, f"{value} long, n long").groupBy(value).agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(count, ", ".join(f"{c} long" for c in columns))
 
 
 def _least_count(counts: DataFrame, capacity: int, least: int) -> int:
@@ -179,35 +215,76 @@ def language_scores(docs: DataFrame, training: DataFrame, most_words: int = 500_
     ``score`` is the model's log10 probability of the text.
     """
     spark = docs.sparkSession
-    counts = materialize(_counted(training, lambda tokens: tokens, "word"))
+    counts = materialize(_tallied(training, lambda tokens: list(np.unique(tokens, return_counts=True)), ["word", "n"])
+                         .groupBy("word").agg(F.sum("n").alias("n")))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    enough = _least_count(counts, most_words, 3)
-    words, sizes = _fetched(counts.where(F.col("n") >= enough), "word")
+    words, sizes = _fetched(counts.where(F.col("n") >= _least_count(counts, most_words, 1)), "word")
     trie = Trie(words.view(np.uint64), sizes, total, distinct)
     level = spark.sparkContext.broadcast(trie)
     width = len(words) + 1
 
-    def pairs_of(tokens: np.ndarray) -> np.ndarray:
-        numbers = level.value.numbers(tokens)
-        both = (numbers[:-1] < width - 1) & (numbers[1:] < width - 1)
-        return numbers[:-1][both] * width + numbers[1:][both]
+    def tally_pairs(tokens: np.ndarray) -> list[np.ndarray]:
+        codes, inner = level.value.codes_of(tokens), tokens[:-1] != _END
+        first, second = codes[:-1][inner], codes[1:][inner]
+        pairs = level.value.pair_codes(first, second)
+        numbered, n = np.unique(pairs[pairs >= 0], return_counts=True)
+        others, at, m = np.unique(pairs[pairs < 0], return_index=True, return_counts=True)
+        none = np.zeros(len(numbered), np.int64)
+        return [np.append(numbered, others), np.append(none, first[pairs < 0][at]), np.append(none, second[pairs < 0][at]), np.append(n, m)]
 
-    pairs = materialize(_counted(training, pairs_of, "pair").where("n >= 2"))
-    values, sizes = _fetched(pairs.where(F.col("n") >= _least_count(pairs, most_pairs, 2)), "pair")
+    # The words of a bigram are stored only if its code does not tell them.
+    pairs = _stored(_tallied(training, tally_pairs, ["pair", "first", "second", "n"]).groupBy("pair").agg(
+        F.max("first").alias("first"), F.max("second").alias("second"), F.sum("n").alias("n")))
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = level.value.codes_of(batch.column(0).to_numpy().view(np.uint64))
+            yield pa.RecordBatch.from_arrays([pa.array(codes), batch.column(1)], names=["code", "c"])
+
+    followers = pairs.groupBy(F.when(F.col("pair") < 0, F.col("first")).otherwise(F.expr(f"pair div {width}")).alias("code")).agg(
+        F.count(F.lit(1)).alias("followers"))
+    stats = _stored(counts.select("word", "n").mapInArrow(code, "code long, c long").join(followers, "code", "left").select(
+        "code", "c", F.coalesce("followers", F.lit(0)).alias("followers")))
+    inside = stats.where("code >= 0").select("code", "followers").toArrow()
+    trie.add_followers(inside["followers"].to_numpy()[np.argsort(inside["code"].to_numpy())])
+    followed = spark.sparkContext.broadcast(trie)
+
+    numbered = pairs.where("pair >= 0")
+    enough = _least_count(numbered, most_pairs, 1)
+    values, sizes = _fetched(numbered.where(F.col("n") >= enough), "pair")
     order = np.argsort(values)
     if len(values):
         trie.add_pairs(values[order], sizes[order])
     model = spark.sparkContext.broadcast(trie)
 
+    def gain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            gains = followed.value.gains(batch.column(0).to_numpy(), batch.column(1).to_numpy())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(gains)], names=["item", "gain"])
+
+    # What each word and bigram outside the trie adds to a text: known tokens, log10 c(w) + 1, and the rest of its score.
+    no, nothing = F.lit(0).alias("known"), F.lit(0.0).alias("single")
+    left = F.when(F.col("followers") > 0, F.log10(F.col("followers") * _DISCOUNT / F.col("c"))).otherwise(0.0)
+    rare_words = stats.where("code < 0").select(F.col("code").alias("item"), F.lit(1).alias("known"), F.log10(F.col("c") + 1.0).alias("single"), left.alias("gain"))
+    rare_pairs = numbered.where(F.col("n") < enough).select("pair", "n").mapInArrow(gain, "item long, gain double").select("item", no, nothing, "gain")
+    mixed_pairs = (pairs.where("pair < 0")
+                   .join(own_shuffle(stats.select(F.col("code").alias("first"), "followers")), "first")
+                   .join(own_shuffle(stats.select(F.col("code").alias("second"), "c")), "second")
+                   .select(F.col("pair").alias("item"), no, nothing, F.log10(
+                       1 + (F.col("n") - _DISCOUNT) / (F.col("followers") * _DISCOUNT) * F.lit(float(total + distinct + 1)) / (F.col("c") + 1)).alias("gain")))
+    outside = rare_words.union(rare_pairs).union(mixed_pairs)
+
     def described(ids: pa.Array, texts: list[np.ndarray]) -> pa.RecordBatch:
         trie = model.value
         sizes = np.array([len(t) for t in texts])
         starts, tokens = np.cumsum(sizes) - sizes, np.concatenate(texts)
-        numbers = trie.numbers(tokens)
-        inside = numbers < len(trie.words)
-        single, scores = trie.score(numbers, starts)
-        # The words outside the trie, once per text.
-        owner, word = np.repeat(np.arange(len(texts)), sizes)[~inside], tokens[~inside]
+        codes = trie.codes_of(tokens)
+        inside = codes >= 0
+        single, scores, missed = trie.score(np.where(inside, codes, len(trie.words)), starts)
+        # The words and bigrams outside the trie, once per text.
+        owners = np.repeat(np.arange(len(texts)), sizes)
+        owner = np.concatenate([owners[~inside], owners[missed]])
+        word = np.concatenate([codes[~inside], trie.pair_codes(codes[missed - 1], codes[missed])])
         order = np.lexsort((word, owner))
         owner, word = owner[order], word[order]
         new = np.ones(len(word), bool)
@@ -217,7 +294,7 @@ def language_scores(docs: DataFrame, training: DataFrame, most_words: int = 500_
         bounds = pa.array(np.searchsorted(owner[first], np.arange(len(texts) + 1)).astype(np.int32))
         return pa.RecordBatch.from_arrays(
             [ids, pa.array(sizes), pa.array(np.add.reduceat(inside.astype(np.int64), starts)), pa.array(single), pa.array(scores),
-             pa.ListArray.from_arrays(bounds, pa.array(word[first].view(np.int64))), pa.ListArray.from_arrays(bounds, pa.array(times))],
+             pa.ListArray.from_arrays(bounds, pa.array(word[first])), pa.ListArray.from_arrays(bounds, pa.array(times.astype(np.int32)))],
             names=["doc_id", "n_tokens", "n_known", "base_score", "score", "rare", "times"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,17 +309,16 @@ def language_scores(docs: DataFrame, training: DataFrame, most_words: int = 500_
             if waiting:
                 yield described(batch.column(0).slice(at), waiting)
 
-    scored = materialize(docs.select("doc_id", "text").mapInArrow(
-        score, "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>, times array<long>")
+    scored = _stored(docs.select("doc_id", "text").mapInArrow(
+        score, "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>, times array<int>")
         .withColumn("_row", F.monotonically_increasing_id()))
-    rare = scored.select("_row", F.explode(F.arrays_zip("rare", "times")).alias("r")).select(
-        "_row", F.col("r.rare").alias("word"), F.col("r.times").alias("times"))
-    seen = counts.where(F.col("n") < enough)
-    extra = rare.join(seen, "word").groupBy("_row").agg(
-        F.sum("times").alias("_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1.0)).alias("_more"))
-    n_rare = F.aggregate("times", F.lit(0).cast("bigint"), lambda a, b: a + b)
-    more = F.coalesce("_more", F.lit(0.0)) - n_rare * F.lit(trie.scale)
-    return scored.join(extra, "_row", "left").select(
+    held = scored.select("_row", F.explode(F.arrays_zip("rare", "times")).alias("r")).select(
+        "_row", F.col("r.rare").alias("item"), F.col("r.times").alias("times"))
+    extra = held.join(outside, "item").groupBy("_row").agg(
+        F.sum(F.col("times") * F.col("known")).alias("_known"), F.sum(F.col("times") * F.col("single")).alias("_single"),
+        F.sum(F.col("times") * F.col("gain")).alias("_gain"))
+    more = F.coalesce("_single", F.lit(0.0)) - (F.col("n_tokens") - F.col("n_known")) * F.lit(trie.scale)
+    return scored.drop("rare", "times").join(extra, "_row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"), (F.col("base_score") + more).alias("base_score"),
-        (F.col("score") + more).alias("score"))
+        (F.col("score") + more + F.coalesce("_gain", F.lit(0.0))).alias("score"))

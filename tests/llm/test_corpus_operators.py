@@ -181,18 +181,28 @@ def test_url_rules_and_templates(spark):
     assert {found[i].verdict for i in bad} == {"block"} and {found[i].verdict for i in fine} == {"allow"}
 
 
-def test_language_model_counts_and_beats_single_words(docs, rows):
+@pytest.mark.parametrize("most_words,most_pairs", [(50, 4_000_000), (50, 20), (500_000, 300), (500_000, 4_000_000)])
+def test_language_model_counts_and_beats_single_words(docs, rows, most_words, most_pairs):
     import math
     from collections import Counter
 
-    found = {r.doc_id: r for r in language_model.language_scores(docs, docs.where("doc_id % 3 > 0"), most_words=50).collect()}
+    found = {r.doc_id: r for r in language_model.language_scores(docs, docs.where("doc_id % 3 > 0"), most_words, most_pairs).collect()}
     tokens = {i: [*words(t), "\0"] for i, t, *_ in rows}
     counts = Counter(w for i, ws in tokens.items() if i % 3 for w in ws)
     scale = math.log10(sum(counts.values()) + len(counts) + 1)
     for i, ws in tokens.items():
         assert (found[i].n_tokens, found[i].n_known) == (len(ws), sum(w in counts for w in ws))
         assert found[i].base_score == pytest.approx(sum(math.log10(counts[w] + 1) - scale for w in ws))
-    assert all(r.score < 0 for r in found.values())
+    pairs = Counter(p for i, ws in tokens.items() if i % 3 for p in zip(ws, ws[1:]))
+    followers = Counter(h for h, _ in pairs)
+    for i, ws in tokens.items():
+        score = math.log10(counts[ws[0]] + 1) - scale
+        for h, w in zip(ws, ws[1:]):
+            single = (counts[w] + 1) / 10 ** scale
+            score += math.log10((max(pairs[h, w] - 0.75, 0) + 0.75 * followers[h] * single) / counts[h] if followers[h] else single)
+        # Bigrams in the trie are rounded to a byte.
+        assert found[i].score == pytest.approx(score, abs=0.032 * len(ws) + 1e-6)
+        assert found[i].score < 0
 
 
 def test_vector_groups(spark):
