@@ -6,13 +6,16 @@ fold into one repeated group.  Two streams are aligned: equal groups merge,
 and groups that only one of them has become optional.  A text that differs
 between the pages becomes a slot, one that stays the same belongs to the
 template.  Folding in all pages of a host gives its wrapper, a union-free
-expression over blocks.  Tasks infer wrappers of their own pages, and those
+expression over blocks.  A host may mix layouts: its pages with text in an
+``article`` element, in a ``main`` element and in neither have a wrapper each.
+Tasks infer wrappers of their own pages, and those
 are aligned with each other in the same way, so all pages count and no host
 is gathered in one place.
 
 The main text is what fills the slots of the article: of the ``article`` or
-``main`` element if the wrapper has one with text, else of all groups that are
-neither template text nor mostly links.  Elements that hold menus, headers,
+``main`` element if the page has one with text, else of all groups that are
+not mostly links.  Template texts never count, unless they are most of such an
+element: then they come from copies of one page.  Elements that hold menus, headers,
 footers, sidebars, notices, adverts, forms, comments or code never count.
 
 Character references are decoded; white space within a block becomes one space
@@ -119,6 +122,12 @@ def blocks(page: str) -> list[tuple[str, str, int]]:
     return [(re.sub("/+", "/", path).strip("/"), text, n) for path, text, n in found]
 
 
+def layout_of(found: list[tuple[str, str, int]]) -> str:
+    """The element that holds a page's article, or an empty string."""
+    paths = [f"/{name}/" for name, _, _ in found if "!" not in name]
+    return next((element for element in ("article", "main") if any(f"/{element}/" in path for path in paths)), "")
+
+
 class Wrapper:
     """Groups of blocks in page order: ``[names, pages, optional, repeated, text or None, characters, link characters]``."""
 
@@ -163,28 +172,27 @@ class Wrapper:
                 groups += [[*g[:2], True, *g[3:]] for g in self.groups[a:b] + other.groups[c:d]]
         return Wrapper(groups, self.pages + other.pages)
 
-    def main_blocks(self) -> tuple[str | None, set[str], set[str]]:
-        """The article's element if there is one, the template's own texts, and the names of link lists."""
-        open_groups = [g for g in self.groups if "!" not in g[0]]
-        for element in ("article", "main"):
-            if any(element in name.split("/") for g in open_groups for name in g[0].split("|")):
-                return element, set(), set()
-        fixed = {g[4] for g in open_groups if g[4] and g[1] >= 3 and g[1] > self.pages // 2}
+    def template(self, element: str) -> tuple[set[str], set[str]]:
+        """The template's own texts and the names of link lists, inside ``element`` if there is one."""
+        groups = [g for g in self.groups if "!" not in g[0] and (not element or element in re.split("[/|]", g[0]))]
+        fixed = {g[4] for g in groups if g[4] and g[1] >= 3 and g[1] > self.pages // 2}
         # Pages that are all alike tell nothing about the template.
-        fixed = fixed if any(g[4] is None and not g[3] or g[3] for g in open_groups) else set()
-        lists = {n for g in open_groups if g[6] > 0.6 * g[5] for n in g[0].split("|")}
-        return None, fixed, lists - {n for g in open_groups if g[6] <= 0.6 * g[5] for n in g[0].split("|")}
+        fixed = fixed if any(g[4] is None for g in groups) else set()
+        lists = {n for g in groups if g[6] > 0.6 * g[5] for n in g[0].split("|")}
+        return fixed, lists - {n for g in groups if g[6] <= 0.6 * g[5] for n in g[0].split("|")}
 
 
-def main_text(page: str, wrapper: Wrapper) -> str:
+def main_text(found: list[tuple[str, str, int]], element: str, fixed: set[str], lists: set[str]) -> str:
     """The text of a page's blocks that belong to the article."""
-    element, fixed, lists = wrapper.main_blocks()
-    found = [(name.split("/"), name, text) for name, text, _ in blocks(page) if "!" not in name]
-    inside = [text for path, _, text in found if element in path]
-    return " ".join(inside or [text for _, name, text in found if text not in fixed and name not in lists])
+    found = [(name, text) for name, text, _ in found if "!" not in name]
+    if not element:
+        return " ".join(text for name, text in found if text not in fixed and name not in lists)
+    inside = [text for name, text in found if element in name.split("/")]
+    own = [text for text in inside if text not in fixed]
+    return " ".join(own if 2 * sum(map(len, own)) > sum(map(len, inside)) else inside)
 
 
-_WRAPPERS = "host string, part int, pages long, groups string"
+_WRAPPERS = "host string, layout string, part int, pages long, groups string"
 
 
 def _merged(wrappers: Iterator[Wrapper]) -> Wrapper:
@@ -195,29 +203,35 @@ def _merged(wrappers: Iterator[Wrapper]) -> Wrapper:
 
 
 def host_wrappers(pages: DataFrame, parts: int = 64) -> DataFrame:
-    """``(host, wrapper)``: the wrapper of every host of ``pages`` (``host``, ``html``)."""
+    """``(host, wrappers)``: the wrapper of each layout, for every host of ``pages`` (``host``, ``html``)."""
     def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[str, Wrapper] = {}
+        found: dict[tuple[str, str], Wrapper] = {}
+        seen: set[tuple[str, int]] = set()
         part = 0
         for batch in batches:
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                own = Wrapper.of_page(blocks(page or ""))
-                found[host] = found[host].aligned(own) if host in found else own
+                # Copies of a page would pass its article off as template text.
+                if (host, hash(page)) in seen:
+                    continue
+                seen.add((host, hash(page)))
+                texts = blocks(page or "")
+                key, own = (host, layout_of(texts)), Wrapper.of_page(texts)
+                found[key] = found[key].aligned(own) if key in found else own
                 part = (part * 31 + len(page or "")) % parts
         yield pa.RecordBatch.from_arrays(
-            [pa.array(list(found), pa.string()), pa.array([part] * len(found), pa.int32()),
+            [pa.array([h for h, _ in found], pa.string()), pa.array([k for _, k in found], pa.string()), pa.array([part] * len(found), pa.int32()),
              pa.array([w.pages for w in found.values()], pa.int64()),
-             pa.array([json.dumps(w.groups) for w in found.values()], pa.string())], names=["host", "part", "pages", "groups"])
+             pa.array([json.dumps(w.groups) for w in found.values()], pa.string())], names=["host", "layout", "part", "pages", "groups"])
 
     def merge(table: pa.Table) -> pa.Table:
         table = table.sort_by([("pages", "descending"), ("groups", "ascending")])
         whole = _merged(Wrapper(json.loads(g), n) for g, n in zip(table["groups"].to_pylist(), table["pages"].to_pylist()))
-        return pa.table({"host": table["host"][:1], "part": pa.array([0], pa.int32()),
+        return pa.table({"host": table["host"][:1], "layout": table["layout"][:1], "part": pa.array([0], pa.int32()),
                          "pages": pa.array([whole.pages], pa.int64()), "groups": [json.dumps(whole.groups)]})
 
     own = pages.select("host", "html").mapInArrow(infer, _WRAPPERS)
-    merged = own.groupBy("host", "part").applyInArrow(merge, _WRAPPERS).groupBy("host").applyInArrow(merge, _WRAPPERS)
-    return merged.select("host", "pages", "groups")
+    merged = own.groupBy("host", "layout", "part").applyInArrow(merge, _WRAPPERS).groupBy("host", "layout").applyInArrow(merge, _WRAPPERS)
+    return merged.groupBy("host").agg(F.collect_list(F.struct("layout", "pages", "groups")).alias("wrappers"))
 
 
 def extracted(pages: DataFrame) -> DataFrame:
@@ -227,17 +241,22 @@ def extracted(pages: DataFrame) -> DataFrame:
     few = wrappers.count() <= 20_000
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, Wrapper] = {}
+        known: dict[str, dict[str, tuple[set[str], set[str]]]] = {}
         for batch in batches:
             texts = []
-            for host, page, groups in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4))):
+            for at, (host, page) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())):
                 if host not in known:
-                    known = {host: Wrapper(json.loads(groups))} if len(known) > 1000 else known | {host: Wrapper(json.loads(groups))}
-                texts.append(main_text(page or "", known[host]))
+                    if len(known) > 1000:
+                        known.clear()
+                    known[host] = {w["layout"]: Wrapper(json.loads(w["groups"]), w["pages"]).template(w["layout"])
+                                   for w in batch.column(4)[at].as_py()}
+                found = blocks(page or "")
+                layout = layout_of(found)
+                texts.append(main_text(found, layout, *known[host][layout]))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()),
                                               pa.array([len(t) for t in texts], pa.int64())],
                                              names=["page_id", "url", "text", "n_chars"])
 
     joined = pages.join(F.broadcast(wrappers) if few else wrappers, "host")
-    return joined.select("page_id", "url", "host", "html", "groups").mapInArrow(
+    return joined.select("page_id", "url", "host", "html", "wrappers").mapInArrow(
         extract, "page_id long, url string, text string, n_chars long")

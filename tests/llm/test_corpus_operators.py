@@ -237,6 +237,19 @@ def test_main_text_of_varied_pages(spark):
     assert found[14].text == "Title 4 Text 4. More 4." and found[14].n_chars == 23
 
 
+def test_main_text_of_a_host_with_two_layouts(spark):
+    notice = "<div class=hinweis>Alle Angaben ohne Gewähr.</div>"
+    rows = [(i, f"<div><a href=/>Home</a></div><article><h1>Title {i}</h1>{notice}<p>A longer text of page {i}.</p></article>") for i in range(9)]
+    rows += [(i, f"<div>Menu</div><div class=c><h2>Title {i}</h2><p>Text {i}.</p></div><span>All rights reserved.</span>") for i in range(10, 15)]
+    # Copies of one page are not a template.
+    rows += [(i, "<article><h1>Same</h1><h2>Part</h2><p>The same text.</p></article>") for i in range(20, 24)]
+    pages = spark.createDataFrame([(i, f"http://{'b' if i < 20 else 'c'}.org/{i}", p) for i, p in rows], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in main_text.extracted(pages).collect()}
+    assert [found[i] for i in range(9)] == [f"Title {i} A longer text of page {i}." for i in range(9)]
+    assert [found[i] for i in range(10, 15)] == [f"Title {i} Text {i}." for i in range(10, 15)]
+    assert {found[i] for i in range(20, 24)} == {"Same Part The same text."}
+
+
 @pytest.mark.parametrize("operator", [
     lambda d, s: shingle_join.jaccard_groups(d), lambda d, s: mixing.mix_plan(d, mixing.cyclic_weights(d)),
     lambda d, s: sharding.shard_places(d, 8, f"{s}/map"), lambda d, s: language_model.language_scores(d, d),
