@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from amity import config
 from amity.llm import (
     decontamination,
+    filter_audit,
     language_model,
     main_text,
     mixing,
+    piece_tokens,
     quality,
     sharding,
     shingle_join,
@@ -112,3 +114,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     scores = language_model.language_scores(docs, docs.where(_remainder(7) != 2))
     return scores.withColumn("held_out", _remainder(7) == 2)
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order and at every step."""
+    counts = filter_audit.failure_counts(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    return filter_audit.order_report(counts)
+
+
+def encoded_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(doc_id, n_tokens, ids_sha256, decoded_sha256)``: digests of every document's SentencePiece ids and of the text they give."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return piece_tokens.piece_tokens(_table(spark, data_dir, "documents"), model).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
