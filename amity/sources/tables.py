@@ -1,4 +1,4 @@
-"""Declared schemas and readers for the five input tables.
+"""Declared schemas and readers for the six input tables.
 
 Schemas are declared, never inferred, so a job reads exactly the columns it
 names and a drifted file fails loudly instead of silently changing types.
@@ -43,12 +43,19 @@ LANDING_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+PLACES = T.StructType([
+    T.StructField("place_id", T.LongType()),
+    T.StructField("city", T.StringType()),
+    T.StructField("state", T.StringType()),
+])
+
 SCHEMAS = {
     "member_links": MEMBER_LINKS,
     "member_profiles": MEMBER_PROFILES,
     "review_records": REVIEW_RECORDS,
     "business_listings": BUSINESS_LISTINGS,
     "landing_lines": LANDING_LINES,
+    "places": PLACES,
 }
 
 
@@ -79,3 +86,7 @@ def business_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landing_lines")
+
+
+def places(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "places")

@@ -8,7 +8,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-TABLES = ["member_links", "member_profiles", "review_records", "business_listings", "landing_lines"]
+TABLES = ["member_links", "member_profiles", "review_records", "business_listings", "landing_lines", "places"]
 
 ARROW_SCHEMAS = {
     "member_links": pa.schema([("user_id", pa.int64()), ("friends", pa.list_(pa.int64()))]),
@@ -19,6 +19,7 @@ ARROW_SCHEMAS = {
     "business_listings": pa.schema([("business_id", pa.string()), ("address", pa.string()),
                                     ("categories", pa.string())]),
     "landing_lines": pa.schema([("line_id", pa.int64()), ("feed", pa.string()), ("line", pa.string())]),
+    "places": pa.schema([("place_id", pa.int64()), ("city", pa.string()), ("state", pa.string())]),
 }
 
 
@@ -50,7 +51,7 @@ def same_rows(actual: list[tuple], expected: list[tuple]) -> bool:
 def write_tables(folder: str, **tables: list[tuple]) -> str:
     """Write small tables, given as row tuples, as single Parquet files ``<folder>/<name>.parquet``.
 
-    Tables not given are written empty, so every job finds all five.
+    Tables not given are written empty, so every job finds all six.
     """
     for name, schema in ARROW_SCHEMAS.items():
         rows = tables.get(name, [])
