@@ -110,10 +110,10 @@ ORDER BY t.mutual_count DESC, t.user1, t.user2
 """
 
 
-def _top_pairs(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
+def _top_pairs(spark: SparkSession, data_dir: str, k: int, counts: DataFrame | None = None) -> DataFrame:
     order = [F.desc("mutual_count"), F.asc("user1"), F.asc("user2")]
     # The k pairs are kept (k rows), so the count is computed once for both uses below.
-    top = materialize(top_k(_counts(spark, data_dir), order, k))
+    top = materialize(top_k(counts or _counts(spark, data_dir), order, k))
     # Only the 2k profile ids of the top pairs are looked up: the profiles are
     # semi-joined to the k pairs (a side bounded by k) before choosing a row.
     ids = top.select(F.explode(F.array("user1", "user2")).alias("user_id"))
@@ -285,9 +285,12 @@ SELECT '(' || user1 || ',' || user2 || ')' || chr(9) || mutual_count AS line FRO
 """
 
 
-def mutual_friend_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(user1,user2)<TAB>count`` per pair with mutual friends, written as a text folder."""
-    lines = _counts(spark, data_dir).select(
+def mutual_friend_report(spark: SparkSession, data_dir: str, counts: DataFrame | None = None) -> DataFrame:
+    """``(user1,user2)<TAB>count`` per pair with mutual friends, written as a text folder.
+
+    ``counts`` are the pairs' mutual-friend counts, if they are known already.
+    """
+    lines = (counts or _counts(spark, data_dir)).select(
         F.format_string("(%d,%d)\t%d", "user1", "user2", "mutual_count").alias("line"))
     return write_lines(lines, config.output_dir(spark, "mutual_friend_report"))
 
@@ -494,13 +497,14 @@ def _details(suffix: str):
     return F.concat(text("first_name"), F.lit(" "), text("last_name"), F.lit(", "), text("address"))
 
 
-def top_pairs_report(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+def top_pairs_report(spark: SparkSession, data_dir: str, k: int = 20, counts: DataFrame | None = None) -> DataFrame:
     """The top pairs as printed lines, written in rank order as a text folder.
 
     Template: ``count: C (A,B)    user1: A  details :L1  user2: B   details : L2``
     with L = ``first last, address`` and ``null`` for anything missing.
+    ``counts`` are the pairs' mutual-friend counts, if they are known already.
     """
-    rows = _top_pairs(spark, data_dir, k).select(
+    rows = _top_pairs(spark, data_dir, k, counts).select(
         "rank",
         F.concat(F.lit("count: "), F.col("mutual_count").cast("string"),
                  F.lit(" ("), F.col("user1").cast("string"), F.lit(","), F.col("user2").cast("string"),

@@ -7,6 +7,8 @@ apart, with their reason, instead of failing the job.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from amity.sources import landing as ld
 
 
 def _lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    return (spark.read.text(path)
+    # Only line feeds end a line: a carriage return before one is part of the delivered text.
+    return (spark.read.text(path, lineSep="\n")
             .select(F.monotonically_increasing_id().alias("line_id"), F.lit(feed).alias("feed"),
                     F.col("value").alias("line")))
 
@@ -44,3 +47,13 @@ def load_reviews_text(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
 def load_listings_text(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """``business::address::categories`` lines -> (listings, rejected lines)."""
     return _load(spark, path, "listings")
+
+
+def delivery_lines(spark: SparkSession, **paths: str) -> DataFrame:
+    """``(line_id, feed, line)`` of a delivery in text files, one file or folder for each feed given by name.
+
+    The lines are those of a landing table; ids are unique over all feeds.
+    """
+    feeds = [_lines(spark, path, feed).drop("line_id") for feed, path in paths.items()]
+    lines = reduce(DataFrame.unionByName, feeds)
+    return lines.select(F.monotonically_increasing_id().alias("line_id"), "feed", "line")
