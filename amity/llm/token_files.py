@@ -18,6 +18,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +49,8 @@ class Encoder:
     tokenizers, are encoded whole.
     """
 
-    KEPT, LONGEST = 1_000_000, 48
+    # Words kept, up to so many characters each, and new words encoded in one call.
+    KEPT, LONGEST, SLICE = 1_000_000, 48, 10_000
     INSIDE_RUN = re.compile(r" (?<=\s )(?:\s|\Z)")
 
     def __init__(self, definition: str):
@@ -60,27 +62,57 @@ class Encoder:
         split = told.get("pre_tokenizer") or {}
         self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
                         and not split.get("add_prefix_space") and not told.get("normalizer") and not told.get("truncation"))
-        self.whole = ["  "] + [t["content"] for t in told.get("added_tokens", [])]
+        self.special = [t["content"] for t in told.get("added_tokens", [])]
+        # Ids of tokens that begin with a space, which a byte-level vocabulary writes as this letter.
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.opens = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.opens[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
         self.words: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word with a space before it, found in one text of all of them."""
+        text = " " + " ".join(words)
+        if any(s in text for s in self.special):
+            return self._ids([" " + w for w in words])
+        ids = np.frombuffer(self._ids([text])[0], "<u4")
+        data, starts = ids.tobytes(), (4 * np.flatnonzero(self.opens[ids])).tolist()
+        return [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])]
+
+    def _learn(self, new: set[str]) -> dict[str, bytes]:
+        """The ids of new words, a slice at a time, so that few results are held at once."""
+        # White space at the end of a word would run into the next one.
+        single = [w for w in new if not w or w[0].isspace() or w[-1].isspace()]
+        found = {}
+        for words, encode in ((single, lambda part: self._ids([" " + w for w in part])), (list(new.difference(single)), self._word_ids)):
+            for at in range(0, len(words), self.SLICE):
+                found.update(zip(words[at:at + self.SLICE], encode(words[at:at + self.SLICE]), strict=True))
+        return found
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
-        whole = [not self.by_word or any(w in t for w in self.whole) or bool(self.INSIDE_RUN.search(t)) for t in texts]
-        # Every part but the first stands for itself with a space before it.
-        parts = [[] if w else (" " + t if t else "").split(" ")[1:] for t, w in zip(texts, whole)]
+        # Every part of a text but the first stands for itself with a space before it.
+        firsts, rests = [], []
+        for text in texts:
+            whole = (not self.by_word or "  " in text or any(s in text for s in self.special) or self.INSIDE_RUN.search(text))
+            first, *rest = [text] if whole else text.split(" ")
+            firsts.append(first)
+            rests.append(rest)
         if len(self.words) > self.KEPT:
             self.words.clear()
-        new = set().union(*(p[1:] for p in parts)) - self.words.keys()
-        new = list(new)
-        ids = dict(zip(new, self._ids([" " + w for w in new])))
+        ids = self._learn(set().union(*rests) - self.words.keys())
         self.words.update((w, i) for w, i in ids.items() if len(w) <= self.LONGEST)
-        known = self.words if all(len(w) <= self.LONGEST for w in new) else self.words | ids
-        first = iter(self._ids([t if w else p[0] if p else "" for t, p, w in zip(texts, parts, whole)]))
-        return [next(first) + b"".join([known[w] for w in p[1:]]) for p in parts]
+        known = self.words if all(len(w) <= self.LONGEST for w in ids) else self.words | ids
+        return [first + b"".join(map(known.__getitem__, rest)) for first, rest in zip(self._ids(firsts), rests)]
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> Encoder:
+    """This process's encoder, which goes on from one task to the next."""
+    return Encoder(definition)
 
 
 def _batches(texts: list[str | None], most: int = 2_000_000) -> Iterator[list[str]]:
@@ -107,7 +139,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, path: str) -
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, start = Encoder(definition.value), 0
+        encoder, start = _encoder(definition.value), 0
         for batch in batches:
             at = 0
             for texts in _batches(batch.column(1).to_pylist()):
