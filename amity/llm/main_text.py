@@ -14,13 +14,14 @@ is gathered in one place.
 
 The main text is what fills the slots of the article: of the ``article`` or
 ``main`` element if the page has one with text, else of all groups that are
-not mostly links.  Template texts never count, unless they are most of such an
-element: then they come from copies of one page.  Elements that hold menus, headers,
+not mostly links.  Template texts never count, but for headings of such an
+element, and unless they are most of it: then they come from copies of one page.  Elements that hold menus, headers,
 footers, sidebars, notices, adverts, forms, comments or code never count.
 
 Character references are decoded; white space within a block becomes one space
 and blocks are joined by one space.  A missing or empty page has an empty text.
-A page whose URL has no host shares the wrapper of all such pages.
+A page whose URL has no host shares the wrapper of all such pages.  Very long pages
+are read whole, and repeated rows get equal texts.
 """
 
 from __future__ import annotations
@@ -44,7 +45,8 @@ _TOKEN = re.compile(
 _TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)")
 _ROLE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _HIDDEN = re.compile(r"\s(?:hidden(?=[\s>/=])|aria-hidden\s*=\s*[\"']?true)|display\s*:\s*none", re.I)
-_WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
+_WORD = re.compile(r"[a-z]+|[A-Z]+(?![a-z])|[A-Z][a-z]*")
+_HEADING = re.compile(r"(?:^|/)h[1-6](?:/|$)")
 
 # Elements that do not interrupt a line of text.
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
@@ -53,13 +55,29 @@ _EMPTY = set("area base br col embed hr img input link meta param source track w
 # Elements that a sibling of the same kind closes.
 _CLOSED_BY_NEXT = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 _BESIDE = set("nav footer aside form button dialog menu head".split())
-# Names, as words of a class, an id or a role, of parts that are not the article.
+# Elements that a name alone never takes away: the page, its article and the lines of its text.
+_OF_TEXT = set("html body main article h1 h2 h3 h4 h5 h6 p".split())
+# What a class, an id or a role calls parts that are not the article.
 _BESIDE_NAMES = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies copyright disqus footer gdpr login menu modal nav navbar navigation newsletter notice "
     "notices overlay pager pagination popup promo related replies reply search share sharing sidebar signup skip social "
     "sponsor sponsored subscribe toolbar widget".split())
 
+# Words after such a name that say where or what kind of box it is.
+_BOX_WORDS = set("area bar block body bottom box col column container content group holder inner item items left link links list main outer "
+                 "panel right row section slot top unit wrap wrapper".split())
+# Words before it that only tell of such a part elsewhere.
+_TOLD_WORDS = set("has hide is no not show with without".split())
+
+
+def _beside_name(name: str) -> bool:
+    """Whether one class, id or role names a part beside the article: ``cookie-notice`` or ``navLeft``, not ``no-sidebar``."""
+    words = [w.lower() for w in _WORD.findall(name)]
+    while len(words) > 1 and words[-1] in _BOX_WORDS:
+        words.pop()
+    return bool(words) and words[-1] in _BESIDE_NAMES and words[0] not in _TOLD_WORDS
+
 
 def blocks(page: str) -> list[tuple[str, str, int]]:
     """``(open elements, text, characters in links)`` of each text block of a page, in order."""
@@ -106,8 +124,8 @@ def blocks(page: str) -> list[tuple[str, str, int]]:
                 while open_.pop()[0] != name:
                     pass
             continue
-        names = {w.lower() for m in _ROLE.finditer(token[0]) for w in _WORD.findall(m[1] or m[2] or m[3] or "")}
-        beside = name in _BESIDE or names & _BESIDE_NAMES or _HIDDEN.search(token[0])
+        names = {w for m in _ROLE.finditer(token[0]) for w in (m[1] or m[2] or m[3] or "").split()}
+        beside = name in _BESIDE or (name not in _OF_TEXT and any(map(_beside_name, names))) or _HIDDEN.search(token[0])
         if name in _INLINE and not beside:
             open_.append((name, ""))
             continue
@@ -170,7 +188,26 @@ class Wrapper:
                            for x, y in zip(self.groups[a:b], other.groups[c:d])]
             else:
                 groups += [[*g[:2], True, *g[3:]] for g in self.groups[a:b] + other.groups[c:d]]
-        return Wrapper(groups, self.pages + other.pages)
+        return Wrapper(self.folded(groups), self.pages + other.pages)
+
+    @staticmethod
+    def folded(groups: list[list]) -> list[list]:
+        """Each stretch of optional groups with every name once, as a repeated group.
+
+        A text found on three pages or more stays a group of its own.
+        """
+        found, near = [], {}
+        for group in groups:
+            if not group[2]:
+                near = {}
+            elif group[4] is None or group[1] < 3:
+                if group[0] in near:
+                    known = near[group[0]]
+                    known[1:] = [known[1] + group[1], True, True, None, known[5] + group[5], known[6] + group[6]]
+                    continue
+                near[group[0]] = group
+            found.append(group)
+        return found
 
     def template(self, element: str) -> tuple[set[str], set[str]]:
         """The template's own texts and the names of link lists, inside ``element`` if there is one."""
@@ -188,7 +225,7 @@ def main_text(found: list[tuple[str, str, int]], element: str, fixed: set[str],
     if not element:
         return " ".join(text for name, text in found if text not in fixed and name not in lists)
     inside = [text for name, text in found if element in name.split("/")]
-    own = [text for text in inside if text not in fixed]
+    own = [text for name, text in found if element in name.split("/") and (text not in fixed or _HEADING.search(name))]
     return " ".join(own if 2 * sum(map(len, own)) > sum(map(len, inside)) else inside)
 
 
