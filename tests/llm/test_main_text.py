@@ -28,9 +28,9 @@ def test_parts_beside_the_article_are_dropped(name):
 
 
 def test_headings_stay_and_template_texts_go(spark):
-    rows = [(i, f"http://a.org/{i}", f"<article><h2>Abstract</h2><p>A text on matter {i}.</p><p>Subscribe now.</p></article>", "x") for i in range(9)]
+    rows = [(i, f"http://a.org/{i}", f"<article><h2>Abstract</h2><p>A text on matter {i}.</p><div>Subscribe now.</div></article>", "x") for i in range(9)]
     found = main_text.extracted(spark.createDataFrame(rows + rows[:1], PAGES)).collect()
-    # The second paragraph is the same on all pages; only the wrapper can tell that.
+    # The last block is the same on all pages; only the wrapper can tell that.
     assert sorted(r.text for r in found) == sorted(f"Abstract A text on matter {i}." for i in [0, *range(9)])
 
 
