@@ -18,24 +18,41 @@ def replace_table(df: DataFrame, name: str, bucket_by: str | None = None, bucket
     """Write ``df`` as table ``name``, replacing any earlier copy, and return the table.
 
     The rows go to a new folder of their own under a temporary name; only
-    when they are complete does ``name`` point to them.  A run that stops in
-    the middle leaves the old table readable, and files left by an earlier
-    session, which this session's catalog may not know, are never in the
-    way.  ``df`` may read the table it replaces.  ``bucket_by`` stores the
+    when they are complete is ``name`` pointed to them, in one step of the
+    catalog.  A run that stops anywhere leaves the old or the new table
+    readable, and files left by an earlier session, which this session's
+    catalog may not know, are never in the way.  Only if the columns or the
+    buckets differ from before is the old table dropped first.  ``df`` may read the table it replaces.  ``bucket_by`` stores the
     rows hashed on a key so that later joins and aggregations on it skip the
     shuffle.
     """
     spark = df.sparkSession
     version = uuid.uuid4().hex
-    writer = df.write.format("parquet").option("path", f"{config.tables_dir(spark, name)}/{version}")
+    path = f"{config.tables_dir(spark, name)}/{version}"
+    writer = df.write.format("parquet").option("path", path)
     if bucket_by:
         writer = writer.bucketBy(buckets or _default_buckets(spark), bucket_by).sortBy(bucket_by)
     writer.saveAsTable(f"{name}_{version}")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"ALTER TABLE {name}_{version} RENAME TO {name}")
+    if _layout(spark, name) == _layout(spark, f"{name}_{version}"):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+        # The table's files are its own; dropping the temporary name leaves them.
+        spark.sql(f"DROP TABLE {name}_{version}")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"ALTER TABLE {name}_{version} RENAME TO {name}")
     return spark.table(name)
 
 
+def _layout(spark: SparkSession, name: str) -> list | None:
+    """Columns and buckets of a table, or None if the catalog does not know it."""
+    if not spark.catalog.tableExists(name):
+        return None
+    told = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    buckets = [tuple(r) for r in told if r["col_name"] in ("Num Buckets", "Bucket Columns", "Sort Columns")]
+    return [spark.table(name).dtypes, buckets]
+
+
 def append_new_keys(df: DataFrame, name: str, key: str) -> DataFrame:
     """Insert the rows of ``df`` whose ``key`` the table does not hold yet.
 

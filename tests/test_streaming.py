@@ -96,6 +96,28 @@ def test_friend_list_merge_stream(spark, root, tmp_path):
     assert sorted(got) == sorted(expected)
 
 
+@pytest.mark.parametrize("order,reverse", [([[0, 1], [2, 3], []], False), ([[3], [1, 0, 2]], True)])
+def test_mutual_counts_stream(spark, root, tmp_path, order, reverse):
+    data = f"{root}/sf0.001"
+    stream, drop = staged(tmp_path, f"{data}/member_links.parquet", parts=4, reverse=reverse)
+    key = io.job_key(spark, "mutual_counts_test", stream)
+    before = {}
+    for files in order:
+        drop(files)
+        now = {r[:2]: r[2] for r in rows_of(jobs.mutual_counts_stream(spark, stream, key, max_files_per_trigger=1, compact_every=2))}
+        assert all(now[pair] >= count for pair, count in before.items())
+        before = now
+    assert before == {r[:2]: r[2] for r in rows_of(friends.mutual_friend_counts(spark, data))}
+
+
+def test_new_links_touch_few_pairs(spark):
+    """A member of a ring of friends lists one more id: only its pairs with members who list it too are counted again."""
+    ring = [(i, (i + step) % 50) for i in range(50) for step in (1, 49)] + [(1, 99)]
+    new = spark.createDataFrame([(2, 99)], "user_id long, friend_id long")
+    links = spark.createDataFrame(ring + [(2, 99)], "user_id long, friend_id long")
+    assert rows_of(jobs.touched_pairs(new, links)) == [(1, 2)]
+
+
 def test_landing_ingest_stream(spark, root, tmp_path):
     data = f"{root}/sf0.01"
     stream, drop = staged(tmp_path, f"{data}/landing_lines.parquet", parts=3)

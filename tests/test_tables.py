@@ -22,6 +22,33 @@ def test_replace_after_the_catalog_lost_the_table(spark):
     assert replace_table(spark.table("amity_test_replaced").limit(2), "amity_test_replaced").count() == 2
 
 
+def test_a_stop_between_any_two_steps_leaves_a_readable_table(spark, monkeypatch):
+    name = "amity_test_switched"
+    replace_table(spark.range(3), name)
+    held = spark.table(name)
+    run = type(spark).sql
+    for stop_at in range(1, 9):
+        calls = []
+
+        def stopping(session, statement, *args, **kwargs):
+            calls.append(statement)
+            if len(calls) == stop_at:
+                raise InterruptedError(statement)
+            return run(session, statement, *args, **kwargs)
+
+        monkeypatch.setattr(type(spark), "sql", stopping)
+        try:
+            replace_table(spark.range(5), name)
+            done = True
+        except InterruptedError:
+            done = False
+        monkeypatch.setattr(type(spark), "sql", run)
+        assert spark.table(name).count() in (3, 5)
+        if done:
+            break
+    assert done and spark.table(name).count() == 5 and held.count() in (3, 5)
+
+
 def test_append_finds_the_files_of_an_earlier_session(spark):
     first = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b")], "k int, v string")
     assert append_new_keys(first, "amity_test_appended", "k").count() == 2
