@@ -2,46 +2,48 @@
 
 Words and one end token per document are counted over all training texts.
 The model interpolates bigrams with single words by absolute discounting:
-``P(w | h) = max(c(h w) - d, 0) / c(h) + left(h) P(w)`` with
-``P(w) = (c(w) + 1) / (N + V + 1)``, where ``left(h)`` is what the bigrams
-of h leave: ``d`` times their number over ``c(h)``.
-
-The first level of the trie holds the frequent words.  The second holds the
-frequent bigrams: the words that follow h, each offset by h times the number
-of words, form one increasing sequence over all h.  Its low bits are packed,
-its high bits are kept as the starts of equal ranges, and the smoothed
-probabilities are quantised to a byte.  A bigram is looked up by the successor
-of its value inside its range.  The trie has a fixed capacity; the counts
-that a word and a bigram need to enter it follow from the counts of the whole
-corpus.
-
-All other words and bigrams are counted exactly as well and stored in tables
-that grow with the corpus.  What they add to a text's score is joined to the
-texts that hold them.  So no count is lost, and what is sent to the tasks does
-not grow with the corpus.  A missing or empty text is a lone end token.
+``P(w | h) = (c(h w) - d) / c(h) + left(h) P(w)``, without the first part for
+unseen bigrams, with ``P(w) = (c(w) + 1) / (N + V + 1)`` and with ``left(h)`` for what the
+bigrams of h leave: ``d`` times their number over ``c(h)``.
+
+The trie is split by context word into parts of about equal size, whose number
+grows with the corpus; no count is left out at any size.  Texts are read in batches of a
+million words.  A batch sends each part one row: the words and bigrams of that
+part that it holds, each once, with their counts in training texts.  The part
+adds up the rows of all batches, builds its trie, and answers every row with the
+counts of its words and a byte for each bigram.  The answers go back to the
+batch, which adds up the scores of its texts.
+
+The first level of a part holds its words in order.  The second holds the
+words that follow each, offset by the number of their context, as one
+increasing sequence: low bits packed, high bits kept as the starts of equal
+ranges.  A bigram is found by searching its range for the successor of its
+value; its discounted probability is quantised to a byte.
+
+A missing or empty text is a lone end token.  Very long texts are scored whole, in a batch
+of their own if need be, and every row for itself, whatever its ``doc_id``.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from amity import config
 from amity.llm.words import byte_views, mix, word_hashes
-from amity.operators.joins import own_shuffle
-from amity.sinks.tables import materialize
 
 _END = mix(np.array([1 << 40]))
 _DISCOUNT = 0.75
-# Set in the codes of words and bigrams that are not numbered by the trie.
-_OUTSIDE = np.uint64(1 << 63)
-# Tokens that a task holds before it adds them up, or scores them together.
-_HELD, _SCORED = 2_000_000, 300_000
+# Log10 of a probability per step of its byte; 0 stands for an unseen bigram.
+_STEP = 12 / 254
+_FOLLOWER_BITS = 32
 
 
 class PackedSequence:
@@ -85,240 +87,193 @@ class PackedSequence:
         return np.where(inside, low, -1)
 
 
-class Trie:
-    """The frequent words with their counts, and the frequent bigrams with quantised log probabilities."""
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, with the sum of their counts; keys never counted are left out."""
+    seen = counts > 0
+    keys, counts = keys[seen], counts[seen].astype(np.int64)
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
-    STEP = 16 / 255
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, total: int, distinct: int):
-        order = np.argsort(words)
-        self.words, self.counts = words[order], counts[order].astype(np.int64)
-        self.scale = float(np.log10(total + distinct + 1))
-        self.single = np.log10(self.counts + 1.0) - self.scale
-        self.left = np.zeros(len(words) + 1, np.float32)
-        self.followers = np.zeros(len(words) + 1, np.int64)
-        self.pairs = PackedSequence(np.empty(0, np.int64), 1)
-        self.codes = np.empty(0, np.uint8)
+class TriePart:
+    """The words of one part with their counts, and the bigrams that they begin with quantised probabilities.
 
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        """Each word's number in the first level, or the number of words if it is not there."""
+    ``words`` and ``counts`` may repeat words.  ``contexts`` and ``followers``
+    hash the two words of each bigram, which may repeat as well.
+    """
+
+    def __init__(self, words: np.ndarray, counts: np.ndarray, contexts: np.ndarray, followers: np.ndarray, times: np.ndarray):
+        self.words, self.counts = _summed(words, counts)
+        seen = times > 0
+        values, sums = _summed(self._values(self.numbers(contexts[seen]), followers[seen]), times[seen])
+        owners = values >> _FOLLOWER_BITS
+        self.followers = np.bincount(owners, minlength=len(self.words))
+        self.pairs = PackedSequence(values, max(1, len(self.words)) << _FOLLOWER_BITS)
+        probability = (sums - _DISCOUNT) / self.counts[owners]
+        self.codes = np.clip(1 + np.round(-np.log10(probability) / _STEP), 1, 255).astype(np.uint8)
+
+    @staticmethod
+    def _values(numbers: np.ndarray, followers: np.ndarray) -> np.ndarray:
+        return numbers << _FOLLOWER_BITS | followers.astype(np.int64)
+
+    def numbers(self, words: np.ndarray) -> np.ndarray:
+        """Each word's number in the first level, or -1."""
         if not len(self.words):
-            return np.zeros(len(hashes), np.int64)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at, len(self.words))
-
-    def codes_of(self, hashes: np.ndarray) -> np.ndarray:
-        """Each word's number in the first level, or a negative code made of its hash."""
-        numbers = self.numbers(hashes)
-        return np.where(numbers < len(self.words), numbers, (hashes | _OUTSIDE).view(np.int64))
-
-    def pair_codes(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """``first * width + second`` of two numbered words, else a negative code made of both codes."""
-        numbered = (first >= 0) & (second >= 0)
-        codes = first * (len(self.words) + 1) + second
-        a, b = first[~numbered].view(np.uint64), second[~numbered].view(np.uint64)
-        codes[~numbered] = (mix(mix(a) + b) | _OUTSIDE).view(np.int64)
-        return codes
-
-    def add_followers(self, followers: np.ndarray) -> None:
-        """Set what the bigrams of each word leave, from the number of different words that follow it."""
-        self.followers = np.append(followers, 0)
-        left = np.where(followers > 0, _DISCOUNT * followers / self.counts, 1.0)
-        self.left = np.append(np.log10(left), 0).astype(np.float32)
-
-    def gains(self, values: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """What bigrams of numbered words add to ``log10 left(h) P(w)``."""
-        width = len(self.words) + 1
-        return np.log10(1 + (counts - _DISCOUNT) / (_DISCOUNT * self.followers[values // width] * 10 ** self.single[values % width]))
-
-    def add_pairs(self, values: np.ndarray, counts: np.ndarray) -> None:
-        """Fill the second level from increasing values ``first * width + second`` and their counts."""
-        width = len(self.words) + 1
-        probability = 10 ** (self.left[values // width] + self.single[values % width] + self.gains(values, counts))
-        self.codes = np.clip(np.round(-np.log10(np.minimum(probability, 1)) / self.STEP), 0, 255).astype(np.uint8)
-        self.pairs = PackedSequence(values, width * width)
-
-    def score(self, numbers: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Log10 probability of each text by single words and by the model, and the places of bigrams not found.
-
-        The tokens of the texts follow each other, each text from its place
-        in ``starts``.  Words outside the trie lack their own ``P(w)`` and
-        ``left(h)``, bigrams outside it what they add to these.
+            return np.full(len(words), -1)
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[at] == words, at, -1)
+
+    def answer(self, words: np.ndarray, spans: np.ndarray, followers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The count of each word and of its different followers, and the byte of each bigram.
+
+        The first ``spans[0]`` of ``followers`` belong to the first word, and so on.
         """
-        outside = len(self.words)
-        before = np.concatenate([[outside], numbers[:-1]])
-        before[starts] = outside
-        single = np.append(self.single, 0.0)[numbers]
-        scores = self.left[before] + single
-        missed = np.ones(len(numbers), bool)
-        missed[starts] = False
-        known = np.flatnonzero((before < outside) & (numbers < outside))
-        if self.pairs.size and len(known):
-            at = self.pairs.find(before[known] * (outside + 1) + numbers[known])
-            hit = at >= 0
-            scores[known[hit]] = -self.STEP * self.codes[at[hit]]
-            missed[known[hit]] = False
-        return np.add.reduceat(single, starts), np.add.reduceat(scores, starts), np.flatnonzero(missed)
-
-
-def _stored(rows: DataFrame) -> DataFrame:
-    """``rows`` written to a new folder on the shared storage, packed more tightly than a checkpoint."""
-    folder = f"{config.checkpoint_dir(rows.sparkSession)}/language-model-{uuid.uuid4().hex}"
-    rows.write.option("compression", "zstd").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-def _tallied(docs: DataFrame, tally: Callable[[np.ndarray], list[np.ndarray]], columns: list[str]) -> DataFrame:
-    """The rows that ``tally`` makes of the tokens of many texts at a time, each text closed by an end token."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, held = [], 0
-
-        def flush() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in tally(np.concatenate(waiting))], names=columns)
+        numbers = self.numbers(words)
+        known = numbers >= 0
+        counts, different = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        counts[known], different[known] = self.counts[numbers[known]], self.followers[numbers[known]]
+        owners, codes = np.repeat(numbers, spans), np.zeros(len(followers), np.uint8)
+        asked = np.flatnonzero(owners >= 0)
+        if self.pairs.size and len(asked):
+            at = self.pairs.find(self._values(owners[asked], followers[asked]))
+            codes[asked[at >= 0]] = self.codes[at[at >= 0]]
+        return counts, different, codes
+
+
+def _packed(values: np.ndarray, kind: str = "<u4") -> bytes:
+    """Numbers as bytes, all lowest bytes first, so that compression finds the empty ones."""
+    values = np.ascontiguousarray(values, dtype=kind)
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: str = "<u4") -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
-        for batch in batches:
-            for data in byte_views(batch.column(0)):
-                waiting.append(np.concatenate([word_hashes(data), _END]))
-                held += len(waiting[-1])
-                if held >= _HELD:
-                    yield flush()
-                    waiting, held = [], 0
-        if waiting:
-            yield flush()
 
-    return docs.select("text").mapInArrow(count, ", ".join(f"{c} long" for c in columns))
+def _distinct_pairs(numbers: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different bigrams of texts that follow each other, where in it each lies, and which one each token ends."""
+    inner = np.ones(len(numbers), bool)
+    inner[starts] = False
+    at = np.flatnonzero(inner)
+    pairs, which = np.unique(numbers[at - 1] * width + numbers[at], return_inverse=True)
+    return pairs, at, which
 
 
-def _least_count(counts: DataFrame, capacity: int, least: int) -> int:
-    """The smallest count, from ``least`` on, that at most ``capacity`` rows reach."""
-    # One row per power of a twentieth above 1: a few hundred at most.
-    steps = counts.where(F.col("n") >= least).groupBy(F.floor(F.log("n") / np.log(1.05)).alias("step")).agg(
-        F.count(F.lit(1)).alias("rows"), F.max("n").alias("most")).orderBy(F.desc("step")).collect()
-    held = 0
-    for row in steps:
-        held += row["rows"]
-        if held > capacity:
-            return row["most"] + 1
-    return least
+# Rows between batches and parts.  ``part`` is negative for the row that holds a batch's own texts.
+_ROWS = "batch long, part long, ids array<long>, words binary, counts binary, spans binary, followers binary, times binary"
+_ANSWERS = _ROWS + ", tokens long, types long"
 
 
-def _fetched(counts: DataFrame, value: str) -> tuple[np.ndarray, np.ndarray]:
-    rows = counts.select(value, "n").toArrow()
-    return rows[value].to_numpy(), rows["n"].to_numpy()
+def _record(columns: str, *rows: tuple) -> pa.RecordBatch:
+    types = {"long": pa.int64(), "array<long>": pa.list_(pa.int64()), "binary": pa.binary()}
+    fields = [c.split(" ") for c in columns.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array(c, types[kind]) for c, (_, kind) in zip(zip(*rows), fields)], names=[n for n, _ in fields])
 
 
-def language_scores(docs: DataFrame, training: DataFrame, most_words: int = 500_000, most_pairs: int = 4_000_000) -> DataFrame:
+def _asked(docs: DataFrame, parts: int, batch_tokens: int) -> DataFrame:
+    """What each batch of texts asks of each part, and a row with the batch's own texts."""
+    def asked(number: int, ids: list, texts: list[np.ndarray], learnt: list[bool]) -> pa.RecordBatch:
+        sizes = np.array([len(t) for t in texts])
+        starts, tokens = np.cumsum(sizes) - sizes, np.concatenate(texts)
+        words, numbers = np.unique(tokens, return_inverse=True)
+        weight = np.repeat(np.array(learnt, float), sizes)
+        pairs, at, which = _distinct_pairs(numbers, starts, len(words))
+        counts = np.bincount(numbers, weight, len(words))
+        times = np.bincount(which, weight[at], len(pairs))
+        contexts, followers = pairs // len(words), words[pairs % len(words)] & np.uint64((1 << _FOLLOWER_BITS) - 1)
+        spans = np.bincount(contexts, minlength=len(words))
+        # Words are in the order of their hashes, so every part is a stretch of them.
+        edges = np.searchsorted((words >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
+        ends = np.searchsorted(contexts, edges)
+        rows = [(number, p, None, _packed(words[a:b], "<u8"), _packed(counts[a:b]), _packed(spans[a:b]), _packed(followers[c:d]), _packed(times[c:d]))
+                for p, (a, b, c, d) in enumerate(zip(edges, edges[1:], ends, ends[1:])) if b > a]
+        return _record(_ROWS, (number, -1 - number % parts, ids, _packed(numbers), _packed(sizes), None, None, None), *rows)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, held, ids, texts, learnt = TaskContext.get().partitionId() << 32, 0, [], [], []
+        for batch in batches:
+            for doc_id, data, learn in zip(batch.column(0).to_pylist(), byte_views(batch.column(1)), batch.column(2).to_pylist()):
+                ids.append(doc_id)
+                texts.append(np.concatenate([word_hashes(data), _END]))
+                learnt.append(learn)
+                held += len(texts[-1])
+                if held >= batch_tokens:
+                    yield asked(number, ids, texts, learnt)
+                    number, held, ids, texts, learnt = number + 1, 0, [], [], []
+        if texts:
+            yield asked(number, ids, texts, learnt)
+
+    return docs.mapInArrow(ask, _ROWS)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for at in range(batch.num_rows):
+            yield tuple(column[at].as_py() for column in batch.columns)
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Build the trie of each part from all that was asked of it, and answer every batch."""
+    for part, rows in groupby(_rows(batches), key=lambda row: row[1]):
+        if part < 0:
+            for row in rows:
+                yield _record(_ANSWERS, (*row, None, None))
+            continue
+        asked = [(batch, _unpacked(words, "<u8"), *map(_unpacked, rest)) for batch, _, _, words, *rest in rows]
+        words, counts, followers, times = (np.concatenate([a[k] for a in asked]) for k in (1, 2, 4, 5))
+        contexts = np.concatenate([np.repeat(a[1], a[3]) for a in asked])
+        trie = TriePart(words, counts, contexts, followers, times)
+        del words, counts, followers, times, contexts
+        yield _record(_ANSWERS, (-1, part, *[None] * 6, int(trie.counts.sum()), len(trie.words)))
+        for batch, words, _, spans, followers, _ in asked:
+            counts, different, codes = trie.answer(words, spans, followers)
+            yield _record(_ANSWERS, (batch, part, None, None, _packed(counts, "<u8"), _packed(different), codes.tobytes(), None, None, None))
+
+
+def language_scores(docs: DataFrame, learnt: Column, part_bytes: int = 16 << 20, batch_tokens: int = 1_000_000) -> DataFrame:
     """``docs``' ``doc_id`` with ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
-    ``docs`` and ``training`` need ``text``.  ``n_known`` counts tokens that
-    occur in the training texts; ``base_score`` sums ``log10 P(w)`` and
-    ``score`` is the model's log10 probability of the text.
+    The model learns from the rows of ``docs`` (``doc_id``, ``text``) for which ``learnt``
+    is true.  ``n_known`` counts tokens that occur in them; ``base_score`` sums
+    ``log10 P(w)`` and ``score`` is the model's log10 probability of the text.
+    ``part_bytes`` of text give one part of the trie; results do not depend on it.
     """
     spark = docs.sparkSession
-    counts = materialize(_tallied(training, lambda tokens: list(np.unique(tokens, return_counts=True)), ["word", "n"])
-                         .groupBy("word").agg(F.sum("n").alias("n")))
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    words, sizes = _fetched(counts.where(F.col("n") >= _least_count(counts, most_words, 1)), "word")
-    trie = Trie(words.view(np.uint64), sizes, total, distinct)
-    level = spark.sparkContext.broadcast(trie)
-    width = len(words) + 1
-
-    def tally_pairs(tokens: np.ndarray) -> list[np.ndarray]:
-        codes, inner = level.value.codes_of(tokens), tokens[:-1] != _END
-        first, second = codes[:-1][inner], codes[1:][inner]
-        pairs = level.value.pair_codes(first, second)
-        numbered, n = np.unique(pairs[pairs >= 0], return_counts=True)
-        others, at, m = np.unique(pairs[pairs < 0], return_index=True, return_counts=True)
-        none = np.zeros(len(numbered), np.int64)
-        return [np.append(numbered, others), np.append(none, first[pairs < 0][at]), np.append(none, second[pairs < 0][at]), np.append(n, m)]
-
-    # The words of a bigram are stored only if its code does not tell them.
-    pairs = _stored(_tallied(training, tally_pairs, ["pair", "first", "second", "n"]).groupBy("pair").agg(
-        F.max("first").alias("first"), F.max("second").alias("second"), F.sum("n").alias("n")))
-
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = level.value.codes_of(batch.column(0).to_numpy().view(np.uint64))
-            yield pa.RecordBatch.from_arrays([pa.array(codes), batch.column(1)], names=["code", "c"])
-
-    followers = pairs.groupBy(F.when(F.col("pair") < 0, F.col("first")).otherwise(F.expr(f"pair div {width}")).alias("code")).agg(
-        F.count(F.lit(1)).alias("followers"))
-    stats = _stored(counts.select("word", "n").mapInArrow(code, "code long, c long").join(followers, "code", "left").select(
-        "code", "c", F.coalesce("followers", F.lit(0)).alias("followers")))
-    inside = stats.where("code >= 0").select("code", "followers").toArrow()
-    trie.add_followers(inside["followers"].to_numpy()[np.argsort(inside["code"].to_numpy())])
-    followed = spark.sparkContext.broadcast(trie)
-
-    numbered = pairs.where("pair >= 0")
-    enough = _least_count(numbered, most_pairs, 1)
-    values, sizes = _fetched(numbered.where(F.col("n") >= enough), "pair")
-    order = np.argsort(values)
-    if len(values):
-        trie.add_pairs(values[order], sizes[order])
-    model = spark.sparkContext.broadcast(trie)
-
-    def gain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            gains = followed.value.gains(batch.column(0).to_numpy(), batch.column(1).to_numpy())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(gains)], names=["item", "gain"])
-
-    # What each word and bigram outside the trie adds to a text: known tokens, log10 c(w) + 1, and the rest of its score.
-    no, nothing = F.lit(0).alias("known"), F.lit(0.0).alias("single")
-    left = F.when(F.col("followers") > 0, F.log10(F.col("followers") * _DISCOUNT / F.col("c"))).otherwise(0.0)
-    rare_words = stats.where("code < 0").select(F.col("code").alias("item"), F.lit(1).alias("known"), F.log10(F.col("c") + 1.0).alias("single"), left.alias("gain"))
-    rare_pairs = numbered.where(F.col("n") < enough).select("pair", "n").mapInArrow(gain, "item long, gain double").select("item", no, nothing, "gain")
-    mixed_pairs = (pairs.where("pair < 0")
-                   .join(own_shuffle(stats.select(F.col("code").alias("first"), "followers")), "first")
-                   .join(own_shuffle(stats.select(F.col("code").alias("second"), "c")), "second")
-                   .select(F.col("pair").alias("item"), no, nothing, F.log10(
-                       1 + (F.col("n") - _DISCOUNT) / (F.col("followers") * _DISCOUNT) * F.lit(float(total + distinct + 1)) / (F.col("c") + 1)).alias("gain")))
-    outside = rare_words.union(rare_pairs).union(mixed_pairs)
-
-    def described(ids: pa.Array, texts: list[np.ndarray]) -> pa.RecordBatch:
-        trie = model.value
-        sizes = np.array([len(t) for t in texts])
-        starts, tokens = np.cumsum(sizes) - sizes, np.concatenate(texts)
-        codes = trie.codes_of(tokens)
-        inside = codes >= 0
-        single, scores, missed = trie.score(np.where(inside, codes, len(trie.words)), starts)
-        # The words and bigrams outside the trie, once per text.
-        owners = np.repeat(np.arange(len(texts)), sizes)
-        owner = np.concatenate([owners[~inside], owners[missed]])
-        word = np.concatenate([codes[~inside], trie.pair_codes(codes[missed - 1], codes[missed])])
-        order = np.lexsort((word, owner))
-        owner, word = owner[order], word[order]
-        new = np.ones(len(word), bool)
-        new[1:] = (owner[1:] != owner[:-1]) | (word[1:] != word[:-1])
-        first = np.flatnonzero(new)
-        times = np.diff(np.append(first, len(word)))
-        bounds = pa.array(np.searchsorted(owner[first], np.arange(len(texts) + 1)).astype(np.int32))
+    rows = docs.select("doc_id", "text", F.coalesce(learnt, F.lit(False)).alias("learnt"))
+    parts = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes
+    folder = f"{config.checkpoint_dir(spark)}/language-model-{uuid.uuid4().hex}"
+    (_asked(rows, parts, batch_tokens).repartition(parts, "part").sortWithinPartitions("part")
+     .mapInArrow(_answer, _ANSWERS).write.option("compression", "zstd").parquet(folder))
+    answers = spark.read.schema(_ANSWERS).parquet(folder)
+    total, distinct = answers.where("batch = -1").agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("types"), F.lit(0))).first()
+    scale = float(np.log10(total + distinct + 1))
+
+    def scored(own: tuple, answers: list[tuple]) -> pa.RecordBatch:
+        ids, numbers, sizes = own[2], _unpacked(own[3]).astype(np.int64), _unpacked(own[4]).astype(np.int64)
+        counts = np.concatenate([_unpacked(a[4], "<u8") for a in answers]).astype(np.int64)
+        different = np.concatenate([_unpacked(a[5]) for a in answers])
+        codes = np.concatenate([np.frombuffer(a[6], np.uint8) for a in answers])
+        starts = np.cumsum(sizes) - sizes
+        single = np.log10(counts + 1.0) - scale
+        left = np.where(counts > 0, _DISCOUNT * different / np.maximum(counts, 1), 1.0)
+        _, at, which = _distinct_pairs(numbers, starts, len(counts))
+        chosen = codes[which]
+        seen = np.where(chosen > 0, 10 ** (-_STEP * (chosen - 1.0)), 0.0)
+        scores = single[numbers]
+        base = np.add.reduceat(scores, starts)
+        scores[at] = np.log10(np.minimum(1.0, seen + left[numbers[at - 1]] * 10 ** scores[at]))
         return pa.RecordBatch.from_arrays(
-            [ids, pa.array(sizes), pa.array(np.add.reduceat(inside.astype(np.int64), starts)), pa.array(single), pa.array(scores),
-             pa.ListArray.from_arrays(bounds, pa.array(word[first])), pa.ListArray.from_arrays(bounds, pa.array(times.astype(np.int32)))],
-            names=["doc_id", "n_tokens", "n_known", "base_score", "score", "rare", "times"])
+            [pa.array(ids, pa.int64()), pa.array(sizes), pa.array(np.add.reduceat((counts > 0)[numbers].astype(np.int64), starts)),
+             pa.array(np.full(len(ids), total, np.int64)), pa.array(base), pa.array(np.add.reduceat(scores, starts))],
+            names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            waiting, held, at = [], 0, 0
-            for data in byte_views(batch.column(1)):
-                waiting.append(np.concatenate([word_hashes(data), _END]))
-                held += len(waiting[-1])
-                if held >= _SCORED:
-                    yield described(batch.column(0).slice(at, len(waiting)), waiting)
-                    waiting, held, at = [], 0, at + len(waiting)
-            if waiting:
-                yield described(batch.column(0).slice(at), waiting)
-
-    scored = _stored(docs.select("doc_id", "text").mapInArrow(
-        score, "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>, times array<int>")
-        .withColumn("_row", F.monotonically_increasing_id()))
-    held = scored.select("_row", F.explode(F.arrays_zip("rare", "times")).alias("r")).select(
-        "_row", F.col("r.rare").alias("item"), F.col("r.times").alias("times"))
-    extra = held.join(outside, "item").groupBy("_row").agg(
-        F.sum(F.col("times") * F.col("known")).alias("_known"), F.sum(F.col("times") * F.col("single")).alias("_single"),
-        F.sum(F.col("times") * F.col("gain")).alias("_gain"))
-    more = F.coalesce("_single", F.lit(0.0)) - (F.col("n_tokens") - F.col("n_known")) * F.lit(trie.scale)
-    return scored.drop("rare", "times").join(extra, "_row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("bigint").alias("train_tokens"), (F.col("base_score") + more).alias("base_score"),
-        (F.col("score") + more + F.coalesce("_gain", F.lit(0.0))).alias("score"))
+        for _, rows in groupby(_rows(batches), key=lambda row: row[0]):
+            # The row with the texts has a negative part, so it comes first; the parts follow in order.
+            yield scored(next(rows), list(rows))
+
+    return (answers.where("batch >= 0").drop("tokens", "types").repartition("batch").sortWithinPartitions("batch", "part")
+            .mapInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"))

@@ -112,7 +112,7 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score)`` of every document, learnt from six sevenths."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    scores = language_model.language_scores(docs, docs.where(_remainder(7) != 2))
+    scores = language_model.language_scores(docs, _remainder(7) != 2)
     return scores.withColumn("held_out", _remainder(7) == 2)
 
 

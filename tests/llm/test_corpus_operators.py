@@ -181,12 +181,12 @@ def test_url_rules_and_templates(spark):
     assert {found[i].verdict for i in bad} == {"block"} and {found[i].verdict for i in fine} == {"allow"}
 
 
-@pytest.mark.parametrize("most_words,most_pairs", [(50, 4_000_000), (50, 20), (500_000, 300), (500_000, 4_000_000)])
-def test_language_model_counts_and_beats_single_words(docs, rows, most_words, most_pairs):
+@pytest.mark.parametrize("part_bytes,batch_tokens", [(16 << 20, 1_000_000), (1 << 14, 500), (1 << 14, 1_000_000), (16 << 20, 1)])
+def test_language_model_equals_plain_counts(docs, rows, part_bytes, batch_tokens):
     import math
     from collections import Counter
 
-    found = {r.doc_id: r for r in language_model.language_scores(docs, docs.where("doc_id % 3 > 0"), most_words, most_pairs).collect()}
+    found = {r.doc_id: r for r in language_model.language_scores(docs, F.col("doc_id") % 3 > 0, part_bytes, batch_tokens).collect()}
     tokens = {i: [*words(t), "\0"] for i, t, *_ in rows}
     counts = Counter(w for i, ws in tokens.items() if i % 3 for w in ws)
     scale = math.log10(sum(counts.values()) + len(counts) + 1)
@@ -200,11 +200,16 @@ def test_language_model_counts_and_beats_single_words(docs, rows, most_words, mo
         for h, w in zip(ws, ws[1:]):
             single = (counts[w] + 1) / 10 ** scale
             score += math.log10((max(pairs[h, w] - 0.75, 0) + 0.75 * followers[h] * single) / counts[h] if followers[h] else single)
-        # Bigrams in the trie are rounded to a byte.
-        assert found[i].score == pytest.approx(score, abs=0.032 * len(ws) + 1e-6)
+        # Bigrams are rounded to a byte.
+        assert found[i].score == pytest.approx(score, abs=0.024 * len(ws) + 1e-6)
         assert found[i].score < 0
 
 
+def test_language_model_scores_do_not_depend_on_its_parts(docs):
+    one, many = ({r.doc_id: r.score for r in language_model.language_scores(docs, F.col("doc_id") % 2 > 0, size).collect()} for size in (1 << 30, 1 << 12))
+    assert one == pytest.approx(many, rel=1e-12)
+
+
 def test_vector_groups(spark):
     rng = np.random.default_rng(4)
     base = rng.normal(size=(40, 16))
@@ -252,7 +257,7 @@ def test_main_text_of_a_host_with_two_layouts(spark):
 
 @pytest.mark.parametrize("operator", [
     lambda d, s: shingle_join.jaccard_groups(d), lambda d, s: mixing.mix_plan(d, mixing.cyclic_weights(d)),
-    lambda d, s: sharding.shard_places(d, 8, f"{s}/map"), lambda d, s: language_model.language_scores(d, d),
+    lambda d, s: sharding.shard_places(d, 8, f"{s}/map"), lambda d, s: language_model.language_scores(d, F.lit(True)),
     lambda d, s: quality.scored(d, quality.FactorisationMachine())])
 def test_empty_tables(docs, scratch_dir, operator):
     assert operator(docs.where("doc_id < 0"), scratch_dir).count() == 0
