@@ -190,7 +190,7 @@ def _asked(docs: DataFrame, parts: int, batch_tokens: int) -> DataFrame:
         ends = np.searchsorted(contexts, edges)
         rows = [(number, p, None, _packed(words[a:b], "<u8"), _packed(counts[a:b]), _packed(spans[a:b]), _packed(followers[c:d]), _packed(times[c:d]))
                 for p, (a, b, c, d) in enumerate(zip(edges, edges[1:], ends, ends[1:])) if b > a]
-        return _record(_ROWS, (number, -1 - number % parts, ids, _packed(numbers), _packed(sizes), None, None, None), *rows)
+        return _record(_ROWS, (number, -1 - (number + (number >> 32)) % parts, ids, _packed(numbers), _packed(sizes), None, None, None), *rows)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, held, ids, texts, learnt = TaskContext.get().partitionId() << 32, 0, [], [], []
