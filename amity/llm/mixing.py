@@ -164,16 +164,20 @@ def words_taken() -> Column:
     return F.aggregate("pieces", F.lit(0).cast("bigint"), lambda n, p: n + p["words"])
 
 
-def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
+def mixed_documents(docs: DataFrame, plan: DataFrame, whole: bool = False) -> DataFrame:
     """One row of ``docs`` per piece of the plan, with the piece's part of the text, ``shard`` and ``shuffle_key``.
 
-    ``doc_id`` must be unique in ``docs``.  Only documents at the edge of a
-    shard's blocks are cut, between words.  Writing the rows by ``shard``,
+    ``doc_id`` must be unique in ``docs``; columns named like the added ones are
+    replaced.  Only documents at the edge of a shard's blocks are cut, between
+    words.  With ``whole`` none is cut: each goes to the shard where it starts,
+    and a source's target is met to within one document.  Writing the rows by ``shard``,
     sorted by ``shuffle_key``, gives shuffled shards.
     """
     pieces = plan.select("doc_id", F.col("size").alias("_size"), F.explode("pieces").alias("_piece"))
+    if whole:
+        pieces = pieces.where("_piece.first_word = 0")
     words = F.regexp_extract_all("text", F.lit(f"{WORD_PATTERN}[\\x20\\x09-\\x0D]*"), F.lit(0))
-    part = F.when(F.col("_piece.words") == F.col("_size"), F.col("text")).otherwise(F.array_join(
+    part = F.when(F.lit(whole) | (F.col("_piece.words") == F.col("_size")), F.col("text")).otherwise(F.array_join(
         F.slice(words, (F.col("_piece.first_word") + 1).cast("int"), F.col("_piece.words").cast("int")), ""))
     return (docs.join(pieces, "doc_id").withColumn("text", part)
-            .select(*docs.columns, F.col("_piece.shard").alias("shard"), F.col("_piece.shuffle_key").alias("shuffle_key")))
+            .select(*[c for c in docs.columns if c not in ("shard", "shuffle_key")], F.col("_piece.shard").alias("shard"), F.col("_piece.shuffle_key").alias("shuffle_key")))

@@ -129,15 +129,18 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 6000) -> Facto
     return FactorisationMachine().fit(described, rows["quality"].to_numpy())
 
 
-def scored(docs: DataFrame, machine: FactorisationMachine) -> DataFrame:
-    """``docs`` with ``score``, the machine's score of ``text``; all other columns are kept."""
-    docs = docs.drop("score")
+def scored(docs: DataFrame, machine: FactorisationMachine, column: str = "score") -> DataFrame:
+    """``docs`` with the machine's score of ``text`` in ``column``, which it replaces; all other columns are kept.
+
+    Every row is scored for itself, so rows that repeat a ``doc_id`` count as any others.
+    """
+    docs = docs.drop(column)
     shared = docs.sparkSession.sparkContext.broadcast(machine)
-    at, names = docs.columns.index("text"), [*docs.columns, "score"]
+    at, names = docs.columns.index("text"), [*docs.columns, column]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = [shared.value.score([features(data)])[0] for data in byte_views(batch.column(at))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=names)
 
-    return docs.mapInArrow(score, docs.withColumn("score", F.lit(0.0)).schema)
+    return docs.mapInArrow(score, docs.withColumn(column, F.lit(0.0)).schema)

@@ -101,12 +101,13 @@ def balanced_map(placed: DataFrame, shards: int, path: str) -> DataFrame:
 
 
 def sharded(docs: DataFrame, shards: int, path: str) -> DataFrame:
-    """``docs`` with ``virtual_slot`` and ``shard``; the slot map is stored under ``path``."""
+    """``docs`` with ``virtual_slot`` and ``shard``, which replace columns of these names; the slot map is stored under ``path``."""
     sizes = materialize(docs.select("doc_id", byte_size().alias("size"), text_hash().alias("text_hash")))
     spread = materialize(spread_texts(sizes, shards))
     slot_map = balanced_map(slot_of(sizes, spread), shards, path)
-    return (slot_of(docs.withColumn("text_hash", text_hash()), spread)
-            .join(F.broadcast(slot_map), "virtual_slot").drop("text_hash").select(*docs.columns, "virtual_slot", "shard"))
+    kept = [c for c in docs.columns if c not in ("virtual_slot", "shard")]
+    rows = docs.select(F.struct(*kept).alias("document"), "doc_id", text_hash().alias("text_hash"))
+    return slot_of(rows, spread).join(F.broadcast(slot_map), "virtual_slot").select("document.*", "virtual_slot", "shard")
 
 
 def shard_places(docs: DataFrame, shards: int, path: str) -> DataFrame:
