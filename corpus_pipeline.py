@@ -23,7 +23,7 @@ def _folder(spark: SparkSession) -> str:
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     machine = quality.fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality.scored(docs, machine).where("score >= 0.3").select(*docs.columns)
+    return quality.scored(docs, machine, "_quality").where("_quality >= 0.3").select(*docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,9 +38,10 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, keep or drop documents so that each source reaches its target number of words."""
-    mixed = mixing.mixed_documents(docs, mixing.mix_plan(docs, mixing.cyclic_weights(docs)))
-    return mixed.select(*[F.length("text").cast("bigint").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns])
+    """Repeat, keep or drop whole documents so that each source reaches its target number of words."""
+    rows = docs.select("doc_id", F.struct(*docs.columns).alias("document"), "text", "source")
+    mixed = mixing.mixed_documents(rows, mixing.mix_plan(docs, mixing.cyclic_weights(docs)), whole=True)
+    return mixed.select("document.*")
 
 
 def deal_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
