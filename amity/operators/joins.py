@@ -15,3 +15,13 @@ def own_shuffle(rows: DataFrame) -> DataFrame:
     join like the other side.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def matching(rows: DataFrame, keys: DataFrame, key: str, also: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is in ``keys``, dealt over the tasks by ``key`` and ``also``.
+
+    An aggregate by ``key`` and more would run where the join left its rows, and
+    so keep adaptive execution from splitting a hot key.  Dealt anew by both
+    columns, they are spread for the aggregate and the join can be split.
+    """
+    return rows.join(own_shuffle(keys), key, "left_semi").repartition(key, also)

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from amity import config
+from amity.operators import listings as ls
 from amity.operators import places as pl
 from amity.operators import reviews as rv
 from amity.operators.joins import own_shuffle
-from amity.sinks.tables import materialize
+from amity.sinks.tables import append_new_keys, materialize
 from amity.sources.tables import business_listings, places, review_records
 
 # Businesses by place: every place is looked for in every address.
@@ -48,3 +50,55 @@ def area_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
                  .groupBy("city", "state").agg(F.countDistinct("user_id").alias("reviewers")))
     return sums.join(reviewers, ["city", "state"], "left").select(
         "city", "state", "businesses", F.coalesce("reviewers", F.lit(0)).cast("bigint").alias("reviewers"), "mean_rating")
+
+
+CITY_CATEGORY_REVIEWERS_SQL = IN_PLACE_SQL + """,
+carried AS (
+  SELECT DISTINCT business_id, unnest(string_split(categories[6:-2], ', ')) AS category
+  FROM business_listings WHERE categories LIKE 'List(%)' AND categories <> 'List()'),
+grouped AS (
+  SELECT business_id, city, state, category FROM in_place JOIN carried USING (business_id)
+  UNION SELECT business_id, city, state, NULL FROM in_place
+  UNION SELECT business_id, NULL, NULL, category FROM carried
+  UNION SELECT business_id, NULL, NULL, NULL FROM business_listings)
+SELECT g.city, g.state, g.category, count(DISTINCT g.business_id) AS businesses, count(DISTINCT r.user_id) AS reviewers
+FROM grouped g LEFT JOIN review_records r ON r.business_id = g.business_id GROUP BY g.city, g.state, g.category
+"""
+
+
+def stored_reviewer_sets(reviews: DataFrame, table: str) -> DataFrame:
+    """``(business_id, user_id)``: every business's set of reviewers, kept in ``table``; new ones are added to it."""
+    return append_new_keys(reviews.select("business_id", "user_id").distinct(), table, "business_id", "user_id")
+
+
+def reviewers_by_group(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """``(city, state, category, businesses, reviewers)``: distinct businesses and reviewers of each group.
+
+    ``groups`` names the groups of each business.  Sets of reviewers are merged, not
+    added up, so someone who reviewed several businesses of a group counts once.
+    """
+    group = ["city", "state", "category"]
+    # An inner join, whose hot businesses can be split; groups without a reviewer come from the other half.
+    reviewed = sets.join(groups, "business_id").select(*group, F.lit(None).alias("business_id"), "user_id")
+    return (groups.select(*group, "business_id", F.lit(None).alias("user_id")).union(reviewed).groupBy(*group)
+            .agg(F.countDistinct("business_id").alias("businesses"), F.countDistinct("user_id").alias("reviewers")))
+
+
+def city_category_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Businesses and distinct reviewers of each category in each city, with exact totals.
+
+    A total has null for what it covers: the category, the place, or all
+    three.  The sets of reviewers are stored once for this source; all counts
+    come from them, and a later run only adds what is new.
+    """
+    listings = business_listings(spark, data_dir)
+    sets = stored_reviewer_sets(review_records(spark, data_dir), config.source_table_name("business_reviewers", data_dir))
+    in_place = materialize(pl.named_places(listings, pl.distinct_places(places(spark, data_dir))))
+    carried = ls.business_categories(listings)
+    none = F.lit(None).cast("string")
+    columns = ["business_id", "city", "state", "category"]
+    groups = (in_place.join(carried, "business_id").select(*columns)
+              .union(in_place.select("business_id", "city", "state", none))
+              .union(carried.select("business_id", none, none, "category"))
+              .union(listings.select("business_id", none, none, none).distinct()))
+    return reviewers_by_group(groups, sets)

@@ -539,5 +539,5 @@ def friend_pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     s1 = sizes.select(F.col("user_id").alias("user1"), F.col("degree").alias("listed1"))
     s2 = sizes.select(F.col("user_id").alias("user2"), F.col("degree").alias("listed2"))
     union = F.col("listed1") + F.col("listed2") - F.col("mutual_count")
-    return (counts.join(s1, "user1").join(s2, "user2")
+    return (counts.join(own_shuffle(s1), "user1").join(own_shuffle(s2), "user2")
             .select("user1", "user2", "mutual_count", (F.col("mutual_count") / union).alias("jaccard")))

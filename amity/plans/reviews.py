@@ -15,7 +15,7 @@ from amity.functions.text import rating_text, text_or_null
 from amity.operators import graph as gr
 from amity.operators import listings as ls
 from amity.operators import reviews as rv
-from amity.operators.joins import own_shuffle
+from amity.operators.joins import matching, own_shuffle
 from amity.operators.ranking import top_k, top_k_per_group
 from amity.sinks.tables import append_new_keys, materialize, publish_view, replace_table
 from amity.sinks.text import write_lines
@@ -114,7 +114,7 @@ def _area_rating_rows(spark, data_dir, pattern):
     # listing rows: distinct (business, listing, user, rating) is the product
     # of the distinct listing rows and the distinct (business, user, rating).
     ids = area.select("business_id").distinct()
-    reviews = (_reviews(spark, data_dir).join(ids, "business_id", "left_semi")
+    reviews = (matching(_reviews(spark, data_dir), ids, "business_id", "user_id")
                .select("business_id", "user_id", "rating").distinct())
     return reviews.join(area, "business_id")
 
@@ -143,7 +143,7 @@ def area_user_ratings(spark: SparkSession, data_dir: str, pattern: str = ls.PALO
     """
     ids = ls.area_business_ids(_listings(spark, data_dir), pattern)
     reviews = _reviews(spark, data_dir)
-    rated = reviews.join(ids, "business_id", "left_semi").select("user_id", "rating")
+    rated = reviews.join(own_shuffle(ids), "business_id", "left_semi").select("user_id", "rating")
     # Reviewed ids are de-duplicated (partially, inside each task) before the
     # anti-join, so a business holding many reviews sends one row per task.
     reviewed = reviews.select("business_id").distinct()
@@ -369,7 +369,7 @@ ORDER BY reviewer_count DESC, business_id LIMIT 10
 def area_top_businesses(spark: SparkSession, data_dir: str, k: int = 10, pattern: str = ls.PALO_ALTO) -> DataFrame:
     """The k area businesses with the most distinct reviewers."""
     ids = ls.area_business_ids(_listings(spark, data_dir), pattern)
-    reviews = _reviews(spark, data_dir).join(ids, "business_id", "left_semi")
+    reviews = matching(_reviews(spark, data_dir), ids, "business_id", "user_id")
     counts = rv.distinct_reviewers(reviews)
     return (top_k(counts, [F.desc("reviewer_count"), F.asc("business_id")], k)
             .orderBy("rank").select("rank", "business_id", "reviewer_count"))
@@ -487,7 +487,7 @@ def area_rating_spread(spark: SparkSession, data_dir: str, pattern: str = ls.PAL
     (1 to 5) and null when a business has none.
     """
     ids = ls.area_business_ids(_listings(spark, data_dir), pattern)
-    reviews = rv.unique_reviews(_reviews(spark, data_dir).join(ids, "business_id", "left_semi"))
+    reviews = rv.unique_reviews(matching(_reviews(spark, data_dir), ids, "business_id", "user_id"))
     valid = F.when(rv.valid_rating(F.col("rating")), F.col("rating"))
     return reviews.groupBy("business_id").agg(
         F.countDistinct("user_id").alias("reviewers"),

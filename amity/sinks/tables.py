@@ -53,8 +53,8 @@ def _layout(spark: SparkSession, name: str) -> list | None:
     return [spark.table(name).dtypes, buckets]
 
 
-def append_new_keys(df: DataFrame, name: str, key: str) -> DataFrame:
-    """Insert the rows of ``df`` whose ``key`` the table does not hold yet.
+def append_new_keys(df: DataFrame, name: str, *key: str) -> DataFrame:
+    """Insert the rows of ``df`` whose ``key``, of one or more columns, the table does not hold yet.
 
     The table holds one row per key.  Input repeats of a key collapse first;
     then an anti-join against the stored keys drops what an earlier run (or a
@@ -65,11 +65,11 @@ def append_new_keys(df: DataFrame, name: str, key: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{config.tables_dir(spark, name)}/rows"
-    incoming = df.dropDuplicates([key])
+    incoming = df.dropDuplicates([*key])
     if not spark.catalog.tableExists(name):
         incoming.limit(0).write.mode("append").parquet(path)
         spark.catalog.createTable(name, path=path, source="parquet", schema=incoming.schema)
-    fresh = incoming.join(spark.table(name).select(key), key, "left_anti").select(*spark.table(name).columns)
+    fresh = incoming.join(spark.table(name).select(*key), [*key], "left_anti").select(*spark.table(name).columns)
     fresh.write.mode("append").insertInto(name)
     spark.catalog.refreshTable(name)
     return spark.table(name)

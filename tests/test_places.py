@@ -38,3 +38,14 @@ def test_comparison_without_places_or_reviews(spark, tmp_path):
     assert areas.area_comparison(spark, folder).count() == 0
     folder = write_tables(str(tmp_path), business_listings=[("b", "Palo Alto, CA", "List()")], places=[(1, "Palo Alto", "CA")])
     assert [tuple(r) for r in areas.area_comparison(spark, folder).collect()] == [("Palo Alto", "CA", 1, 0, None)]
+
+
+def test_later_reviews_are_added_to_the_stored_sets(spark):
+    first = spark.createDataFrame([("b1", "u1"), ("b1", "u1"), ("b2", "u1"), ("b2", "")], "business_id string, user_id string")
+    later = spark.createDataFrame([("b1", "u2"), ("b2", "u1")], "business_id string, user_id string")
+    groups = spark.createDataFrame([(b, "Rome", "NY", None) for b in ("b1", "b2", "b3")], "business_id string, city string, state string, category string")
+    areas.stored_reviewer_sets(first, "amity_test_reviewer_sets")
+    assert [tuple(r) for r in areas.reviewers_by_group(groups, spark.table("amity_test_reviewer_sets")).collect()] == [("Rome", "NY", None, 3, 2)]
+    sets = areas.stored_reviewer_sets(later, "amity_test_reviewer_sets")
+    assert sets.count() == 4
+    assert [tuple(r) for r in areas.reviewers_by_group(groups, sets).collect()] == [("Rome", "NY", None, 3, 3)]

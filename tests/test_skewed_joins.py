@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from amity.operators import friends as fr
 from amity.operators import graph
 from amity.operators.joins import own_shuffle
+from amity.plans import reviews
 
 SPLIT_EARLY = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -60,3 +61,14 @@ def test_links_of_a_hub_meet_cached_state_in_many_tasks(hub_links):
     joined = hub_links.join(own_shuffle(state), "user_id").groupBy("friend_id").agg(F.sum("n").alias("n"))
     assert is_split(joined)
     state.unpersist()
+
+
+@pytest.mark.parametrize("job", [reviews.area_ratings, reviews.area_user_ratings, reviews.area_top_businesses, reviews.area_rating_spread])
+def test_reviews_of_a_hot_business_meet_the_area_in_many_tasks(split_early, scratch_dir, job):
+    """Made-up reviews in 12 files: 40,000 of one business in the area and a few of others."""
+    rows = split_early.range(0, 41_000, numPartitions=12)
+    rows.selectExpr("concat('r', id) AS review_id", "concat('u', id) AS user_id",
+                    "if(id < 40000, 'hot', concat('b', id)) AS business_id", "5D AS rating").write.parquet(f"{scratch_dir}/review_records.parquet")
+    split_early.range(40_000, 41_000).selectExpr("concat('b', id) AS business_id", "'1 Main StPalo Alto, CA' AS address", "'List()' AS categories").union(
+        split_early.sql("SELECT 'hot', '2 Main StPalo Alto, CA', 'List()'")).write.parquet(f"{scratch_dir}/business_listings.parquet")
+    assert is_split(job(split_early, scratch_dir))
