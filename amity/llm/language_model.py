@@ -245,7 +245,9 @@ def language_scores(docs: DataFrame, learnt: Column, part_bytes: int = 16 << 20,
     rows = docs.select("doc_id", "text", F.coalesce(learnt, F.lit(False)).alias("learnt"))
     parts = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes
     folder = f"{config.checkpoint_dir(spark)}/language-model-{uuid.uuid4().hex}"
-    (_asked(rows, parts, batch_tokens).repartition(parts, "part").sortWithinPartitions("part")
+    # One task per part; the rows with texts are dealt over all of them.
+    own = F.when(F.col("part") < 0, -1 - F.col("part")).otherwise(F.col("part"))
+    (_asked(rows, parts, batch_tokens).repartitionById(parts, own.cast("int")).sortWithinPartitions("part")
      .mapInArrow(_answer, _ANSWERS).write.option("compression", "zstd").parquet(folder))
     answers = spark.read.schema(_ANSWERS).parquet(folder)
     total, distinct = answers.where("batch = -1").agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("types"), F.lit(0))).first()
