@@ -193,26 +193,16 @@ def list_char_profiles(links: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("ids"), F.sum(char_count(text, "-")).alias("minus"), *counts)
 
 
-def char_overlap(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """``(user1, user2, char_overlap)``: shared characters of the two printed lists.
-
-    For each character c, min(count in T(user1), count in T(user2)), summed:
-    the wrapper ``List()`` gives 6, each separator ``', '`` one comma and one
-    space, and the rest comes from digits and minus signs.
-    """
-    cols = ["ids", "minus"] + [f"c{d}" for d in DIGITS]
-    p1 = profiles.select(F.col("user_id").alias("user1"), *[F.col(c).alias(c + "_1") for c in cols])
-    p2 = profiles.select(F.col("user_id").alias("user2"), *[F.col(c).alias(c + "_2") for c in cols])
-    return (pairs.join(p1, "user1").join(p2, "user2")
-            .select("user1", "user2", _char_score().cast("bigint").alias("char_overlap")))
-
-
 def pair_char_overlap(links: DataFrame) -> DataFrame:
     """``(user1, user2, char_overlap)`` for every friend pair, straight from the links.
 
     Each link carries its owner's character counts into the aggregation
     that finds the pairs, so one group sees both ends' counts and the score
     is computed there, without joining the counts to the pairs twice.
+
+    For each character, the smaller of its counts in both lists is summed:
+    the wrapper ``List()`` gives 6, each separator ``', '`` one comma and one
+    space, and the rest comes from digits and minus signs.
     """
     cols = ["ids", "minus"] + [f"c{d}" for d in DIGITS]
     tagged = links.join(own_shuffle(list_char_profiles(links)), "user_id")
