@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amity import config
+from amity.operators.history import extended_history
 from amity.sinks.tables import replace_table
 from amity.sources import landing as ld
 from amity.sources.tables import landing_lines
@@ -127,3 +128,34 @@ def load_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = landing_lines(spark, data_dir)
     _set_aside(spark, lines, "listings")
     return ld.parse_listings(ld.kept(lines, "listings"))
+
+
+LISTING_HISTORY_SQL = f"""
+WITH loaded AS (
+  SELECT line_id, p[1] AS business_id, p[2] AS address, p[3] AS categories
+  FROM (SELECT line_id, {_FIELDS.format(d='::')} AS p FROM {_KEPT.format(feed='listings')} k) t),
+marked AS (
+  SELECT *, CASE WHEN row_number() OVER w > 1 AND lag(address) OVER w IS NOT DISTINCT FROM address
+                  AND lag(categories) OVER w IS NOT DISTINCT FROM categories THEN 0 ELSE 1 END AS begins
+  FROM loaded WINDOW w AS (PARTITION BY business_id ORDER BY line_id NULLS FIRST, address NULLS FIRST, categories NULLS FIRST)),
+numbered AS (
+  SELECT *, sum(begins) OVER (PARTITION BY business_id ORDER BY line_id NULLS FIRST, address NULLS FIRST, categories NULLS FIRST
+                              ROWS UNBOUNDED PRECEDING) AS version FROM marked),
+versions AS (
+  SELECT business_id, CAST(version AS BIGINT) AS version, min(address) AS address, min(categories) AS categories,
+         min(line_id) AS first_line, count(*) AS line_count
+  FROM numbered GROUP BY business_id, version)
+SELECT *, lead(first_line) OVER (PARTITION BY business_id ORDER BY version) AS next_line FROM versions
+"""
+
+
+def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each business's listing, with the lines between which it held.
+
+    The history is a table of its own per source folder.  A later delivery
+    continues it, and a delivery that it already holds changes nothing.
+    """
+    name = config.source_table_name("listing_history", data_dir)
+    lines = ld.parse_listings(ld.kept(landing_lines(spark, data_dir), "listings"), "line_id")
+    history = spark.table(name) if spark.catalog.tableExists(name) else None
+    return replace_table(extended_history(history, lines), name).drop("last_line")

@@ -108,12 +108,12 @@ def parse_reviews(lines: DataFrame) -> DataFrame:
                         strict_double(field(parts, 4)).alias("rating"))
 
 
-def parse_listings(lines: DataFrame) -> DataFrame:
-    """``(business_id, address, categories)``: fields kept exactly, commas included."""
+def parse_listings(lines: DataFrame, *also: str) -> DataFrame:
+    """``(business_id, address, categories)``: fields kept exactly, commas included; then the columns ``also``."""
     parts = split_fields(F.col("line"), "::")
     return lines.select(field(parts, 1).alias("business_id"),
                         field(parts, 2).alias("address"),
-                        field(parts, 3).alias("categories"))
+                        field(parts, 3).alias("categories"), *also)
 
 
 PARSERS = {

@@ -44,3 +44,13 @@ def test_list_functions(spark):
         assert row["m"] == want_m
         assert row["n"] == len(a)
     assert rows[-1]["n"] == 0
+
+
+def test_multiset_intersection_of_long_lists(spark):
+    # Every id occurs many times; a scan per entry would take 10 billion steps.
+    lists = spark.range(1).select(F.transform(F.sequence(F.lit(1), F.lit(100_000)), lambda x: x % 700).alias("a"),
+                                  F.transform(F.sequence(F.lit(1), F.lit(100_000)), lambda x: x % 1000).alias("b"))
+    found = lists.select(multiset_intersection(F.col("a"), F.col("b")).alias("m")).first()["m"]
+    a, b = Counter(x % 700 for x in range(1, 100_001)), Counter(x % 1000 for x in range(1, 100_001))
+    assert Counter(found) == a & b
+    assert found[:700] == [x % 700 for x in range(1, 701)]
