@@ -79,7 +79,7 @@ URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/":
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(page_id, host, path, rule, verdict, template, good_share)`` of every page's URL.
+    """``(page_id, host, path, rule, verdict, template, branch, good_share)`` of every page's URL.
 
     A page shows the document whose number its path names, so that document's
     label tells whether the page is bad: of low quality, or toxic.

@@ -1,15 +1,20 @@
 """Allows or blocks pages by their URL: listed rules first, then learnt path templates.
 
-The paths of each host form a tree.  A path segment that few pages of the host
-have at that depth (an id, a date, a title) becomes the wildcard ``*``, which
-leaves a small number of templates per host.  Branches below the same parent
-whose share of bad labelled pages does not differ significantly from the
-parent's are merged, so that rare templates share their evidence.  A template
-is rejected when its smoothed share of good labelled pages, pulled towards
-that of all labelled pages, falls below a threshold.
+The paths of each host form a tree, which grows from the root one segment at a
+time.  Below a branch, a segment that many pages have there stays as it is;
+all others (ids, dates, titles) share the wildcard ``*``.  A branch that too
+few pages reach to hold such a segment ends in ``**``.  So the tree goes as
+deep as pages support it, whatever the length of their paths.
+
+A branch is merged into the one above it unless its share of bad labelled
+pages differs significantly.  Each template so belongs to the nearest branch
+that stands apart, and shares the evidence of all templates there.  It is
+rejected when the smoothed share of good labelled pages, pulled towards that
+of all labelled pages, falls below a threshold.
 
 A missing URL, or one without ``://``, has an empty host and path and is
-judged like any other template.  Only the URL is read, never the page.
+judged like any other template; repeated URLs count as often as they occur.
+Only the URL is read, never the page.
 """
 
 from __future__ import annotations
@@ -17,10 +22,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from amity.sinks.tables import materialize
+from amity.operators.joins import own_shuffle
+from amity.sinks.tables import RoundState, materialize
 
 _BROADCAST_ROWS = 100_000
-_DEEPEST = 8
 
 
 def host_of(url: str) -> Column:
@@ -56,62 +61,67 @@ def matched_rule(rules: dict[str, str]) -> Column:
 def _join_small(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
     """Left join to a table of one row per key, sent to the tasks only if it is small."""
     table = materialize(table)
-    return rows.join(F.broadcast(table) if table.count() <= _BROADCAST_ROWS else table, on, "left")
+    return rows.join(F.broadcast(table) if table.count() <= _BROADCAST_ROWS else own_shuffle(table), on, "left")
 
 
 def path_templates(pages: DataFrame, support: int = 20) -> DataFrame:
-    """``pages`` with ``parent`` and ``template``, the path with rare segments as wildcards.
+    """``pages`` (``host``, ``path``, other columns) with ``template``, the branch of the host's tree that holds the path.
 
-    A segment stays if at least ``support`` pages of the host have it at its
-    depth.  Segments beyond the eighth count as one.
+    A segment stays if at least ``support`` pages of its branch have it there.
     """
-    parts = F.filter(F.split("path", "/"), lambda s: s != "")
-    parts = F.when(F.size(parts) > _DEEPEST, F.concat(F.slice(parts, 1, _DEEPEST - 1), F.array(F.lit("**")))).otherwise(parts)
-    pages = materialize(pages.withColumn("_row", F.monotonically_increasing_id()).withColumn("_parts", parts))
-    segments = pages.select("_row", "host", F.posexplode("_parts").alias("depth", "segment"))
-    frequent = segments.groupBy("host", "depth", "segment").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= support)
-    named = _join_small(segments, frequent, ["host", "depth", "segment"]).select(
-        "_row", "depth", F.when(F.col("n").isNull(), "*").otherwise(F.col("segment")).alias("segment"))
-    paths = named.groupBy("_row").agg(F.transform(F.array_sort(F.collect_list(F.struct("depth", "segment"))),
-                                                  lambda s: s["segment"]).alias("_path"))
-    fixed = F.filter("_path", lambda s: s != "*")
-    return pages.join(paths, "_row", "left").withColumn("_path", F.coalesce("_path", F.array().cast("array<string>"))).select(
-        *[c for c in pages.columns if c not in ("_row", "_parts")],
-        F.concat_ws("/", F.slice(fixed, 1, F.greatest(F.size(fixed) - 1, F.lit(0)))).alias("parent"),
-        F.concat_ws("/", F.lit(""), "_path").alias("template"))
-
-
-def rejected_templates(templates: DataFrame, least_good: float = 0.5, prior_weight: float = 20.0) -> DataFrame:
-    """``(host, parent, template, good_share, rejected)`` from rows with ``bad`` (1, 0, or null if unlabelled)."""
-    counts = templates.groupBy("host", "parent", "template").agg(
-        F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-    counts = materialize(counts)
-    above = counts.groupBy("host", "parent").agg(F.sum("n").alias("_n"), F.sum("bad").alias("_bad"))
-    whole = counts.agg(F.sum("n"), F.sum("bad")).first()
-    good = 1 - (whole[1] or 0) / whole[0] if whole[0] else 1.0
-    share = (F.col("_bad") + 1) / (F.col("_n") + 2)
-    unlike = F.abs(F.col("bad") - F.col("n") * share) > 2.5 * F.sqrt(F.col("n") * share * (1 - share)) + 0.5
-    branches = counts.join(above, ["host", "parent"]).withColumn("branch", F.when(unlike, F.col("template")))
-    merged = branches.groupBy("host", "parent", "branch").agg(F.sum("n").alias("_n"), F.sum("bad").alias("_bad"))
-    purity = (F.col("_n") - F.col("_bad") + prior_weight * good) / (F.col("_n") + prior_weight)
-    rates = merged.select(F.col("host").alias("_host"), F.col("parent").alias("_parent"), F.col("branch").alias("_branch"),
-                          purity.alias("good_share"))
-    same = ((F.col("host") == F.col("_host")) & (F.col("parent") == F.col("_parent")) & F.col("branch").eqNullSafe(F.col("_branch")))
-    return branches.join(rates, same).select("host", "parent", "template", "good_share",
-                                             (F.col("good_share") < least_good).alias("rejected"))
+    rounds = RoundState()
+    pages = pages.withColumn("template", F.lit("")).withColumn("_rest", F.filter(F.split("path", "/"), lambda s: s != ""))
+    going = F.size("_rest") > 0
+    while True:
+        pages = rounds.keep(pages.withColumn("_segment", F.get("_rest", F.lit(0))))
+        # Counts per branch, where the segment is null, and per segment below it.
+        key = [F.col("host"), F.col("template"), F.col("_segment")]
+        common = materialize(pages.where(going).groupingSets([key, key[:2]], *key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= support))
+        rounds.computed()
+        if common.isEmpty():
+            return rounds.finish(pages.withColumn("template", F.when(going, F.concat("template", F.lit("/**"))).otherwise(F.col("template")))
+                                 .drop("_rest", "_segment"))
+        branches = common.where("_segment IS NULL").select("host", "template", F.lit(True).alias("_open"))
+        named = common.where("_segment IS NOT NULL").select("host", "template", "_segment", F.col("_segment").alias("_name"))
+        pages = _join_small(_join_small(pages, branches, ["host", "template"]), named, ["host", "template", "_segment"])
+        step = F.when(F.col("_open"), F.coalesce("_name", F.lit("*"))).otherwise("**")
+        pages = pages.withColumn("template", F.when(going, F.concat("template", F.lit("/"), step)).otherwise(F.col("template"))).withColumn(
+            "_rest", F.when(F.col("_open"), F.slice("_rest", 2, F.greatest(F.size("_rest"), F.lit(1)))).otherwise(F.array().cast("array<string>")))
+        pages = pages.drop("_open", "_name", "_segment")
+
+
+def judged_templates(pages: DataFrame, least_good: float = 0.5, prior_weight: float = 20.0) -> DataFrame:
+    """``(host, template, branch, good_share, rejected)`` from rows with ``bad`` (1, 0, or null if unlabelled)."""
+    leaves = materialize(pages.groupBy("host", "template").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")))
+    labelled, bad = leaves.agg(F.sum("n"), F.sum("bad")).first()
+    good = 1 - bad / labelled if labelled else 1.0
+    steps = F.split("template", "/")
+    chains = leaves.withColumn("depth", F.explode(F.sequence(F.lit(1), F.size(steps)))).withColumns({
+        "branch": F.array_join(F.slice(steps, 1, F.col("depth")), "/"),
+        "above": F.when(F.col("depth") > 1, F.array_join(F.slice(steps, 1, F.col("depth") - 1), "/"))})
+    nodes = materialize(chains.groupBy("host", "branch", "above").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")))
+    parents = nodes.select("host", F.col("branch").alias("above"), ((F.col("bad") + 1) / (F.col("n") + 2)).alias("share"))
+    expected, spread = F.col("n") * F.col("share"), F.sqrt(F.col("n") * F.col("share") * (1 - F.col("share")))
+    apart = nodes.join(parents, ["host", "above"], "left").where(
+        F.col("above").isNull() | (F.abs(F.col("bad") - expected) > 2.5 * spread + 0.5)).select("host", "branch")
+    placed = materialize(chains.join(apart, ["host", "branch"]).groupBy("host", "template").agg(
+        F.max_by("branch", "depth").alias("branch"), F.first("n").alias("n"), F.first("bad").alias("bad")))
+    share = (F.sum("n") - F.sum("bad") + prior_weight * good) / (F.sum("n") + prior_weight)
+    shares = placed.groupBy("host", "branch").agg(share.alias("good_share"))
+    return placed.join(shares, ["host", "branch"]).select("host", "template", "branch", "good_share", (F.col("good_share") < least_good).alias("rejected"))
 
 
 def judged(pages: DataFrame, labels: DataFrame, rules: dict[str, str], least_good: float = 0.5) -> DataFrame:
-    """``(page_id, host, path, rule, verdict, template, good_share)`` for every row of ``pages``.
+    """``(page_id, host, path, rule, verdict, template, branch, good_share)`` for every row of ``pages``.
 
     ``pages`` needs ``page_id`` and ``url``; ``labels`` has ``page_id`` and
     ``bad`` (1 or 0) for some of them, each once.
     """
     parts = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
-    templates = materialize(path_templates(parts.join(labels.select("page_id", "bad"), "page_id", "left")))
-    verdicts = _join_small(templates, rejected_templates(templates, least_good), ["host", "parent", "template"])
+    templates = path_templates(parts.join(labels.select("page_id", "bad"), "page_id", "left"))
+    verdicts = _join_small(templates, judged_templates(templates, least_good), ["host", "template"])
     rule = matched_rule(rules)
     listed = F.element_at(F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]), F.col("rule")) if rules else F.lit(None)
     learnt = F.when(F.col("rejected"), "block").otherwise("allow")
     return verdicts.withColumn("rule", rule).select(
-        "page_id", "host", "path", "rule", F.coalesce(listed, learnt).alias("verdict"), "template", "good_share")
+        "page_id", "host", "path", "rule", F.coalesce(listed, learnt).alias("verdict"), "template", "branch", "good_share")
