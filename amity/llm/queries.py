@@ -50,10 +50,15 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(doc_id, size, source_size, target, taken)``: words that a mix of 1.5 times the corpus takes of each document."""
+    """``(doc_id, size, source_size, target, taken, shards, shard_words)``: what a mix of 1.5 times the corpus takes of each document.
+
+    ``shards`` names the output shards that the taken words go to, a shard once per
+    reading of the text, and ``shard_words`` how many go to each.
+    """
     docs = _table(spark, data_dir, "documents")
     plan = mixing.mix_plan(docs, mixing.cyclic_weights(docs, (3, 1, 2)), share=1.5, repeats=2)
-    return plan.select("doc_id", "size", "source_size", "target", mixing.words_taken().alias("taken"))
+    return plan.select("doc_id", "size", "source_size", "target", mixing.words_taken().alias("taken"),
+                       F.col("pieces.shard").alias("shards"), F.col("pieces.words").alias("shard_words"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
