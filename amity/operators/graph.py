@@ -370,31 +370,39 @@ def label_propagation(nodes: DataFrame, adjacency: DataFrame) -> DataFrame:
     change as well and whom a hash of the round favours.  Two friends who
     change together can spoil at most that much, so every round raises the
     number of friendships within a community, and the rounds end by
-    themselves when nobody wants to change.  Labels are tallied per (member, label) with partial aggregation,
-    so hubs spread over tasks; the labels are kept between rounds by
-    ``RoundState``.
+    themselves when nobody wants to change.
+
+    How many friends hold a label is tallied once per (member, label), with
+    partial aggregation, so hubs spread over tasks.  Later rounds only tell the
+    friends of those who changed.  ``RoundState`` keeps labels and tallies
+    between rounds.
     """
     adjacency = materialize(adjacency)
     first = adjacency.groupBy("user_id").agg(F.min(F.struct(F.xxhash64("friend_id").alias("h"), "friend_id")).alias("f"))
     labels = materialize(nodes.join(first, "user_id", "left").select(
         "user_id", F.when(F.col("f.h") < F.xxhash64("user_id"), F.col("f.friend_id")).otherwise(F.col("user_id")).alias("label")))
-    state, round_ = RoundState(), 0
+    held, told, round_ = RoundState(), RoundState(), 0
+    tallies = told.keep(adjacency.join(own_shuffle(labels.select(F.col("user_id").alias("friend_id"), "label")), "friend_id")
+                        .groupBy("user_id", "label").agg(F.count(F.lit(1)).alias("n")))
     while True:
         round_ += 1
-        heard = (adjacency.join(own_shuffle(labels.select(F.col("user_id").alias("friend_id"), "label")), "friend_id")
-                 .groupBy("user_id", "label").agg(F.count(F.lit(1)).alias("n")))
-        best = (heard.join(labels.withColumnRenamed("label", "own"), "user_id").groupBy("user_id").agg(
-            F.max(F.struct("n", F.xxhash64("user_id", "label").alias("tie"), "label")).alias("b"),
+        best = (tallies.join(labels.withColumnRenamed("label", "own"), "user_id").groupBy("user_id").agg(
+            F.first("own").alias("own"), F.max(F.struct("n", F.xxhash64("user_id", "label").alias("tie"), "label")).alias("b"),
             F.max(F.when(F.col("label") == F.col("own"), F.col("n")).otherwise(0)).alias("own_n")))
         eager = materialize(best.where(F.col("b.n") > F.col("own_n")).select(
-            "user_id", F.col("b.label").alias("wanted"), (F.col("b.n") - F.col("own_n")).alias("gain"), F.xxhash64(F.lit(round_), "user_id").alias("turn")))
+            "user_id", "own", F.col("b.label").alias("wanted"), (F.col("b.n") - F.col("own_n")).alias("gain"), F.xxhash64(F.lit(round_), "user_id").alias("turn")))
+        held.computed()
+        told.computed()
         if _converged(eager):
-            return state.finish(labels.withColumnRenamed("label", "community_id"))
+            told.drop()
+            return held.finish(labels.withColumnRenamed("label", "community_id"))
         rivals = (adjacency.join(eager.select("user_id", "turn"), "user_id")
                   .join(eager.select(F.col("user_id").alias("friend_id"), F.col("turn").alias("theirs")), "friend_id")
                   .where(F.col("theirs") > F.col("turn")).groupBy("user_id").agg(F.count(F.lit(1)).alias("rivals")))
-        changes = (eager.join(rivals, "user_id", "left").where(F.col("gain") > 2 * F.coalesce("rivals", F.lit(0)))
-                   .select("user_id", "wanted"))
-        labels = state.keep(labels.join(changes, "user_id", "left").select("user_id", F.coalesce("wanted", "label").alias("label")))
-        _count_true(labels, F.lit(True))
-        state.computed()
+        changes = materialize(eager.join(rivals, "user_id", "left").where(F.col("gain") > 2 * F.coalesce("rivals", F.lit(0)))
+                              .select("user_id", "own", "wanted"))
+        labels = held.keep(labels.join(changes, "user_id", "left").select("user_id", F.coalesce("wanted", "label").alias("label")))
+        news = changes.select(F.col("user_id").alias("friend_id"), F.inline(F.array(*[
+            F.struct(F.col(label).alias("label"), F.lit(n).cast("bigint").alias("n")) for label, n in (("own", -1), ("wanted", 1))])))
+        shifts = adjacency.join(own_shuffle(news), "friend_id").select("user_id", "label", "n")
+        tallies = told.keep(tallies.union(shifts).groupBy("user_id", "label").agg(F.sum("n").alias("n")).where(F.col("n") > 0))

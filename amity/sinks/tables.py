@@ -140,6 +140,10 @@ class RoundState:
         self._release(keep_last=0)
         return result
 
+    def drop(self) -> None:
+        """Call when no state is read any more."""
+        self._release(keep_last=0)
+
     def _release(self, keep_last: int) -> None:
         while len(self._cached) > keep_last:
             self._cached.pop(0).unpersist()
