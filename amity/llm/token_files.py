@@ -50,7 +50,7 @@ class Encoder:
     """
 
     # Words kept, up to so many characters each, and new words encoded in one call.
-    KEPT, LONGEST, SLICE = 1_000_000, 48, 10_000
+    KEPT, LONGEST, SLICE = 250_000, 48, 10_000
     INSIDE_RUN = re.compile(r" (?<=\s )(?:\s|\Z)")
 
     def __init__(self, definition: str):
@@ -70,8 +70,9 @@ class Encoder:
         self.words: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        # The tokenizer's own results are many times as large as the ids, so few are held at once.
+        return [np.array(e.ids, dtype="<u4").tobytes() for part in _batches(texts, 200_000)
+                for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
 
     def _word_ids(self, words: list[str]) -> list[bytes]:
         """The ids of each word with a space before it, found in one text of all of them."""
@@ -101,12 +102,17 @@ class Encoder:
             first, *rest = [text] if whole else text.split(" ")
             firsts.append(first)
             rests.append(rest)
+        used = set().union(*rests)
         if len(self.words) > self.KEPT:
-            self.words.clear()
-        ids = self._learn(set().union(*rests) - self.words.keys())
-        self.words.update((w, i) for w, i in ids.items() if len(w) <= self.LONGEST)
-        known = self.words if all(len(w) <= self.LONGEST for w in ids) else self.words | ids
-        return [first + b"".join(map(known.__getitem__, rest)) for first, rest in zip(self._ids(firsts), rests)]
+            # Frequent words are in nearly every batch; others are learned again if they return.
+            self.words = {w: self.words[w] for w in used if w in self.words}
+        new = self._learn({w for w in used if w not in self.words})
+        self.words.update(new)
+        found = [first + b"".join(map(self.words.__getitem__, rest)) for first, rest in zip(self._ids(firsts), rests)]
+        for word in new:
+            if len(word) > self.LONGEST:
+                del self.words[word]
+        return found
 
 
 @lru_cache(maxsize=1)

@@ -143,6 +143,20 @@ def test_word_by_word_encoding_equals_whole_texts():
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == expected
 
 
+def test_a_full_word_store_keeps_frequent_words(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = token_files.Encoder(file.read())
+    learned, learn = [], encoder._learn
+    monkeypatch.setattr(encoder, "KEPT", 100)
+    monkeypatch.setattr(encoder, "_learn", lambda new: learned.extend(new) or learn(new))
+    for batch in range(5):
+        # Made-up words: one in every batch, many in one only, and a long one.
+        text = " ".join(["start", "often", "x" * 60, *(f"w{batch}n{i}" for i in range(150))])
+        assert encoder.encode([text]) == encoder._ids([text])
+        assert len(encoder.words) <= 100 + 151 and "x" * 60 not in encoder.words
+    assert learned.count("often") == 1
+
+
 def test_leaks_are_found_with_edits(spark, docs, rows):
     rng = random.Random(1)
     passage = "".join(rng.choices("abcdefgh ", k=150)).strip()
