@@ -2,12 +2,12 @@
 
 The graph is an edge list ``(user_id, friend_id)`` holding both directions
 of every friend pair, plus the member list (members without friends are
-isolated nodes).  Iterative algorithms run one shuffle-joined step per
-round.  Their state is cut from its lineage by reliable checkpoints in the
-cluster's checkpoint folder: every round for the short ones (BFS, connected
-groups), every few rounds with the rounds in between cached
-(``RoundState``) for the long ones (PageRank, k-cores, label
-propagation).  Either way a lost executor recomputes a bounded number of
+isolated nodes).  Iterative algorithms run one shuffled step per round; the
+long ones (PageRank, k-cores, label propagation) leave the edges in place and
+shuffle one value per node and block (``MemberBlocks``).  Their state is cut
+from its lineage by reliable checkpoints in the cluster's checkpoint folder:
+every round for the short ones (BFS, connected groups), every few rounds with
+the rounds in between cached (``RoundState``) for the long ones.  Either way a lost executor recomputes a bounded number of
 rounds and the plan does not grow with the number of rounds.  Each round's
 convergence test is a single aggregate returned to the driver.
 
@@ -18,11 +18,14 @@ pattern of heavy vias, so it never pairs up all the neighbours of a hub.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from amity.functions.hashes import xxhash64
 from amity.operators import friends as fr
 from amity.operators.joins import own_shuffle
+from amity.operators.member_blocks import MemberBlocks
 from amity.operators.ranking import ranked_within, top_k_per_group
 from amity.sinks.tables import RoundState, materialize
 
@@ -270,11 +273,14 @@ def hop_distances(nodes: DataFrame, adjacency: DataFrame, source: int) -> DataFr
     return visited
 
 
-def _count_true(df: DataFrame, flag) -> int:
-    """Rows of ``df`` whose ``flag`` (a column name or a condition) is true, by a full pass
-    (so every partition of a cached state is computed)."""
-    condition = F.col(flag) if isinstance(flag, str) else flag
-    return df.agg(F.count(F.when(condition, 1))).first()[0]
+def _moved(values: DataFrame, total=F.sum) -> float:
+    """How much a round moved, by a full pass (so every partition of a cached state is computed)."""
+    return values.agg(total("moved")).first()[0] or 0.0
+
+
+def _with_loners(nodes: DataFrame, found: DataFrame, name: str, loner) -> DataFrame:
+    """Every node with its number from ``found``, or ``loner`` if it has no edge."""
+    return nodes.join(found, "user_id", "left").select("user_id", F.coalesce(name, loner).alias(name))
 
 
 def pagerank(nodes: DataFrame, adjacency: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
@@ -319,6 +325,13 @@ def pagerank(nodes: DataFrame, adjacency: DataFrame, damping: float = 0.85, tole
     return state.finish(ranks.select("user_id", "rank"))
 
 
+def _count_true(df: DataFrame, flag) -> int:
+    """Rows of ``df`` whose ``flag`` (a column name or a condition) is true, by a full pass
+    (so every partition of a cached state is computed)."""
+    condition = F.col(flag) if isinstance(flag, str) else flag
+    return df.agg(F.count(F.when(condition, 1))).first()[0]
+
+
 def core_numbers(nodes: DataFrame, adjacency: DataFrame) -> DataFrame:
     """``(user_id, core)``: the k-core number of every member.
 
@@ -360,6 +373,48 @@ def core_numbers(nodes: DataFrame, adjacency: DataFrame) -> DataFrame:
     return state.finish(cores.select("user_id", "core"))
 
 
+_NO_TURN = np.iinfo(np.int64).min
+
+
+def _first_labels(links, kept, heard):
+    """The label of whoever has the smallest hash among a member and its friends."""
+    by_hash = np.lexsort((heard, xxhash64(heard), links.own))
+    degree = links.totals()
+    friend = heard[by_hash][np.cumsum(degree) - degree]
+    label = np.where(xxhash64(friend) < xxhash64(links.ids), friend, links.ids)
+    return [label], label, 0
+
+
+def _wanted_labels(seed: int):
+    """Which label each member wants and what it gains; those who want to change tell their turn."""
+    def step(links, kept, heard):
+        own_label = kept[0]
+        ordered = np.lexsort((heard, links.own))
+        own, label = links.own[ordered], heard[ordered]
+        starts = np.flatnonzero(np.append(True, (own[1:] != own[:-1]) | (label[1:] != label[:-1])))
+        own, label, n = own[starts], label[starts], np.diff(np.append(starts, len(ordered)))
+        held = np.zeros(len(own_label), np.int64)
+        mine = label == own_label[own]
+        held[own[mine]] = n[mine]
+        most = np.maximum.reduceat(n, np.flatnonzero(np.append(True, own[1:] != own[:-1])))
+        best = n == most[own]
+        own, label = own[best], label[best]
+        ties = np.lexsort((label, xxhash64(label, xxhash64(links.ids[own])), own))
+        wanted = label[ties][np.flatnonzero(np.append(own[1:] != own[:-1], True))]
+        turn = np.where(most > held, xxhash64(links.ids, seed), _NO_TURN)
+        return [own_label, wanted, most - held, turn], turn, np.count_nonzero(most > held)
+
+    return step
+
+
+def _changed_labels(links, kept, heard):
+    """Those change who gain more than their rivals can spoil."""
+    own_label, wanted, gain, turn = kept
+    rivals = links.totals(heard > turn[links.own])
+    label = np.where(gain > 2 * rivals, wanted, own_label)
+    return [label], label, 0
+
+
 def label_propagation(nodes: DataFrame, adjacency: DataFrame) -> DataFrame:
     """``(user_id, community_id)``: communities by label propagation (Raghavan et al. 2007).
 
@@ -372,37 +427,20 @@ def label_propagation(nodes: DataFrame, adjacency: DataFrame) -> DataFrame:
     number of friendships within a community, and the rounds end by
     themselves when nobody wants to change.
 
-    How many friends hold a label is tallied once per (member, label), with
-    partial aggregation, so hubs spread over tasks.  Later rounds only tell the
-    friends of those who changed.  ``RoundState`` keeps labels and tallies
-    between rounds.
+    The links stay in place (``MemberBlocks``).  A round sends each member's
+    label to the blocks of its friends, then who wants to change.
     """
-    adjacency = materialize(adjacency)
-    first = adjacency.groupBy("user_id").agg(F.min(F.struct(F.xxhash64("friend_id").alias("h"), "friend_id")).alias("f"))
-    labels = materialize(nodes.join(first, "user_id", "left").select(
-        "user_id", F.when(F.col("f.h") < F.xxhash64("user_id"), F.col("f.friend_id")).otherwise(F.col("user_id")).alias("label")))
-    held, told, round_ = RoundState(), RoundState(), 0
-    tallies = told.keep(adjacency.join(own_shuffle(labels.select(F.col("user_id").alias("friend_id"), "label")), "friend_id")
-                        .groupBy("user_id", "label").agg(F.count(F.lit(1)).alias("n")))
+    blocks, state, round_ = MemberBlocks(adjacency), RoundState(), 0
+    labels = blocks.step(blocks.begin(), _first_labels)
     while True:
         round_ += 1
-        best = (tallies.join(labels.withColumnRenamed("label", "own"), "user_id").groupBy("user_id").agg(
-            F.first("own").alias("own"), F.max(F.struct("n", F.xxhash64("user_id", "label").alias("tie"), "label")).alias("b"),
-            F.max(F.when(F.col("label") == F.col("own"), F.col("n")).otherwise(0)).alias("own_n")))
-        eager = materialize(best.where(F.col("b.n") > F.col("own_n")).select(
-            "user_id", "own", F.col("b.label").alias("wanted"), (F.col("b.n") - F.col("own_n")).alias("gain"), F.xxhash64(F.lit(round_), "user_id").alias("turn")))
-        held.computed()
-        told.computed()
-        if _converged(eager):
-            told.drop()
-            return held.finish(labels.withColumnRenamed("label", "community_id"))
-        rivals = (adjacency.join(eager.select("user_id", "turn"), "user_id")
-                  .join(eager.select(F.col("user_id").alias("friend_id"), F.col("turn").alias("theirs")), "friend_id")
-                  .where(F.col("theirs") > F.col("turn")).groupBy("user_id").agg(F.count(F.lit(1)).alias("rivals")))
-        changes = materialize(eager.join(rivals, "user_id", "left").where(F.col("gain") > 2 * F.coalesce("rivals", F.lit(0)))
-                              .select("user_id", "own", "wanted"))
-        labels = held.keep(labels.join(changes, "user_id", "left").select("user_id", F.coalesce("wanted", "label").alias("label")))
-        news = changes.select(F.col("user_id").alias("friend_id"), F.inline(F.array(*[
-            F.struct(F.col(label).alias("label"), F.lit(n).cast("bigint").alias("n")) for label, n in (("own", -1), ("wanted", 1))])))
-        shifts = adjacency.join(own_shuffle(news), "friend_id").select("user_id", "label", "n")
-        tallies = told.keep(tallies.union(shifts).groupBy("user_id", "label").agg(F.sum("n").alias("n")).where(F.col("n") > 0))
+        seed = nodes.sparkSession.range(1).select(F.xxhash64(F.lit(round_))).first()[0]
+        wanted = state.keep(blocks.step(labels, _wanted_labels(seed)))
+        done = _moved(wanted) == 0
+        state.computed()
+        if done:
+            break
+        labels = blocks.step(wanted, _changed_labels)
+    communities = state.finish(_with_loners(nodes, blocks.kept(wanted, "community_id"), "community_id", F.col("user_id")))
+    blocks.drop()
+    return communities
