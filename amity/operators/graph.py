@@ -19,7 +19,7 @@ pattern of heavy vias, so it never pairs up all the neighbours of a hub.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amity.functions.hashes import xxhash64
@@ -325,11 +325,21 @@ def pagerank(nodes: DataFrame, adjacency: DataFrame, damping: float = 0.85, tole
     return state.finish(ranks.select("user_id", "rank"))
 
 
-def _count_true(df: DataFrame, flag) -> int:
-    """Rows of ``df`` whose ``flag`` (a column name or a condition) is true, by a full pass
-    (so every partition of a cached state is computed)."""
-    condition = F.col(flag) if isinstance(flag, str) else flag
-    return df.agg(F.count(F.when(condition, 1))).first()[0]
+def _core_start(links, kept, heard):
+    degree = links.totals()
+    return [degree], degree, len(degree)
+
+
+def _core_step(links, kept, heard):
+    """Each member's h-index of what its friends hold, none above its own number."""
+    # Sorted by member, then from the largest value down.
+    ordered = np.sort((links.own.astype(np.int64) << 32) - np.minimum(heard, kept[0][links.own]))
+    degree = links.totals()
+    starts = np.cumsum(degree) - degree
+    values = (np.repeat(np.arange(len(degree)), degree) << 32) - ordered
+    places = np.arange(1, len(ordered) + 1) - np.repeat(starts, degree)
+    core = np.maximum.reduceat(np.minimum(values, places), starts)
+    return [core], core, np.count_nonzero(core != kept[0])
 
 
 def core_numbers(nodes: DataFrame, adjacency: DataFrame) -> DataFrame:
@@ -338,39 +348,20 @@ def core_numbers(nodes: DataFrame, adjacency: DataFrame) -> DataFrame:
     Starts from the degree and repeatedly replaces a member's value by the
     h-index of its friends' values (the largest h such that h friends hold
     at least h), which decreases to the core number (Lü et al., Nature
-    Communications 2016).  Only members with a friend whose value changed
-    in the last round are recomputed.  Friends' values are clipped to the
-    member's own and tallied per distinct value, so a hub's work per round
-    is bounded by the number of distinct degrees, not by its friend count.
-    Each round produces one state table ``(user_id, core, changed)``, kept
-    by ``RoundState``.
+    Communications 2016).  The links stay in place (``MemberBlocks``); a round
+    sends each member's value to the blocks of its friends.
     """
-    adjacency = materialize(adjacency)
-    degrees = adjacency.groupBy("user_id").agg(F.count(F.lit(1)).alias("core"))
-    cores = materialize(nodes.join(degrees, "user_id", "left")
-                        .select("user_id", F.coalesce("core", F.lit(0)).cast("bigint").alias("core"),
-                                F.lit(True).alias("changed")))
-    state = RoundState()
+    blocks, state = MemberBlocks(adjacency), RoundState()
+    values = blocks.step(blocks.begin(np.int32), _core_start, np.int32)
     while True:
-        changed = cores.where(F.col("changed")).select(F.col("user_id").alias("friend_id"))
-        # A semi-join keeps each member once, however many of its friends changed.
-        touched = adjacency.join(changed, "friend_id", "left_semi").select("user_id")
-        own = cores.join(touched, "user_id", "left_semi").select("user_id", F.col("core").alias("own"))
-        theirs = cores.select(F.col("user_id").alias("friend_id"), F.col("core").alias("theirs"))
-        clipped = (adjacency.join(own_shuffle(own), "user_id").join(own_shuffle(theirs), "friend_id")
-                   .select("user_id", F.least("theirs", "own").alias("value")))
-        tally = clipped.groupBy("user_id", "value").agg(F.count(F.lit(1)).alias("n"))
-        w = Window.partitionBy("user_id").orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, 0)
-        h = (tally.withColumn("at_least", F.sum("n").over(w))
-             .groupBy("user_id").agg(F.max(F.least("value", "at_least")).alias("h")))
-        cores = state.keep(cores.join(h, "user_id", "left").select(
-            "user_id", F.least("core", F.coalesce("h", "core")).cast("bigint").alias("core"),
-            F.coalesce(F.col("h") < F.col("core"), F.lit(False)).alias("changed")))
-        done = _count_true(cores, "changed") == 0
+        values = state.keep(blocks.step(values, _core_step, np.int32))
+        done = _moved(values) == 0
         state.computed()
         if done:
             break
-    return state.finish(cores.select("user_id", "core"))
+    cores = state.finish(_with_loners(nodes, blocks.kept(values, "core", np.int32), "core", F.lit(0).cast("bigint")))
+    blocks.drop()
+    return cores
 
 
 _NO_TURN = np.iinfo(np.int64).min

@@ -50,3 +50,10 @@ def test_labels_in_blocks(small_graph, built):
     assert labels[5] == 5 and labels[1] == labels[2] == labels[3]
     assert {tuple(r) for r in graph.label_propagation(nodes, edges.limit(0)).collect()} == {(n, n) for n in range(1, 6)}
     assert len(built) == 2
+
+
+def test_cores_in_blocks(small_graph, built):
+    nodes, edges = small_graph
+    assert dict(map(tuple, graph.core_numbers(nodes, edges).collect())) == {1: 2, 2: 2, 3: 2, 4: 1, 5: 0}
+    assert {r.core for r in graph.core_numbers(nodes, edges.limit(0)).collect()} == {0}
+    assert len(built) == 2
