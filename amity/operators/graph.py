@@ -283,46 +283,45 @@ def _with_loners(nodes: DataFrame, found: DataFrame, name: str, loner) -> DataFr
     return nodes.join(found, "user_id", "left").select("user_id", F.coalesce(name, loner).alias(name))
 
 
+def _pagerank_step(base: float, damping: float, start: float | None):
+    def step(links, kept, heard):
+        degree = links.totals()
+        if start is not None:
+            return [np.full(len(degree), start)], start / degree, 0.0
+        rank = base + damping * links.totals(heard)
+        return [rank], rank / degree, np.max(np.abs(rank - kept[0]) / kept[0])
+
+    return step
+
+
 def pagerank(nodes: DataFrame, adjacency: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
     """``(user_id, rank)``: PageRank with dangling members spreading their rank evenly.
 
     r(v) = (1-d)/N + d * (sum over friends u of r(u)/deg(u) + dangling/N).
     Rounds stop when no rank moves by more than ``tolerance`` relative to its
     value; since one round contracts the error by ``damping``, the result is
-    then within about tolerance * d / (1 - d) of the fixed point.  Each
-    round is one join and one aggregate over the edges; the round's ranks
-    are kept by ``RoundState`` and its change and dangling mass come back to
-    the driver as one row.
+    then within about tolerance * d / (1 - d) of the fixed point.  The links
+    stay in place (``MemberBlocks``); a round sends each member's share to the
+    blocks of its friends.  Members without friends all have the same rank.
     """
-    adjacency = materialize(adjacency)
-    degrees = adjacency.groupBy("user_id").agg(F.count(F.lit(1)).alias("degree"))
-    graph = materialize(nodes.join(degrees, "user_id", "left")
-                        .select("user_id", F.coalesce("degree", F.lit(0)).alias("degree")))
-    n = graph.count()
+    n = nodes.count()
     if n == 0:
-        return graph.select("user_id", F.lit(0.0).alias("rank"))
-    ranks = graph.select("user_id", "degree", F.lit(1.0 / n).alias("rank"))
-    dangling = graph.where(F.col("degree") == 0).count() / n
-    state = RoundState()
+        return nodes.select("user_id", F.lit(0.0).alias("rank"))
+    blocks = MemberBlocks(adjacency)
+    loners = n - adjacency.select("user_id").distinct().count()
+    loner, state = 1.0 / n, RoundState()
+    values = blocks.step(blocks.begin(np.float64), _pagerank_step(0.0, damping, loner), np.float64)
     while True:
-        shares = (own_shuffle(ranks.where(F.col("degree") > 0)
-                              .select("user_id", (F.col("rank") / F.col("degree")).alias("share")))
-                  .join(adjacency, "user_id")
-                  .groupBy(F.col("friend_id").alias("user_id")).agg(F.sum("share").alias("incoming")))
-        base = (1.0 - damping) / n + damping * dangling / n
-        updated = state.keep(
-            ranks.join(shares, "user_id", "left")
-            .select("user_id", "degree",
-                    (F.lit(base) + damping * F.coalesce("incoming", F.lit(0.0))).alias("rank"),
-                    F.col("rank").alias("previous")))
-        change, dangling = updated.agg(
-            F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("previous")),
-            F.coalesce(F.sum(F.when(F.col("degree") == 0, F.col("rank"))), F.lit(0.0))).first()
+        base = (1.0 - damping) / n + damping * loners * loner / n
+        values = state.keep(blocks.step(values, _pagerank_step(base, damping, None), np.float64))
+        change = max(_moved(values, F.max), abs(base - loner) / loner if loners else 0.0)
         state.computed()
-        ranks = updated.drop("previous")
-        if change is None or change <= tolerance:
+        loner = base
+        if change <= tolerance:
             break
-    return state.finish(ranks.select("user_id", "rank"))
+    ranks = state.finish(_with_loners(nodes, blocks.kept(values, "rank", np.float64), "rank", F.lit(loner)))
+    blocks.drop()
+    return ranks
 
 
 def _core_start(links, kept, heard):

@@ -57,3 +57,11 @@ def test_cores_in_blocks(small_graph, built):
     assert dict(map(tuple, graph.core_numbers(nodes, edges).collect())) == {1: 2, 2: 2, 3: 2, 4: 1, 5: 0}
     assert {r.core for r in graph.core_numbers(nodes, edges.limit(0)).collect()} == {0}
     assert len(built) == 2
+
+
+def test_ranks_in_blocks(small_graph, built):
+    nodes, edges = small_graph
+    ranks = dict(map(tuple, graph.pagerank(nodes, edges).collect()))
+    assert sum(ranks.values()) == pytest.approx(1, abs=1e-4) and max(ranks, key=ranks.get) == 3
+    assert [r["rank"] for r in graph.pagerank(nodes, edges.limit(0)).collect()] == pytest.approx([0.2] * 5)
+    assert len(built) == 2
