@@ -198,33 +198,25 @@ def pair_char_overlap(links: DataFrame) -> DataFrame:
 
     Each link carries its owner's character counts into the aggregation
     that finds the pairs, so one group sees both ends' counts and the score
-    is computed there, without joining the counts to the pairs twice.
+    is computed there, without joining the counts to the pairs twice.  The
+    links are dealt by pair first: no two links of a task would meet before
+    that, and an aggregate would hold a group of many counts for each.
 
     For each character, the smaller of its counts in both lists is summed:
     the wrapper ``List()`` gives 6, each separator ``', '`` one comma and one
     space, and the rest comes from digits and minus signs.
     """
-    cols = ["ids", "minus"] + [f"c{d}" for d in DIGITS]
-    tagged = links.join(own_shuffle(list_char_profiles(links)), "user_id")
-    forward = F.col("user_id") < F.col("friend_id")
-    backward = F.col("user_id") > F.col("friend_id")
-    ends = [F.max(F.when(forward, F.col(c))).alias(c + "_1") for c in cols]
-    ends += [F.max(F.when(backward, F.col(c))).alias(c + "_2") for c in cols]
-    pairs = (tagged
-             .groupBy(F.least("user_id", "friend_id").alias("user1"),
-                      F.greatest("user_id", "friend_id").alias("user2"))
-             .agg(F.count(F.lit(1)).alias("directions"), *ends)
+    digits = [f"c{d}" for d in DIGITS]
+    tagged = links.join(own_shuffle(list_char_profiles(links)), "user_id").select(
+        F.least("user_id", "friend_id").alias("user1"), F.greatest("user_id", "friend_id").alias("user2"), "ids", "minus", *digits)
+    # Links are distinct, so a pair's group holds one link from each end.
+    pairs = (tagged.repartition("user1", "user2").groupBy("user1", "user2")
+             .agg(F.count(F.lit(1)).alias("directions"), *[F.min(c).alias(c) for c in ["ids", "minus", *digits]])
              .where(F.col("directions") == 2))
-    return pairs.select("user1", "user2", _char_score().cast("bigint").alias("char_overlap"))
-
-
-def _char_score():
-    """The shared-character score from ``<count>_1`` and ``<count>_2`` columns of both lists."""
-    separators = F.least(F.greatest(F.col("ids_1") - 1, F.lit(0)), F.greatest(F.col("ids_2") - 1, F.lit(0)))
-    score = F.lit(6) + 2 * separators + F.least("minus_1", "minus_2")
-    for d in DIGITS:
-        score = score + F.least(f"c{d}_1", f"c{d}_2")
-    return score
+    score = F.lit(6) + 2 * (F.col("ids") - 1) + F.col("minus")
+    for digit in digits:
+        score = score + F.col(digit)
+    return pairs.select("user1", "user2", score.cast("bigint").alias("char_overlap"))
 
 
 def pair_overlap(links: DataFrame, metric: str = "ids") -> DataFrame:

@@ -113,3 +113,12 @@ def test_approximate_counts_within_bounds(spark, root, folder):
     total = reviews.approx_reviewer_total(spark, data).first()[0]
     exact = review_records(spark, data).select("user_id").distinct().count()
     assert abs(total - exact) <= 0.02 * exact
+
+
+def test_character_counts_are_not_grouped_before_their_pair_meets(spark):
+    """Groups of a dozen counts per link would fill a task's memory without merging anything."""
+    links = spark.createDataFrame([(1, 2), (2, 1), (2, 3), (3, 3)], "user_id long, friend_id long")
+    scored = fr.pair_char_overlap(links)
+    assert [tuple(r) for r in scored.collect()] == [(1, 2, 6)]
+    dealt = scored._jdf.queryExecution().optimizedPlan().toString().split("Aggregate")[1]
+    assert "RepartitionByExpression [user1" in dealt
