@@ -11,9 +11,8 @@ the rounds in between cached (``RoundState``) for the long ones.  Either way a l
 rounds and the plan does not grow with the number of rounds.  Each round's
 convergence test is a single aggregate returned to the driver.
 
-The two-step top-k operator (``common_neighbour_top_k``) lists paths only
-through vias of bounded degree and handles the heavier ones once per
-pattern of heavy vias, so it never pairs up all the neighbours of a hub.
+The two-step top-k operator (``common_neighbour_top_k``) counts paths where a
+node's block lies, so only each node's best candidates are written.
 """
 
 from __future__ import annotations
@@ -26,7 +25,8 @@ from amity.functions.hashes import xxhash64
 from amity.operators import friends as fr
 from amity.operators.joins import own_shuffle
 from amity.operators.member_blocks import MemberBlocks
-from amity.operators.ranking import ranked_within, top_k_per_group
+from amity.operators.ranking import top_k_per_group
+from amity.operators.shared_items import best_shared
 from amity.sinks.tables import RoundState, materialize
 
 
@@ -66,14 +66,10 @@ def local_clustering(pairs: DataFrame) -> DataFrame:
                     (F.coalesce(F.col("triangles"), F.lit(0)) / (f * (f - 1) / 2)).alias("clustering")))
 
 
+# Positions of a via's list of candidates that travel together, on average.
 _POSITION_BLOCK = 1024
 
 
-def _block(position: F.Column) -> F.Column:
-    """Block number of a 1-based position, in blocks of ``_POSITION_BLOCK``."""
-    return F.floor((position - 1) / _POSITION_BLOCK).cast("bigint")
-
-
 def common_neighbour_top_k(first: DataFrame, second: DataFrame, exclude: DataFrame | None, k: int,
                            heavy_degree: int = 1000) -> DataFrame:
     """``(user_id, candidate_id, common_count, rank)``: per node, its k best two-step candidates.
@@ -84,91 +80,12 @@ def common_neighbour_top_k(first: DataFrame, second: DataFrame, exclude: DataFra
     ``common_count`` is the number of vias u and v share.  Candidates are
     ranked by it (descending), then by id.  The result is exact.
 
-    Vias with at most ``heavy_degree`` second steps are *light*: the paths
-    through them are listed and counted, at most ``heavy_degree`` paths per
-    first step.  Vias with more are *heavy*.  A candidate reached only
-    through heavy vias has ``common_count`` = the number of u's heavy vias
-    that reach it, which depends only on u's set of heavy vias (its
-    *pattern*), not on u.  So each pattern's reach is ranked once, and u
-    reads only the first ``k + 1 + |excluded for u| + (u's light
-    candidates)`` positions of its pattern's ranking: enough to be left
-    with its k best after dropping itself, its exclusions and the
-    candidates already counted through light vias (which carry their heavy
-    vias in their count).  A pattern holds at most the number of heavy vias,
-    which is at most the number of second steps over ``heavy_degree``.
-
-    A candidate reached only through heavy vias shares at most the whole
-    pattern, so a node whose k-th best counted candidate shares more needs no
-    ranking of its pattern.  Patterns that no other node needs are not ranked.
-    With many different patterns left, ranking them costs as much as listing
-    the paths through heavy vias.
+    Paths are counted in blocks of nodes and never written (``best_shared``);
+    those through vias with more than ``heavy_degree`` second steps are not
+    listed either.
     """
-    degrees = second.groupBy("via").agg(F.count(F.lit(1)).alias("via_degree"))
-    order = [F.desc("common_count"), F.asc("candidate_id")]
-
-    def allowed(df: DataFrame) -> DataFrame:
-        kept = df.where(F.col("user_id") != F.col("candidate_id"))
-        return kept if exclude is None else kept.join(exclude, ["user_id", "candidate_id"], "left_anti")
-
-    def paths(steps: DataFrame) -> DataFrame:
-        return (steps.join(second, "via").where(F.col("user_id") != F.col("candidate_id"))
-                .groupBy("user_id", "candidate_id").agg(F.count(F.lit(1)).alias("light_count")))
-
-    if degrees.where(F.col("via_degree") > heavy_degree).limit(1).count() == 0:
-        # No heavy via: every path is listed, so the path counts are the counts.
-        counted = paths(first).select("user_id", "candidate_id",
-                                      F.col("light_count").cast("bigint").alias("common_count"))
-        return top_k_per_group(allowed(counted), ["user_id"], order, k).select(
-            "user_id", "candidate_id", "common_count", "rank")
-
-    steps = materialize(first.join(own_shuffle(degrees), "via"))
-    light_steps = steps.where(F.col("via_degree") <= heavy_degree).select("user_id", "via")
-    hubs_of = steps.where(F.col("via_degree") > heavy_degree).select("user_id", F.col("via").alias("hub"))
-    hub_reach = second.withColumnRenamed("via", "hub")
-
-    # Each node's pattern, and for each candidate the heavy vias reaching it;
-    # both arrays hold at most the number of heavy vias.
-    patterns_of = materialize(hubs_of.groupBy("user_id").agg(F.array_sort(F.collect_list("hub")).alias("pattern")))
-    heavy_vias = degrees.where(F.col("via_degree") > heavy_degree).select(F.col("via").alias("hub"))
-    reached_by = (hub_reach.join(heavy_vias, "hub", "left_semi")
-                  .groupBy("candidate_id").agg(F.collect_list("hub").alias("reached_by")))
-
-    # Candidates reached through light vias, with their full count: the heavy
-    # vias they share with the node are those of its pattern that reach them.
-    light = materialize(paths(light_steps))
-    shared_heavy = F.coalesce(F.size(F.array_intersect("pattern", "reached_by")), F.lit(0))
-    counted = (light.join(patterns_of, "user_id", "left").join(reached_by, "candidate_id", "left")
-               .select("user_id", "candidate_id", (F.col("light_count") + shared_heavy).cast("bigint").alias("common_count")))
-
-    best = materialize(top_k_per_group(allowed(counted), ["user_id"], order, k))
-    kth = best.where(F.col("rank") == k).select("user_id", F.col("common_count").alias("kth_count"))
-    patterns_of = (patterns_of.join(kth, "user_id", "left")
-                   .where(F.col("kth_count").isNull() | (F.col("kth_count") <= F.size("pattern"))).drop("kth_count"))
-
-    # Candidates reached only through heavy vias: ranked once per pattern.
-    light_n = light.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_light"))
-    need = F.lit(k + 1) + F.coalesce("n_light", F.lit(0))
-    patterns_of = patterns_of.join(light_n, "user_id", "left")
-    if exclude is not None:
-        excluded_n = exclude.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_excluded"))
-        patterns_of = patterns_of.join(excluded_n, "user_id", "left")
-        need = need + F.coalesce("n_excluded", F.lit(0))
-    needs = materialize(patterns_of.select("user_id", "pattern", need.alias("need")))
-    patterns = needs.groupBy("pattern").agg(F.max("need").alias("need"))
-    pattern_reach = (patterns.select("pattern", F.explode("pattern").alias("hub")).join(hub_reach, "hub")
-                     .groupBy("pattern", "candidate_id").agg(F.count(F.lit(1)).alias("hub_count")))
-    ranked = ranked_within(pattern_reach, "pattern", [F.desc("hub_count"), F.asc("candidate_id")])
-    ranked = (ranked.join(patterns, "pattern").where(F.col("pos") <= F.col("need"))
-              .select("pattern", "candidate_id", "hub_count", "pos", _block(F.col("pos")).alias("block")))
-    # A node asks for the blocks of positions it needs, so no row carries
-    # an array as long as a heavy via's reach.
-    wanted = needs.select("user_id", "pattern", "need",
-                          F.explode(F.sequence(F.lit(0), _block(F.col("need")))).alias("block"))
-    hub_only = (wanted.join(ranked, ["pattern", "block"]).where(F.col("pos") <= F.col("need"))
-                .select("user_id", "candidate_id", F.col("hub_count").cast("bigint").alias("common_count"))
-                .join(light.select("user_id", "candidate_id"), ["user_id", "candidate_id"], "left_anti"))
-
-    return top_k_per_group(best.drop("rank").unionByName(allowed(hub_only)), ["user_id"], order, k).select(
+    counted = best_shared(first, second, exclude, k, heavy_degree, _POSITION_BLOCK)
+    return top_k_per_group(counted, ["user_id"], [F.desc("common_count"), F.asc("candidate_id")], k).select(
         "user_id", "candidate_id", "common_count", "rank")
 
 

@@ -17,6 +17,7 @@ from amity.operators import listings as ls
 from amity.operators import reviews as rv
 from amity.operators.joins import matching, own_shuffle
 from amity.operators.ranking import top_k, top_k_per_group
+from amity.operators.ratings import dense_ids
 from amity.sinks.tables import append_new_keys, materialize, publish_view, replace_table
 from amity.sinks.text import write_lines
 from amity.sources.tables import business_listings, review_records
@@ -521,8 +522,10 @@ def businesses_also_reviewed(spark: SparkSession, data_dir: str, k: int = 10, he
     """
     pairs = materialize(_reviews(spark, data_dir).where(F.col("user_id") != "")
                         .select("business_id", "user_id").distinct())
-    first = pairs.select(F.col("business_id").alias("user_id"), F.col("user_id").alias("via"))
-    second = pairs.select(F.col("user_id").alias("via"), F.col("business_id").alias("candidate_id"))
-    top = gr.common_neighbour_top_k(first, second, None, k, heavy_degree)
-    return top.select(F.col("user_id").alias("business_id"), F.col("candidate_id").alias("other_business_id"),
-                      F.col("common_count").alias("shared_reviewers"), "rank")
+    # Numbered in the order of their ids, so that ties are broken alike.
+    numbers = materialize(dense_ids(pairs, "business_id", "number"))
+    numbered = materialize(pairs.join(own_shuffle(numbers), "business_id").select("number", F.col("user_id").alias("via")))
+    top = gr.common_neighbour_top_k(numbered.withColumnRenamed("number", "user_id"), numbered.withColumnRenamed("number", "candidate_id"),
+                                    None, k, heavy_degree)
+    return (top.join(numbers.toDF("business_id", "user_id"), "user_id").join(numbers.toDF("other_business_id", "candidate_id"), "candidate_id")
+            .select("business_id", "other_business_id", F.col("common_count").alias("shared_reviewers"), "rank"))
