@@ -41,7 +41,8 @@ pairs AS (
   FROM links GROUP BY 1, 2 HAVING count(*) = 2)
 """
 
-# Shared friends of each pair, walked from the end with fewer listed ids.
+# Shared friends of each pair, walked from the end with fewer listed ids.  The other end's
+# links are hashed, not sorted with the walked ones: a partition of them must fit in a task's memory.
 _COUNTS = """,
 degrees AS (SELECT user_id, count(*) AS degree FROM links GROUP BY user_id),
 oriented AS (
@@ -55,7 +56,7 @@ shared AS (
   SELECT o.user1, o.user2, o.other, a.friend_id
   FROM oriented o JOIN links a ON a.user_id = o.pivot),
 counts AS (
-  SELECT s.user1, s.user2, count(*) AS mutual_count
+  SELECT /*+ SHUFFLE_HASH(b) */ s.user1, s.user2, count(*) AS mutual_count
   FROM shared s LEFT SEMI JOIN links b ON b.user_id = s.other AND b.friend_id = s.friend_id
   GROUP BY s.user1, s.user2)
 """

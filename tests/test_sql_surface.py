@@ -52,3 +52,9 @@ def test_sql_functions(spark, call, expected):
 def test_unique_reviews_need_no_sort(spark, root):
     plan = reviews.business_rating_average(spark, f"{root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_shared_friends_are_probed_without_sorting_the_walked_links(spark, root):
+    counts = st.run(spark, f"{root}/sf0.001", st.MUTUAL_FRIEND_COUNTS)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin [other" in plan and "LeftSemi" in plan
