@@ -66,6 +66,10 @@ FROM grouped g LEFT JOIN review_records r ON r.business_id = g.business_id GROUP
 """
 
 
+# Pairs of a reviewer and a group that one task merges, on average.
+_TASK_PAIRS = 500_000
+
+
 def stored_reviewer_sets(reviews: DataFrame, table: str) -> DataFrame:
     """``(business_id, user_id)``: every business's set of reviewers, kept in ``table``; new ones are added to it."""
     return append_new_keys(reviews.select("business_id", "user_id").distinct(), table, "business_id", "user_id")
@@ -76,12 +80,23 @@ def reviewers_by_group(groups: DataFrame, sets: DataFrame) -> DataFrame:
 
     ``groups`` names the groups of each business.  Sets of reviewers are merged, not
     added up, so someone who reviewed several businesses of a group counts once.
+
+    All groups of a reviewer meet in one task, where repeats drop out; only one count
+    per task and group goes on.  There are as many tasks as the pairs of reviewers and
+    groups need, and the pairs carry a group's number instead of its names.
     """
-    group = ["city", "state", "category"]
-    # An inner join, whose hot businesses can be split; groups without a reviewer come from the other half.
-    reviewed = sets.join(groups, "business_id").select(*group, F.lit(None).alias("business_id"), "user_id")
-    return (groups.select(*group, "business_id", F.lit(None).alias("user_id")).union(reviewed).groupBy(*group)
-            .agg(F.countDistinct("business_id").alias("businesses"), F.countDistinct("user_id").alias("reviewers")))
+    names = ["city", "state", "category"]
+    numbered = materialize(groups.groupBy(*names).agg(F.countDistinct("business_id").alias("businesses"))
+                           .withColumn("group", F.monotonically_increasing_id()))
+    # Totals have nulls for what they cover.
+    named = own_shuffle(numbered.select("group", *[F.col(c).alias(f"_{c}") for c in names]))
+    memberships = materialize(groups.join(named, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in names]).select("business_id", "group"))
+    pairs = sets.groupBy("business_id").count().join(memberships, "business_id").agg(F.sum("count")).first()[0] or 0
+    tasks = max(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-pairs // _TASK_PAIRS))
+    # An inner join, whose hot businesses can be split; groups without a reviewer come back at the end.
+    reviewed = sets.join(own_shuffle(memberships), "business_id").select("user_id", "group").repartition(tasks, "user_id").distinct()
+    reviewers = reviewed.groupBy("group").agg(F.count("user_id").alias("reviewers"))
+    return numbered.join(reviewers, "group", "left").select(*names, "businesses", F.coalesce("reviewers", F.lit(0)).cast("bigint").alias("reviewers"))
 
 
 def city_category_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,3 +49,19 @@ def test_later_reviews_are_added_to_the_stored_sets(spark):
     sets = areas.stored_reviewer_sets(later, "amity_test_reviewer_sets")
     assert sets.count() == 4
     assert [tuple(r) for r in areas.reviewers_by_group(groups, sets).collect()] == [("Rome", "NY", None, 3, 3)]
+
+
+def test_reviewers_meet_their_groups_in_as_many_tasks_as_needed(spark, monkeypatch):
+    """Rows with a null or empty reviewer, a null business, repeats and a group without reviews."""
+    sets = spark.createDataFrame([("b1", "u1"), ("b2", "u1"), ("b2", ""), ("b2", None), (None, "u3"), ("b4", "u4")] + [("b1", f"v{i}") for i in range(20)],
+                                 "business_id string, user_id string")
+    groups = spark.createDataFrame([("b1", "Rome", "NY", None), ("b2", "Rome", "NY", None), ("b2", "Rome", "NY", None), ("b1", None, None, "Bars"),
+                                    ("b3", "Rome", "NY", "Bars"), ("b1", None, None, None), ("b2", None, None, None), ("b3", None, None, None)],
+                                   "business_id string, city string, state string, category string")
+    monkeypatch.setattr(areas, "_TASK_PAIRS", 7)
+    counted = areas.reviewers_by_group(groups, sets)
+    assert sorted(map(tuple, counted.collect()), key=repr) == sorted(
+        [("Rome", "NY", None, 2, 22), (None, None, "Bars", 1, 21), ("Rome", "NY", "Bars", 1, 0), (None, None, None, 3, 22)], key=repr)
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    # 21 reviewers of b1 in three groups and 3 rows of b2 in three group rows: 72 pairs.
+    assert re.search(r"hashpartitioning\(user_id#\d+, 11\)", plan) and "Expand" not in plan
