@@ -43,22 +43,22 @@ pairs AS (
 
 # Shared friends of each pair, walked from the end with fewer listed ids.  The other end's
 # links are hashed, not sorted with the walked ones: a partition of them must fit in a task's memory.
+# Walked links are by far the most rows here, so they carry both ends of their pair and nothing else.
 _COUNTS = """,
 degrees AS (SELECT user_id, count(*) AS degree FROM links GROUP BY user_id),
 oriented AS (
-  SELECT p.user1, p.user2,
-         CASE WHEN d1.degree < d2.degree OR (d1.degree = d2.degree AND p.user1 < p.user2)
+  SELECT CASE WHEN d1.degree < d2.degree OR (d1.degree = d2.degree AND p.user1 < p.user2)
               THEN p.user1 ELSE p.user2 END AS pivot,
          CASE WHEN d1.degree < d2.degree OR (d1.degree = d2.degree AND p.user1 < p.user2)
               THEN p.user2 ELSE p.user1 END AS other
   FROM pairs p JOIN degrees d1 ON d1.user_id = p.user1 JOIN degrees d2 ON d2.user_id = p.user2),
 shared AS (
-  SELECT o.user1, o.user2, o.other, a.friend_id
+  SELECT o.pivot, o.other, a.friend_id
   FROM oriented o JOIN links a ON a.user_id = o.pivot),
 counts AS (
-  SELECT /*+ SHUFFLE_HASH(b) */ s.user1, s.user2, count(*) AS mutual_count
+  SELECT /*+ SHUFFLE_HASH(b) */ least(s.pivot, s.other) AS user1, greatest(s.pivot, s.other) AS user2, count(*) AS mutual_count
   FROM shared s LEFT SEMI JOIN links b ON b.user_id = s.other AND b.friend_id = s.friend_id
-  GROUP BY s.user1, s.user2)
+  GROUP BY 1, 2)
 """
 
 # Friend pairs with their mutual-friend count (pairs sharing none left out).

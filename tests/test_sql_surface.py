@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from amity.plans import friends, reviews
@@ -58,3 +60,10 @@ def test_shared_friends_are_probed_without_sorting_the_walked_links(spark, root)
     counts = st.run(spark, f"{root}/sf0.001", st.MUTUAL_FRIEND_COUNTS)
     plan = counts._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin [other" in plan and "LeftSemi" in plan
+
+
+def test_walked_links_carry_their_pair_only(spark, root):
+    counts = st.run(spark, f"{root}/sf0.001", st.MUTUAL_FRIEND_COUNTS)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    walked = re.search(r"Exchange hashpartitioning\(other#.*\n.*Project \[(.*)\]", plan).group(1)
+    assert [re.sub(r"#.*", "", column) for column in walked.split(", ")] == ["pivot", "other", "friend_id"]
