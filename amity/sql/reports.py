@@ -49,9 +49,12 @@ REPORTS = {
         SELECT c.business_id, c.rating_count, l.address, l.categories
         FROM amity_business_counts_by_part c
         LEFT JOIN (SELECT DISTINCT business_id, address, categories FROM amity_in_business_listings) l ON l.business_id = c.business_id""",
+    # An outer join would shuffle all reviews to find the businesses without any, which give the row of nulls.
     "area_user_ratings": r"""
-        SELECT DISTINCT r.user_id, r.rating
-        FROM listings_in(r'Palo Alto,+\s+CA') l LEFT JOIN amity_in_review_records r ON r.business_id = l.business_id""",
+        WITH area AS (SELECT DISTINCT business_id FROM listings_in(r'Palo Alto,+\s+CA'))
+        SELECT user_id, rating FROM amity_in_review_records LEFT SEMI JOIN area USING (business_id)
+        UNION
+        SELECT NULL, NULL FROM area LEFT ANTI JOIN (SELECT DISTINCT business_id FROM amity_in_review_records) USING (business_id)""",
 }
 
 _COLUMNS = ("user1 bigint, user2 bigint, char_overlap bigint, mutual_count bigint, first_name1 string, last_name1 string, address1 string, "

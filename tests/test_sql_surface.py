@@ -7,9 +7,9 @@ import re
 import pytest
 
 from amity.plans import friends, reviews
-from amity.sql import functions
+from amity.sql import functions, reports
 from amity.sql import statements as st
-from tests.helpers import rows_of, same_rows
+from tests.helpers import rows_of, same_rows, write_tables
 
 
 @pytest.mark.parametrize("statement,job", [
@@ -67,3 +67,18 @@ def test_walked_links_carry_their_pair_only(spark, root):
     plan = counts._jdf.queryExecution().executedPlan().toString()
     walked = re.search(r"Exchange hashpartitioning\(other#.*\n.*Project \[(.*)\]", plan).group(1)
     assert [re.sub(r"#.*", "", column) for column in walked.split(", ")] == ["pivot", "other", "friend_id"]
+
+
+def test_area_report_needs_no_outer_join(spark, tmp_path):
+    """Repeated and re-delivered listings, an area business without reviews, and null or empty values in reviews."""
+    here, there = "1 Main StPalo Alto, CA", "2 Main StBerkeley, CA"
+    folder = write_tables(
+        str(tmp_path),
+        business_listings=[("b1", here, "List()"), ("b1", here, "List()"), ("b1", there, "List()"), ("b2", there, None), ("b3", here, None), ("b4", None, None)],
+        review_records=[("r1", "u1", "b1", 5.0), ("r1", "u1", "b1", 5.0), ("r2", "u1", "b2", 4.0), ("r3", "", "b1", None), ("r4", None, "b1", 1.0), ("r5", "u5", None, 1.0)])
+    st.register_views(spark, folder)
+    reports.register_table_functions(spark)
+    report = spark.sql(reports.REPORTS["area_user_ratings"])
+    assert same_rows(rows_of(report), [("u1", 5.0), ("", None), (None, 1.0), (None, None)])
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan and "LeftAnti" in plan and "Outer" not in plan
