@@ -63,5 +63,5 @@ def test_reviewers_meet_their_groups_in_as_many_tasks_as_needed(spark, monkeypat
     assert sorted(map(tuple, counted.collect()), key=repr) == sorted(
         [("Rome", "NY", None, 2, 22), (None, None, "Bars", 1, 21), ("Rome", "NY", "Bars", 1, 0), (None, None, None, 3, 22)], key=repr)
     plan = counted._jdf.queryExecution().executedPlan().toString()
-    # 21 reviewers of b1 in three groups and 3 rows of b2 in three group rows: 72 pairs.
-    assert re.search(r"hashpartitioning\(user_id#\d+, 11\)", plan) and "Expand" not in plan
+    # 21 reviewers of b1 in three groups and 3 rows of b2 in two: 69 pairs.
+    assert re.search(r"Generate explode\(groups.*\n.*hashpartitioning\(user_id#\d+, 10\)", plan) and "Expand" not in plan
